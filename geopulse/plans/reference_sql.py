@@ -1,0 +1,184 @@
+"""Reference SQL for the batch jobs, written for DuckDB over the same tables.
+
+Each constant states independently what one job returns, with the tables
+registered as views under their own names.  The tests run these statements
+and compare their rows with the Spark jobs.
+"""
+
+# Accepted event lines: not blank, at least 8 fields, not the header line.
+_ACCEPTED_EVENTS = r"""
+WITH s AS (SELECT *, string_split(value, ';') AS f FROM event_feed),
+ok AS (
+  SELECT * FROM s
+  WHERE NOT regexp_full_match(value, '\s*') AND len(f) >= 8
+    AND NOT (f[7] = 'latitude' AND f[8] = 'longitude')
+)
+"""
+
+# Kept enriched lines: not blank and at least 16 fields.
+_KEPT_ENRICHED = r"""
+WITH s AS (SELECT *, string_split(value, ';') AS f FROM enriched_feed),
+kept AS (
+  SELECT *, array_to_string(f[1:16], ';') AS record,
+         to_timestamp(floor(epoch_us(received_at) / 5000000) * 5) AS batch_start
+  FROM s WHERE NOT regexp_full_match(value, '\s*') AND len(f) >= 16
+)
+"""
+
+LOCATION_COUNTS_SQL = _ACCEPTED_EVENTS + """
+SELECT f[7] || ';' || f[8] AS location, count(*) AS count FROM ok GROUP BY 1
+"""
+
+TYPED_LOCATION_COUNTS_SQL = _ACCEPTED_EVENTS + r"""
+, t AS (
+  SELECT try_cast(regexp_replace(f[7], '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS DECIMAL(9,6)) AS latitude,
+         try_cast(regexp_replace(f[8], '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS DECIMAL(9,6)) AS longitude
+  FROM ok
+)
+SELECT latitude, longitude, count(*) AS count FROM t
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2
+"""
+
+SEEDED_COUNTS_SQL = _ACCEPTED_EVENTS + """
+SELECT location, CAST(sum(n) AS BIGINT) AS count FROM (
+  SELECT f[7] || ';' || f[8] AS location, 1 AS n FROM ok
+  UNION ALL SELECT location, count AS n FROM location_seed
+) GROUP BY 1
+"""
+
+FILTERED_COUNTS_SQL = _ACCEPTED_EVENTS + """
+SELECT f[7] || ';' || f[8] AS location, count(*) AS count FROM ok GROUP BY 1 HAVING count(*) >= 1
+"""
+
+SUBSCRIBER_KEY_COUNTS_SQL = _ACCEPTED_EVENTS + """
+SELECT f[1] || ';' || f[2] AS subscriber_key, count(*) AS count FROM ok GROUP BY 1
+"""
+
+DAILY_LOCATION_COUNTS_SQL = _ACCEPTED_EVENTS + r"""
+, d AS (
+  SELECT try_cast(regexp_replace(f[1], '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS DECIMAL(10,2)) AS n,
+         f[7] || ';' || f[8] AS location
+  FROM ok
+)
+SELECT CASE WHEN n < 0 THEN '-' ELSE '' END ||
+       lpad(CAST(CAST(floor(abs(n)) AS BIGINT) AS VARCHAR), 2, '0') || '.' ||
+       lpad(CAST(CAST(round((abs(n) - floor(abs(n))) * 100) AS INTEGER) AS VARCHAR), 2, '0') AS day,
+       location, count(*) AS count
+FROM d WHERE n IS NOT NULL GROUP BY 1, 2
+"""
+
+BATCH_LOCATION_COUNTS_SQL = _ACCEPTED_EVENTS + """
+SELECT to_timestamp(floor(epoch_us(received_at) / 1000000)) AS batch_start,
+       f[7] || ';' || f[8] AS location, count(*) AS count
+FROM ok GROUP BY 1, 2
+"""
+
+BATCH_RECORD_COUNTS_SQL = _KEPT_ENRICHED + """
+SELECT batch_start, record, count(*) AS count FROM kept GROUP BY 1, 2
+"""
+
+BATCH_DEMOGRAPHIC_COUNTS_SQL = _KEPT_ENRICHED + """
+SELECT batch_start, f[7] AS lat, f[8] AS lon, f[10] AS sex, f[11] AS age, count(*) AS count
+FROM kept GROUP BY 1, 2, 3, 4, 5
+"""
+
+REPEATED_RECORDS_SQL = _KEPT_ENRICHED + """
+SELECT batch_start, record, count(*) AS count, min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM kept GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+LOCATION_DEMOGRAPHICS_SQL = _KEPT_ENRICHED + """
+SELECT f[7] AS lat, f[8] AS lon, f[10] AS sex, f[11] AS age, count(*) AS count FROM kept GROUP BY 1, 2, 3, 4
+"""
+
+EXCLUDE_KEYS_SQL = _ACCEPTED_EVENTS + """
+, c AS (SELECT f[7] || ';' || f[8] AS location, count(*) AS count FROM ok GROUP BY 1)
+SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM location_blocklist b WHERE b.location = c.location)
+"""
+
+EXCLUDED_TOTAL_SQL = _ACCEPTED_EVENTS + """
+, c AS (SELECT f[7] || ';' || f[8] AS location, count(*) AS count FROM ok GROUP BY 1)
+SELECT CAST(coalesce(sum(count), 0) AS BIGINT) AS excluded FROM c
+WHERE EXISTS (SELECT 1 FROM location_blocklist b WHERE b.location = c.location)
+"""
+
+CLASSIFY_LINES_SQL = r"""
+WITH s AS (SELECT *, string_split(value, ';') AS f FROM event_feed)
+SELECT line_id,
+  CASE WHEN regexp_full_match(value, '\s*') THEN 'blank'
+       WHEN len(f) < 8 THEN 'short'
+       WHEN f[7] = 'latitude' AND f[8] = 'longitude' THEN 'header'
+       ELSE 'ok' END AS status,
+  CAST(len(f) AS INTEGER) AS n_fields
+FROM s
+"""
+
+LINE_STATUS_COUNTS_SQL = r"""
+WITH s AS (
+  SELECT 'event' AS feed, 8 AS m, value, string_split(value, ';') AS f FROM event_feed
+  UNION ALL SELECT 'enriched', 16, value, string_split(value, ';') FROM enriched_feed
+)
+SELECT feed,
+  CASE WHEN regexp_full_match(value, '\s*') THEN 'blank'
+       WHEN len(f) < m THEN 'short'
+       WHEN f[7] = 'latitude' AND f[8] = 'longitude' THEN 'header'
+       ELSE 'ok' END AS status,
+  count(*) AS lines
+FROM s GROUP BY 1, 2
+"""
+
+PARSE_EVENTS_SQL = _ACCEPTED_EVENTS + """
+SELECT line_id, f[1] AS dataset, f[2] AS subscriber, f[3] AS tac, f[4] AS event_type,
+       f[5] AS local_time, f[6] AS unix_time, f[7] AS latitude, f[8] AS longitude
+FROM ok
+"""
+
+PARSE_ENRICHED_SQL = _KEPT_ENRICHED + """
+SELECT line_id, f[1] AS dataset, f[2] AS subscriber, f[3] AS tac, f[4] AS event_type,
+       f[5] AS local_time, f[6] AS unix_time, f[7] AS latitude, f[8] AS longitude,
+       f[9] AS zip, f[10] AS sex, f[11] AS age, f[12] AS is_private, f[13] AS is_business,
+       f[14] AS has_bundle, f[15] AS arpu, f[16] AS sim_4g
+FROM kept
+"""
+
+COMPOSITE_KEYS_SQL = _ACCEPTED_EVENTS + """
+SELECT line_id, f[7] || ';' || f[8] AS location, f[1] || ';' || f[2] AS subscriber_key FROM ok
+"""
+
+LOCATION_STRUCT_SQL = _ACCEPTED_EVENTS + """
+SELECT DISTINCT f[7] || ';' || f[8] AS location, {'lat': f[7], 'lon': f[8]} AS loc FROM ok
+"""
+
+ENCODE_LINES_SQL = """
+SELECT row_no, concat_ws(';', coalesce(dataset, 'nan'), coalesce(subscriber, 'nan'), coalesce(tac, 'nan'),
+  coalesce(event_type, 'nan'), coalesce(local_time, 'nan'), coalesce(unix_time, 'nan'),
+  coalesce(latitude, 'nan'), coalesce(longitude, 'nan')) AS line
+FROM msc_extract
+"""
+
+PROFILES_WITHOUT_DATASET_SQL = """
+SELECT row_no, subscriber, zip, sex, age, is_private, is_business, has_bundle, arpu, sim_4g FROM crm_extract
+"""
+
+REPORT_TIME_SQL = """
+SELECT line_id,
+  strftime(received_at - INTERVAL 1 HOUR, '%Y-%m-%dT%H:%M') AS report_minute,
+  strftime(received_at - INTERVAL 1 HOUR, '%Y-%m-%dT%H:%M:%S.%f') AS report_micros
+FROM event_feed
+"""
+
+# Documents stamped at 2026-09-21T00:00 UTC minus one hour.
+LOCATION_DOCUMENTS_SQL = _ACCEPTED_EVENTS + """
+, c AS (SELECT f[7] AS lat, f[8] AS lon, count(*) AS count FROM ok GROUP BY 1, 2)
+SELECT lat || ';' || lon AS location,
+  to_json({'location': {'lat': lat, 'lon': lon}, 'timestamp': '2026-09-20T23:00', 'count': count}) AS document
+FROM c
+"""
+
+DEMOGRAPHIC_DOCUMENTS_SQL = _KEPT_ENRICHED + """
+, c AS (SELECT record, any_value(f) AS f, count(*) AS count FROM kept GROUP BY 1)
+SELECT record, count,
+  to_json({'location': {'lat': f[7], 'lon': f[8]}, 'sex': f[10], 'age': f[11],
+           'timestamp': '2026-09-20T23:00', 'count': count}) AS document
+FROM c
+"""
