@@ -19,7 +19,12 @@ from geopulse.functions.encode import encode_line
 from geopulse.functions.keys import location_struct
 from geopulse.functions.time import MICROS_FORMAT, MINUTE_FORMAT, report_time, shift_hours, timestamp_literal, utc_text
 from geopulse.operators import counts as C
+from geopulse.operators import joins as J
 from geopulse.operators import parsing as P
+from geopulse.operators.joins import event_subscribers
+from geopulse.operators.positions import join_by_position, with_positions
+from geopulse.operators.sampling import edge_rows, sample_positioned
+from geopulse.operators.summary import profile_table
 from geopulse.sources.tables import read_table
 
 # Fixed report clock for document jobs, so that reruns give identical text.
@@ -189,3 +194,56 @@ def demographic_documents(spark: SparkSession, data_dir: str, at: dt.datetime =
         "count",
         demographic_document("lat", "lon", "sex", "age", "count", stamp).alias("document"),
     )
+
+
+# -- extracts: positions, samples, summaries, joins ---------------------------
+
+SAMPLE_SEED = 42
+EDGE_ROWS = 5
+
+
+def positional_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n-th event extract row paired with the n-th profile row, whoever the subscribers are."""
+    events = read_table(spark, data_dir, "msc_extract").select(
+        F.col("row_no").alias("event_row_no"), "subscriber", "latitude", "longitude"
+    )
+    profiles = read_table(spark, data_dir, "crm_extract").drop("dataset")
+    profiles = profiles.select(
+        F.col("row_no").alias("profile_row_no"), F.col("subscriber").alias("profile_subscriber"), "sex", "age"
+    )
+    paired = join_by_position(events, profiles, "event_row_no", "profile_row_no")
+    return paired.select(
+        "pos", "event_row_no", "profile_row_no", "subscriber", "latitude", "longitude",
+        "profile_subscriber", "sex", "age",
+    )
+
+
+def sample_profiles(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A seeded sample of profile rows with replacement; ``n`` defaults to the table's row count."""
+    profiles = read_table(spark, data_dir, "crm_extract").select("row_no", "subscriber", "sex", "age")
+    positioned, rows = with_positions(profiles, "row_no")
+    drawn = sample_positioned(positioned, rows, rows if n is None else n, seed)
+    return drawn.select("draw_id", "row_no", "subscriber", "sex", "age")
+
+
+def extract_edge_rows(spark: SparkSession, data_dir: str, n: int = EDGE_ROWS) -> DataFrame:
+    """First and last rows of the event extract in file order."""
+    extract = read_table(spark, data_dir, "msc_extract")
+    return edge_rows(extract, "row_no", n).select("edge", "row_no", *L.EVENT_FIELDS)
+
+
+def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of the profile extract and, per column, type and non-null values."""
+    return profile_table(read_table(spark, data_dir, "crm_extract"))
+
+
+def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accepted event lines find no, one or several profiles by subscriber."""
+    events = event_subscribers(_feed(spark, data_dir))
+    return J.enrichment_coverage(events, read_table(spark, data_dir, "crm_extract"))
+
+
+def enrich_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted event lines joined to profiles by exact subscriber (batch form)."""
+    events = event_subscribers(_feed(spark, data_dir))
+    return J.enrich_events(events, read_table(spark, data_dir, "crm_extract"))
