@@ -182,3 +182,163 @@ SELECT record, count,
            'timestamp': '2026-09-20T23:00', 'count': count}) AS document
 FROM c
 """
+
+# Accepted event lines with their location and UTC arrival day.
+_LOCATED_DAYS = _ACCEPTED_EVENTS + """
+, loc AS (SELECT line_id, f[7] || ';' || f[8] AS location, CAST(received_at AS DATE) AS day FROM ok),
+days AS (SELECT DISTINCT CAST(received_at AS DATE) AS batch_day FROM event_feed),
+per_day AS (SELECT location, day, count(*) AS n FROM loc GROUP BY 1, 2)
+"""
+
+COUNT_SNAPSHOTS_SQL = _LOCATED_DAYS + """
+SELECT d.batch_day, p.location, CAST(sum(p.n) AS BIGINT) AS count
+FROM days d JOIN per_day p ON p.day <= d.batch_day GROUP BY 1, 2
+"""
+
+CHANGED_COUNT_SNAPSHOTS_SQL = _LOCATED_DAYS + """
+SELECT day AS batch_day, location,
+       CAST(sum(n) OVER (PARTITION BY location ORDER BY day) AS BIGINT) AS count
+FROM per_day
+"""
+
+SEEDED_CHANGED_COUNTS_SQL = _LOCATED_DAYS + """
+, seed AS (SELECT location, sum(count) AS s FROM location_seed GROUP BY 1)
+SELECT day AS batch_day, p.location,
+       CAST(sum(n) OVER (PARTITION BY p.location ORDER BY day) + coalesce(seed.s, 0) AS BIGINT) AS count
+FROM per_day p LEFT JOIN seed ON seed.location = p.location
+"""
+
+BLOCKED_COUNT_SNAPSHOTS_SQL = _LOCATED_DAYS + """
+, snap AS (
+  SELECT d.batch_day, p.location, sum(p.n) AS count
+  FROM days d JOIN per_day p ON p.day <= d.batch_day GROUP BY 1, 2
+), marked AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM location_blocklist b WHERE b.location = s.location) AS blocked FROM snap s
+)
+SELECT d.batch_day,
+  CAST(count(m.location) FILTER (WHERE NOT m.blocked) AS BIGINT) AS kept_locations,
+  CAST(coalesce(sum(m.count) FILTER (WHERE NOT m.blocked), 0) AS BIGINT) AS kept_total,
+  CAST(coalesce(sum(m.count) FILTER (WHERE m.blocked), 0) AS BIGINT) AS excluded
+FROM days d LEFT JOIN marked m ON m.batch_day = d.batch_day GROUP BY 1
+"""
+
+LOCATION_COUNT_UPSERT_SQL = _LOCATED_DAYS + """
+SELECT location, CAST(sum(n) AS BIGINT) AS count, max(day) AS last_day FROM per_day GROUP BY 1
+"""
+
+RESUME_COUNTS_SQL = LOCATION_COUNTS_SQL
+
+LINE_STREAM_SCAN_SQL = """
+SELECT line_id, received_at, value FROM event_feed
+"""
+
+FLATTEN_MESSAGES_SQL = """
+SELECT msg_id, CAST(0 AS INTEGER) AS idx, text AS value FROM actor_messages WHERE text IS NOT NULL
+UNION ALL
+SELECT msg_id, CAST(i - 1 AS INTEGER) AS idx, items[i] AS value
+FROM actor_messages, range(1, CAST(coalesce(len(items), 0) + 1 AS BIGINT)) t(i)
+WHERE text IS NULL AND items IS NOT NULL
+"""
+
+ENRICH_EVENTS_SQL = _ACCEPTED_EVENTS + """
+SELECT ok.line_id, c.row_no AS profile_row_no, f[2] AS subscriber, f[7] AS latitude, f[8] AS longitude,
+       c.zip, c.sex, c.age, c.is_private, c.is_business, c.has_bundle, c.arpu, c.sim_4g
+FROM ok JOIN crm_extract c ON c.subscriber = ok.f[2]
+"""
+
+EVENT_LINE_INGEST_SQL = r"""
+WITH s AS (SELECT *, string_split(value, ';') AS f FROM event_feed),
+c AS (
+  SELECT *, CASE WHEN regexp_full_match(value, '\s*') THEN 'blank'
+                 WHEN len(f) < 8 THEN 'short'
+                 WHEN f[7] = 'latitude' AND f[8] = 'longitude' THEN 'header'
+                 ELSE 'ok' END AS status
+  FROM s
+)
+SELECT line_id, status,
+  CASE WHEN status = 'ok' THEN f[1] END AS dataset, CASE WHEN status = 'ok' THEN f[2] END AS subscriber,
+  CASE WHEN status = 'ok' THEN f[3] END AS tac, CASE WHEN status = 'ok' THEN f[4] END AS event_type,
+  CASE WHEN status = 'ok' THEN f[5] END AS local_time, CASE WHEN status = 'ok' THEN f[6] END AS unix_time,
+  CASE WHEN status = 'ok' THEN f[7] END AS latitude, CASE WHEN status = 'ok' THEN f[8] END AS longitude,
+  CASE WHEN status <> 'ok' THEN value END AS raw
+FROM c
+"""
+
+ENRICHED_LINE_INGEST_SQL = r"""
+WITH s AS (SELECT *, string_split(value, ';') AS f FROM enriched_feed),
+c AS (
+  SELECT *, CASE WHEN regexp_full_match(value, '\s*') THEN 'blank'
+                 WHEN len(f) < 16 THEN 'short'
+                 WHEN f[7] = 'latitude' AND f[8] = 'longitude' THEN 'header'
+                 ELSE 'ok' END AS status
+  FROM s
+)
+SELECT line_id, status,
+  CASE WHEN status = 'ok' THEN f[1] END AS dataset, CASE WHEN status = 'ok' THEN f[2] END AS subscriber,
+  CASE WHEN status = 'ok' THEN f[3] END AS tac, CASE WHEN status = 'ok' THEN f[4] END AS event_type,
+  CASE WHEN status = 'ok' THEN f[5] END AS local_time, CASE WHEN status = 'ok' THEN f[6] END AS unix_time,
+  CASE WHEN status = 'ok' THEN f[7] END AS latitude, CASE WHEN status = 'ok' THEN f[8] END AS longitude,
+  CASE WHEN status = 'ok' THEN f[9] END AS zip, CASE WHEN status = 'ok' THEN f[10] END AS sex,
+  CASE WHEN status = 'ok' THEN f[11] END AS age, CASE WHEN status = 'ok' THEN f[12] END AS is_private,
+  CASE WHEN status = 'ok' THEN f[13] END AS is_business, CASE WHEN status = 'ok' THEN f[14] END AS has_bundle,
+  CASE WHEN status = 'ok' THEN f[15] END AS arpu, CASE WHEN status = 'ok' THEN f[16] END AS sim_4g
+FROM c
+"""
+
+POSITIONAL_JOIN_SQL = """
+WITH e AS (SELECT row_number() OVER (ORDER BY row_no) - 1 AS pos, * FROM msc_extract),
+p AS (SELECT row_number() OVER (ORDER BY row_no) - 1 AS pos, * FROM crm_extract)
+SELECT e.pos, e.row_no AS event_row_no, p.row_no AS profile_row_no, e.subscriber, e.latitude, e.longitude,
+       p.subscriber AS profile_subscriber, p.sex, p.age
+FROM e JOIN p ON e.pos = p.pos
+"""
+
+EDGE_ROWS_SQL = """
+(SELECT 'head' AS edge, * FROM msc_extract ORDER BY row_no LIMIT 5)
+UNION ALL
+(SELECT 'tail' AS edge, * FROM msc_extract ORDER BY row_no DESC LIMIT 5)
+"""
+
+PROFILE_TABLE_SQL = """
+SELECT column_name, data_type, (SELECT count(*) FROM crm_extract) AS row_count, non_null FROM (
+  SELECT 'row_no' AS column_name, 'bigint' AS data_type, count(row_no) AS non_null, 0 AS k FROM crm_extract
+  UNION ALL SELECT 'dataset', 'string', count(dataset), 1 FROM crm_extract
+  UNION ALL SELECT 'subscriber', 'string', count(subscriber), 2 FROM crm_extract
+  UNION ALL SELECT 'zip', 'string', count(zip), 3 FROM crm_extract
+  UNION ALL SELECT 'sex', 'string', count(sex), 4 FROM crm_extract
+  UNION ALL SELECT 'age', 'string', count(age), 5 FROM crm_extract
+  UNION ALL SELECT 'is_private', 'string', count(is_private), 6 FROM crm_extract
+  UNION ALL SELECT 'is_business', 'string', count(is_business), 7 FROM crm_extract
+  UNION ALL SELECT 'has_bundle', 'string', count(has_bundle), 8 FROM crm_extract
+  UNION ALL SELECT 'arpu', 'string', count(arpu), 9 FROM crm_extract
+  UNION ALL SELECT 'sim_4g', 'string', count(sim_4g), 10 FROM crm_extract
+)
+"""
+
+ENRICHMENT_COVERAGE_SQL = _ACCEPTED_EVENTS + """
+, m AS (
+  SELECT ok.line_id, (SELECT count(*) FROM crm_extract c WHERE c.subscriber = ok.f[2]) AS profiles FROM ok
+)
+SELECT CAST(count(*) AS BIGINT) AS accepted,
+  CAST(count(*) FILTER (WHERE profiles = 0) AS BIGINT) AS unmatched,
+  CAST(count(*) FILTER (WHERE profiles = 1) AS BIGINT) AS single,
+  CAST(count(*) FILTER (WHERE profiles > 1) AS BIGINT) AS multiple,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE profiles > 0) / count(*) END AS match_share
+FROM m
+"""
+
+TYPED_EVENTS_SQL = _ACCEPTED_EVENTS + r"""
+, t AS (
+  SELECT line_id, f,
+    list_transform(f, lambda x: regexp_replace(x, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g')) AS g
+  FROM ok
+)
+SELECT line_id, f[1] AS dataset, f[2] AS subscriber, f[3] AS tac,
+  CASE WHEN regexp_full_match(g[4], '[+-]?[0-9]+') THEN try_cast(g[4] AS INTEGER) END AS event_type,
+  CASE WHEN regexp_full_match(g[5], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN try_cast(replace(g[5], 'T', ' ') AS TIMESTAMP) END AS local_time,
+  CASE WHEN regexp_full_match(g[6], '[+-]?[0-9]+') THEN try_cast(g[6] AS BIGINT) END AS unix_time,
+  try_cast(g[7] AS DECIMAL(9,6)) AS latitude,
+  try_cast(g[8] AS DECIMAL(9,6)) AS longitude
+FROM t
+"""

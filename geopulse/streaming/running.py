@@ -14,23 +14,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopulse.functions import lines as L
 from geopulse.functions.documents import document_id, location_document
-from geopulse.functions.keys import location_lat, location_lon
+from geopulse.functions.keys import location_key, location_lat, location_lon
 from geopulse.functions.time import report_time, utc_day
 from geopulse.operators.counts import add_seed, seed_counts
-from geopulse.operators.parsing import located_lines
+from geopulse.operators.parsing import FIELDS, classify_lines, located_lines
 from geopulse.streaming.sinks import read_batches, write_batch
 
 BatchFn = Callable[[DataFrame, int], None]
 
 
 def running_counts(lines: DataFrame, track_day: bool = True) -> DataFrame:
-    """Accepted lines per location, and (if ``track_day``) the last UTC arrival day seen."""
-    located = located_lines(lines)
-    aggs = [F.count(F.lit(1)).alias("count")]
-    if track_day:
-        aggs.append(F.max(utc_day("received_at")).alias("last_day"))
-    return located.groupBy("location").agg(*aggs)
+    """Accepted lines per location, and (if ``track_day``) the last UTC arrival day seen.
+
+    With ``track_day``, lines that are not accepted are kept in one extra
+    group with a null location, so that the latest arrival day of a batch is
+    known even when none of its lines counts; publishers drop that group.
+    """
+    if not track_day:
+        return located_lines(lines).groupBy("location").agg(F.count(F.lit(1)).alias("count"))
+    classified = classify_lines(lines).withColumn(
+        "location",
+        F.when(
+            F.col("status") == L.OK,
+            location_key(L.field(FIELDS, L.LAT_INDEX), L.field(FIELDS, L.LON_INDEX)),
+        ),
+    )
+    return classified.groupBy("location").agg(
+        F.count(F.lit(1)).alias("count"), F.max(utc_day("received_at")).alias("last_day")
+    )
+
+
+def counted(snapshot: DataFrame) -> DataFrame:
+    """Only real locations of a snapshot (drops the group of lines that do not count)."""
+    return snapshot.filter(F.col("location").isNotNull())
 
 
 def snapshot_day(snapshot: DataFrame) -> object:
@@ -45,7 +63,7 @@ def full_snapshot_writer(path: str) -> BatchFn:
         snapshot = snapshot.persist()
         try:
             day = snapshot_day(snapshot)
-            rows = snapshot.select(F.lit(day).cast("date").alias("batch_day"), "location", "count")
+            rows = counted(snapshot).select(F.lit(day).cast("date").alias("batch_day"), "location", "count")
             write_batch(rows, path, batch_id)
         finally:
             snapshot.unpersist()
@@ -57,7 +75,8 @@ def changed_writer(path: str, seed: DataFrame | None = None) -> BatchFn:
     """Update mode: write only changed locations, optionally with seed counts added."""
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        rows = changed if seed is None else add_seed(changed, seed)
+        rows = counted(changed)
+        rows = rows if seed is None else add_seed(rows, seed)
         write_batch(rows.select(F.col("last_day").alias("batch_day"), "location", "count"), path, batch_id)
 
     return publish
@@ -70,10 +89,11 @@ def blocked_summary_writer(path: str, blocklist: DataFrame) -> BatchFn:
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         marked = snapshot.join(flags, "location", "left")
         blocked = F.col("_blocked").isNotNull()
+        kept = ~blocked & F.col("location").isNotNull()
         summary = marked.agg(
             F.max("last_day").alias("batch_day"),
-            F.count(F.when(~blocked, F.lit(1))).cast("bigint").alias("kept_locations"),
-            F.coalesce(F.sum(F.when(~blocked, F.col("count"))), F.lit(0)).cast("bigint").alias("kept_total"),
+            F.count(F.when(kept, F.lit(1))).cast("bigint").alias("kept_locations"),
+            F.coalesce(F.sum(F.when(kept, F.col("count"))), F.lit(0)).cast("bigint").alias("kept_total"),
             F.coalesce(F.sum(F.when(blocked, F.col("count"))), F.lit(0)).cast("bigint").alias("excluded"),
         )
         write_batch(summary, path, batch_id)
@@ -90,7 +110,7 @@ def upsert_writer(spark: SparkSession, path: str) -> BatchFn:
     """
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        fresh = changed.select("location", "count", F.col("last_day"))
+        fresh = counted(changed).select("location", "count", "last_day")
         if batch_id == 0:
             merged = fresh
         else:
