@@ -25,6 +25,12 @@ from geopulse.operators.joins import event_subscribers
 from geopulse.operators.positions import join_by_position, with_positions
 from geopulse.operators.sampling import edge_rows, sample_positioned
 from geopulse.operators.summary import profile_table
+from geopulse.operators.clusters import hotspot_clusters
+from geopulse.operators.forecast import hourly_load_forecast as forecast_load
+from geopulse.operators.sketches import TOP_K, top_locations
+from geopulse.operators.sketches import approx_subscribers_per_location as approx_subscribers
+from geopulse.schemas import TYPED_EXTRACT
+from geopulse.session import work_dir
 from geopulse.sources.tables import read_table
 
 # Fixed report clock for document jobs, so that reruns give identical text.
@@ -247,3 +253,43 @@ def enrich_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted event lines joined to profiles by exact subscriber (batch form)."""
     events = event_subscribers(_feed(spark, data_dir))
     return J.enrich_events(events, read_table(spark, data_dir, "crm_extract"))
+
+
+# -- sketches, forecasts and hotspots -------------------------------------------
+
+
+def approx_subscribers_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct subscribers and exact events per location, in bounded memory."""
+    return approx_subscribers(_feed(spark, data_dir))
+
+
+def top_locations_approx(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The busiest locations and their event counts, ranked."""
+    return top_locations(_feed(spark, data_dir), k)
+
+
+def hourly_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour event count forecast per location from the feed's hourly history."""
+    return forecast_load(_feed(spark, data_dir))
+
+
+def location_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell positions grouped into hotspot areas weighted by their event counts."""
+    return hotspot_clusters(_feed(spark, data_dir))
+
+
+# -- typed extract load ---------------------------------------------------------
+
+
+def extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event extract loaded into a typed table; the profile extract kept as text.
+
+    Both extracts are read with their declared schemas.  The typed events
+    and the text profiles are written to the job's working folder, and the
+    typed table is returned from what was written.
+    """
+    root = work_dir(spark, "extract-load")
+    typed = P.typed_extract(read_table(spark, data_dir, "msc_extract"))
+    typed.write.parquet(f"{root}/typed_events")
+    read_table(spark, data_dir, "crm_extract").write.parquet(f"{root}/profiles")
+    return spark.read.schema(TYPED_EXTRACT).parquet(f"{root}/typed_events")

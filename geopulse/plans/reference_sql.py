@@ -342,3 +342,46 @@ SELECT line_id, f[1] AS dataset, f[2] AS subscriber, f[3] AS tac,
   try_cast(g[8] AS DECIMAL(9,6)) AS longitude
 FROM t
 """
+
+EXTRACT_FILE_REPLAY_SQL = """
+SELECT CAST(0 AS BIGINT) AS seq, 'dataset;subscriber;TAC;type;timestamp;unix;latitude;longitude' AS value
+UNION ALL
+SELECT row_number() OVER (ORDER BY row_no) AS seq,
+  concat_ws(';', coalesce(dataset, ''), coalesce(subscriber, ''), coalesce(tac, ''), coalesce(event_type, ''),
+            coalesce(local_time, ''), coalesce(unix_time, ''), coalesce(latitude, ''), coalesce(longitude, '')) AS value
+FROM msc_extract
+"""
+
+EXTRACT_LOAD_SQL = r"""
+WITH g AS (
+  SELECT *,
+    regexp_replace(event_type, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS g_type,
+    regexp_replace(local_time, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS g_time,
+    regexp_replace(unix_time, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS g_unix,
+    regexp_replace(latitude, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS g_lat,
+    regexp_replace(longitude, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS g_lon
+  FROM msc_extract
+), t AS (
+  SELECT row_no, dataset, subscriber, tac,
+    CASE WHEN regexp_full_match(g_type, '[+-]?[0-9]+') THEN try_cast(g_type AS INTEGER) END AS t_type,
+    CASE WHEN regexp_full_match(g_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_cast(replace(g_time, 'T', ' ') AS TIMESTAMP) END AS t_time,
+    CASE WHEN regexp_full_match(g_unix, '[+-]?[0-9]+') THEN try_cast(g_unix AS BIGINT) END AS t_unix,
+    try_cast(g_lat AS DECIMAL(9,6)) AS t_lat, try_cast(g_lon AS DECIMAL(9,6)) AS t_lon,
+    event_type, local_time, unix_time, latitude, longitude
+  FROM g
+)
+SELECT row_no, dataset, subscriber, tac, t_type AS event_type, t_time AS local_time, t_unix AS unix_time,
+  t_lat AS latitude, t_lon AS longitude,
+  CAST((event_type IS NOT NULL AND t_type IS NULL)::INT + (local_time IS NOT NULL AND t_time IS NULL)::INT
+     + (unix_time IS NOT NULL AND t_unix IS NULL)::INT + (latitude IS NOT NULL AND t_lat IS NULL)::INT
+     + (longitude IS NOT NULL AND t_lon IS NULL)::INT AS INTEGER) AS bad_cells
+FROM t
+"""
+
+# Busiest 100 locations by exact count; ties broken by location text.
+TOP_LOCATIONS_SQL = _ACCEPTED_EVENTS + """
+, c AS (SELECT f[7] || ';' || f[8] AS location, count(*) AS estimate FROM ok GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY estimate DESC, location) AS INTEGER) AS rank, location, estimate
+FROM c ORDER BY estimate DESC, location LIMIT 100
+"""

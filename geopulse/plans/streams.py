@@ -23,6 +23,7 @@ from geopulse.schemas import LINE, MESSAGE
 from geopulse.session import work_dir
 from geopulse.sources.tables import read_table
 from geopulse.streaming import running as R
+from geopulse.streaming.file_replay import delivered_lines, stream_extract_file, write_extract_file
 from geopulse.streaming.replay import ArrivalReplay, run_replayed
 from geopulse.streaming.sinks import FileTransport, SnapshotLog, read_batches, write_batch
 
@@ -280,3 +281,17 @@ def enriched_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_documents(spark: SparkSession, path: str) -> DataFrame:
     """What a ``FileTransport`` received: ``batch_id, doc_id, document``."""
     return read_batches(spark, path).select("batch_id", "doc_id", "document")
+
+
+def extract_file_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event extract written once as its delimited file and streamed exactly once, in order.
+
+    The stream is started a second time on the same checkpoint after it has
+    drained; nothing is delivered twice.
+    """
+    root = work_dir(spark, "extract-replay")
+    watched, out, checkpoint = f"{root}/watched", f"{root}/lines", f"{root}/checkpoint"
+    write_extract_file(read_table(spark, data_dir, "msc_extract"), watched)
+    stream_extract_file(spark, watched, out, checkpoint)
+    stream_extract_file(spark, watched, out, checkpoint)
+    return delivered_lines(spark, out)

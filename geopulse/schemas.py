@@ -51,6 +51,9 @@ TYPED_EVENT = T.StructType(
     ]
 )
 
+# Typed event extract with the number of cells that failed to convert.
+TYPED_EXTRACT = T.StructType([*TYPED_EVENT.fields, T.StructField("bad_cells", T.IntegerType(), True)])
+
 # Parsed event and enriched records, all text.
 EVENT_RECORD = T.StructType(_strings(EVENT_FIELDS))
 ENRICHED_RECORD = T.StructType(_strings(ENRICHED_FIELDS))

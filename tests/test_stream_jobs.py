@@ -36,3 +36,19 @@ def test_stream_job_matches_sql_odd(spark, odd_dir, job, sql):
     cols, expected = rows_of_duckdb(odd_dir, sql)
     assert df.columns == cols
     assert rows_of_spark(df) == expected
+
+
+MORE = [
+    (T.extract_file_replay, S.EXTRACT_FILE_REPLAY_SQL),
+    (Q.extract_load, S.EXTRACT_LOAD_SQL),
+    (Q.top_locations_approx, S.TOP_LOCATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[j.__name__ for j, _ in MORE])
+def test_extract_jobs_match_sql(spark, odd_dir, medium_dir, job, sql):
+    for data_dir in (odd_dir, medium_dir):
+        df = job(spark, data_dir)
+        cols, expected = rows_of_duckdb(data_dir, sql)
+        assert df.columns == cols
+        assert rows_of_spark(df) == expected
