@@ -12,23 +12,40 @@ from geopulse.operators.parsing import FIELDS, located_lines
 # (about 3 KiB) per location; below a few thousand values the sketch counts
 # almost exactly, and its standard error above that is about 1.6%.
 DISTINCT_RSD = 0.02
+# Locations whose estimate is at most this many subscribers are counted exactly.
+EXACT_BELOW = 200
 TOP_K = 100
 
 
-def approx_subscribers_per_location(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per location: an estimate of distinct subscriber texts and the exact number of lines.
+def approx_subscribers_per_location(
+    lines: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """Per location: distinct subscriber texts (estimated) and the exact number of lines.
 
-    Each location keeps one HyperLogLog++ sketch of fixed size, merged
+    Every location keeps one HyperLogLog++ sketch of fixed size, merged
     across tasks, so memory per location does not grow with its traffic.
-    The estimate is capped at the line count, which bounds the true value.
+    A sketch can be off by one on a handful of values, a large relative
+    error there, so locations whose estimate is at most ``exact_below`` are
+    counted exactly: their distinct (location, subscriber) pairs are
+    deduplicated, spread over tasks by the pair, and counted per location.
+    That second pass only sees lines of those small locations.  Estimates
+    are capped at the line count, which bounds the true value.
     """
-    located = located_lines(lines).withColumn("subscriber", L.field(FIELDS, 1))
-    per_location = located.groupBy("location").agg(
+    located = located_lines(lines).select("location", L.field(FIELDS, 1).alias("subscriber"))
+    sketched = located.groupBy("location").agg(
         F.approx_count_distinct("subscriber", rsd).alias("_estimate"),
         F.count(F.lit(1)).alias("events"),
     )
-    return per_location.select(
-        "location", F.least(F.col("_estimate"), F.col("events")).cast("bigint").alias("subscribers"), "events"
+    small = sketched.filter(F.col("_estimate") <= exact_below).select("location")
+    exact = (
+        located.join(small, "location", "left_semi")
+        .distinct()
+        .groupBy("location")
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    estimate = F.coalesce(F.col("_exact"), F.least(F.col("_estimate"), F.col("events")))
+    return sketched.join(exact, "location", "left").select(
+        "location", estimate.cast("bigint").alias("subscribers"), "events"
     )
 
 
