@@ -9,7 +9,11 @@ from geopulse.functions.lines import (
     PROFILE_FIELDS,
     field,
     is_blank,
-    join_fields,
+    field_count,
+    field_span,
+    field_text,
+    leading_fields,
+    location_text,
     line_status,
     split_fields,
 )
@@ -29,7 +33,11 @@ __all__ = [
     "encode_line",
     "field",
     "is_blank",
-    "join_fields",
+    "field_count",
+    "field_span",
+    "field_text",
+    "leading_fields",
+    "location_text",
     "line_status",
     "location_document",
     "location_key",

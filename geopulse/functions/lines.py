@@ -2,8 +2,12 @@
 
 A line is split on every ``;`` with no quoting, no trimming and trailing
 empty fields kept, so ``a;b;;`` has four fields and an empty line has one.
-Fields are addressed by 0-based index with ``get``, which yields null past
-the end instead of raising under ANSI mode.
+
+Status and keys are computed with string functions on the line itself
+(counting ``;`` and cutting at the n-th ``;``), which allocates no array
+per line; ``split_fields`` builds the array only where every named field is
+needed.  Array fields are read with ``get``, which yields null past the end
+instead of raising under ANSI mode.
 """
 
 from __future__ import annotations
@@ -69,31 +73,53 @@ def field(fields: str | Column, index: int) -> Column:
     return F.get(_col(fields), index)
 
 
+# White space as a line test sees it: space, tab, newline, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def is_blank(value: str | Column) -> Column:
     """True for an empty line or one made of white space only."""
-    return _col(value).rlike(r"^\s*$")
+    return F.btrim(_col(value), F.lit(WHITE_SPACE)) == ""
+
+
+def field_count(value: str | Column) -> Column:
+    """Number of fields: one more than the number of ``;`` (an empty line has one)."""
+    v = _col(value)
+    return F.length(v) - F.length(F.replace(v, F.lit(SEP), F.lit(""))) + 1
+
+
+def field_span(value: str | Column, first: int, last: int) -> Column:
+    """Fields ``first`` to ``last`` (0-based, inclusive) joined by ``;``, cut from the line.
+
+    Only meaningful for lines with more than ``last`` fields.
+    """
+    upto = F.substring_index(_col(value), SEP, last + 1)
+    return F.substring_index(upto, SEP, -(last - first + 1))
+
+
+def field_text(value: str | Column, index: int) -> Column:
+    """One field (0-based) cut from the line; for lines with more than ``index`` fields."""
+    return field_span(value, index, index)
+
+
+def location_text(value: str | Column) -> Column:
+    """``latitude;longitude`` (fields 7 and 8) as exact text."""
+    return field_span(value, LAT_INDEX, LON_INDEX)
 
 
-def line_status(value: str | Column, fields: str | Column, min_fields: int) -> Column:
+def line_status(value: str | Column, min_fields: int) -> Column:
     """``blank``, ``short``, ``header`` or ``ok``; the first test that holds wins.
 
-    ``fields`` must be ``split_fields(value)``; it is passed in so that a
-    caller can split once and reuse the array.  Extra fields never reject a
-    line.
+    Extra fields never reject a line.
     """
-    fields = _col(fields)
     return (
         F.when(is_blank(value), F.lit(BLANK))
-        .when(F.size(fields) < min_fields, F.lit(SHORT))
-        .when(
-            (field(fields, LAT_INDEX) == HEADER_LATITUDE)
-            & (field(fields, LON_INDEX) == HEADER_LONGITUDE),
-            F.lit(HEADER),
-        )
+        .when(field_count(value) < min_fields, F.lit(SHORT))
+        .when(location_text(value) == f"{HEADER_LATITUDE}{SEP}{HEADER_LONGITUDE}", F.lit(HEADER))
         .otherwise(F.lit(OK))
     )
 
 
-def join_fields(fields: str | Column, count: int) -> Column:
-    """The first ``count`` fields joined back with ``;`` (later fields dropped)."""
-    return F.array_join(F.slice(_col(fields), 1, count), SEP)
+def leading_fields(value: str | Column, count: int) -> Column:
+    """The first ``count`` fields of a line as text (later fields dropped)."""
+    return F.substring_index(_col(value), SEP, count)

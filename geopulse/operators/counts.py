@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geopulse.functions import lines as L
 from geopulse.functions.time import arrival_window
 from geopulse.functions.typed import day_label, to_decimal
-from geopulse.operators.parsing import FIELDS, enriched_records, event_keys, located_lines
+from geopulse.operators.parsing import enriched_records, event_keys, located_lines
 
 ENRICHED_BATCH_SECONDS = 5
 EVENT_BATCH_SECONDS = 1
@@ -35,15 +35,15 @@ def typed_location_counts(lines: DataFrame) -> DataFrame:
     """Accepted lines per numeric (latitude, longitude); spellings of one position merge."""
     ok = located_lines(lines)
     typed = ok.select(
-        to_decimal(L.field(FIELDS, L.LAT_INDEX)).alias("latitude"),
-        to_decimal(L.field(FIELDS, L.LON_INDEX)).alias("longitude"),
+        to_decimal(L.field_text("value", L.LAT_INDEX)).alias("latitude"),
+        to_decimal(L.field_text("value", L.LON_INDEX)).alias("longitude"),
     ).dropna()
     return typed.groupBy("latitude", "longitude").count()
 
 
 def daily_location_counts(lines: DataFrame) -> DataFrame:
     """Accepted lines per normalised day label (``MM.dd``) and location."""
-    ok = located_lines(lines).withColumn("day", day_label(L.field(FIELDS, 0)))
+    ok = located_lines(lines).withColumn("day", day_label(L.field_text("value", 0)))
     return ok.filter(F.col("day").isNotNull()).groupBy("day", "location").count()
 
 
@@ -103,7 +103,7 @@ def _enriched(lines: DataFrame, seconds: int | None, at: str) -> DataFrame:
     kept = kept.select(
         *([arrival_window(at, seconds).alias("batch_start")] if seconds else []),
         "record",
-        *[L.field(FIELDS, L.ENRICHED_FIELDS.index(n)).alias(a) for n, a in _DEMOGRAPHIC],
+        *[L.field_text("value", L.ENRICHED_FIELDS.index(n)).alias(a) for n, a in _DEMOGRAPHIC],
         *[c for c in ("line_id",) if c in lines.columns],
     )
     return kept

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions import lines as L
-from geopulse.operators.parsing import FIELDS, accepted_lines
+from geopulse.operators.parsing import accepted_lines
 
 PROFILE_COLUMNS = L.PROFILE_FIELDS
 
@@ -22,9 +22,9 @@ def event_subscribers(lines: DataFrame) -> DataFrame:
     ok = accepted_lines(lines)
     return ok.select(
         "line_id",
-        L.field(FIELDS, 1).alias("subscriber"),
-        L.field(FIELDS, L.LAT_INDEX).alias("latitude"),
-        L.field(FIELDS, L.LON_INDEX).alias("longitude"),
+        L.field_text("value", 1).alias("subscriber"),
+        L.field_text("value", L.LAT_INDEX).alias("latitude"),
+        L.field_text("value", L.LON_INDEX).alias("longitude"),
     )
 
 

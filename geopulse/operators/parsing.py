@@ -1,9 +1,10 @@
 """Validation and parsing of raw line feeds.
 
-Every feed line is split once into an array column; the status, field
-count and named fields are projections of that array.  Only ``ok`` lines are
-parsed; the rest keep their status so that they can be routed to a
-quarantine table.  All functions accept batch and streaming DataFrames.
+Status, field count and keys are string cuts of the line, so counting jobs
+never build an array per line; the parsers that need every named field
+split the line once, after filtering.  Only ``ok`` lines are parsed; the
+rest keep their status so that they can be routed to a quarantine table.
+All functions accept batch and streaming DataFrames.
 """
 
 from __future__ import annotations
@@ -12,78 +13,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions import lines as L
-from geopulse.functions.keys import location_key, subscriber_key
+from geopulse.functions.keys import subscriber_key
 from geopulse.functions.typed import to_bigint, to_decimal, to_int, to_local_time
 
-FIELDS = "fields"
-
-
-def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add the split ``fields`` array of each line."""
-    return lines.withColumn(FIELDS, L.split_fields(value))
-
 
 def classify_lines(lines: DataFrame, min_fields: int = L.EVENT_MIN_FIELDS, value: str = "value") -> DataFrame:
-    """Add ``fields``, ``n_fields`` (INT) and ``status`` to every line.
+    """Add ``n_fields`` (INT) and ``status`` to every line.
 
     ``status`` is ``blank``, ``short`` (under ``min_fields``), ``header`` or
     ``ok``, in that order of precedence.
     """
-    split = with_fields(lines, value)
-    return split.withColumn("n_fields", F.size(FIELDS).cast("int")).withColumn(
-        "status", L.line_status(value, FIELDS, min_fields)
+    return lines.withColumn("n_fields", L.field_count(value).cast("int")).withColumn(
+        "status", L.line_status(value, min_fields)
     )
 
 
 def accepted_lines(lines: DataFrame, min_fields: int = L.EVENT_MIN_FIELDS, value: str = "value") -> DataFrame:
-    """Only the ``ok`` lines, each with its ``fields`` array."""
-    return classify_lines(lines, min_fields, value).filter(F.col("status") == L.OK)
+    """Only the ``ok`` lines."""
+    return lines.filter(L.line_status(value, min_fields) == L.OK)
+
+
+def kept_enriched_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Enriched lines that are not blank and have at least 16 fields (header text included)."""
+    v = F.col(value)
+    return lines.filter(~L.is_blank(v) & (L.field_count(v) >= L.ENRICHED_MIN_FIELDS))
 
 
-def _named(names, offset: int = 0):
-    return [L.field(FIELDS, offset + i).alias(n) for i, n in enumerate(names)]
+def _named(value: str, names, ok=None):
+    fields = L.split_fields(value)
+    if ok is None:
+        return [L.field(fields, i).alias(n) for i, n in enumerate(names)]
+    return [F.when(ok, L.field(fields, i)).alias(n) for i, n in enumerate(names)]
 
 
 def parse_events(lines: DataFrame, keep=("line_id",), value: str = "value") -> DataFrame:
     """Accepted event lines as the eight named text fields; later fields ignored."""
     ok = accepted_lines(lines, L.EVENT_MIN_FIELDS, value)
-    return ok.select(*keep, *_named(L.EVENT_FIELDS))
+    return ok.select(*keep, *_named(value, L.EVENT_FIELDS))
 
 
 def parse_enriched(lines: DataFrame, keep=("line_id",), value: str = "value") -> DataFrame:
-    """Accepted enriched lines (16 fields or more) as the sixteen named text fields."""
-    ok = classify_lines(lines, L.ENRICHED_MIN_FIELDS, value).filter(
-        (F.col("status") == L.OK) | (F.col("status") == L.HEADER)
-    )
-    return ok.select(*keep, *_named(L.ENRICHED_FIELDS))
+    """Kept enriched lines (16 fields or more) as the sixteen named text fields."""
+    kept = kept_enriched_lines(lines, value)
+    return kept.select(*keep, *_named(value, L.ENRICHED_FIELDS))
 
 
 def enriched_records(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Kept enriched lines with their ``fields`` array and the 16-field ``record`` text.
-
-    A line is kept when it is not blank and has at least 16 fields; the
-    record is fields 1 to 16 joined by ``;``, exact text.
-    """
-    kept = classify_lines(lines, L.ENRICHED_MIN_FIELDS, value).filter(
-        F.col("status").isin(L.OK, L.HEADER)
+    """Kept enriched lines with their 16-field ``record`` text (fields 1 to 16, exact)."""
+    return kept_enriched_lines(lines, value).withColumn(
+        "record", L.leading_fields(value, L.ENRICHED_MIN_FIELDS)
     )
-    return kept.withColumn("record", L.join_fields(FIELDS, L.ENRICHED_MIN_FIELDS))
 
 
-def event_keys(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Accepted event lines with their ``location`` and ``subscriber_key``."""
-    ok = accepted_lines(lines, L.EVENT_MIN_FIELDS, value)
-    lat, lon = L.field(FIELDS, L.LAT_INDEX), L.field(FIELDS, L.LON_INDEX)
-    return ok.withColumn("location", location_key(lat, lon)).withColumn(
-        "subscriber_key", subscriber_key(L.field(FIELDS, 0), L.field(FIELDS, 1))
-    )
+def located_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Accepted event lines with their ``location`` key (fields 7 and 8 as exact text)."""
+    return accepted_lines(lines, L.EVENT_MIN_FIELDS, value).withColumn("location", L.location_text(value))
 
 
-def located_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Accepted event lines with their ``location`` key only (the counting input)."""
-    ok = accepted_lines(lines, L.EVENT_MIN_FIELDS, value)
-    return ok.withColumn(
-        "location", location_key(L.field(FIELDS, L.LAT_INDEX), L.field(FIELDS, L.LON_INDEX))
+def event_keys(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Accepted event lines with their ``location`` and ``subscriber_key``."""
+    return located_lines(lines, value).withColumn(
+        "subscriber_key", subscriber_key(L.field_text(value, 0), L.field_text(value, 1))
     )
 
 
@@ -116,12 +106,11 @@ def typed_extract(extract: DataFrame) -> DataFrame:
 
 def split_for_ingest(lines: DataFrame, names, min_fields: int, value: str = "value") -> DataFrame:
     """Every line with its status, its named fields when ok (else null) and ``raw`` when not ok."""
-    classified = classify_lines(lines, min_fields, value)
+    classified = lines.withColumn("status", L.line_status(value, min_fields))
     ok = F.col("status") == L.OK
-    named = [F.when(ok, L.field(FIELDS, i)).alias(n) for i, n in enumerate(names)]
     return classified.select(
         *[c for c in lines.columns if c != value],
         "status",
-        *named,
+        *_named(value, names, ok),
         F.when(~ok, F.col(value)).alias("raw"),
     )

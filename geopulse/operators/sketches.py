@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions import lines as L
-from geopulse.operators.parsing import FIELDS, located_lines
+from geopulse.operators.parsing import located_lines
 
 # Relative standard deviation of the distinct-count sketch: 2^12 registers
 # (about 3 KiB) per location; below a few thousand values the sketch counts
@@ -31,7 +31,7 @@ def approx_subscribers_per_location(
     That second pass only sees lines of those small locations.  Estimates
     are capped at the line count, which bounds the true value.
     """
-    located = located_lines(lines).select("location", L.field(FIELDS, 1).alias("subscriber"))
+    located = located_lines(lines).select("location", L.field_text("value", 1).alias("subscriber"))
     sketched = located.groupBy("location").agg(
         F.approx_count_distinct("subscriber", rsd).alias("_estimate"),
         F.count(F.lit(1)).alias("events"),

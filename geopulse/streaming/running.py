@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from geopulse.functions import lines as L
 from geopulse.functions.documents import document_id, location_document
-from geopulse.functions.keys import location_key, location_lat, location_lon
+from geopulse.functions.keys import location_lat, location_lon
 from geopulse.functions.time import report_time, utc_day
 from geopulse.operators.counts import add_seed, seed_counts
-from geopulse.operators.parsing import FIELDS, classify_lines, located_lines
+from geopulse.operators.parsing import located_lines
 from geopulse.streaming.sinks import read_batches, write_batch
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -34,12 +34,8 @@ def running_counts(lines: DataFrame, track_day: bool = True) -> DataFrame:
     """
     if not track_day:
         return located_lines(lines).groupBy("location").agg(F.count(F.lit(1)).alias("count"))
-    classified = classify_lines(lines).withColumn(
-        "location",
-        F.when(
-            F.col("status") == L.OK,
-            location_key(L.field(FIELDS, L.LAT_INDEX), L.field(FIELDS, L.LON_INDEX)),
-        ),
+    classified = lines.withColumn(
+        "location", F.when(L.line_status("value", L.EVENT_MIN_FIELDS) == L.OK, L.location_text("value"))
     )
     return classified.groupBy("location").agg(
         F.count(F.lit(1)).alias("count"), F.max(utc_day("received_at")).alias("last_day")

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from geopulse.functions import lines as L
 from geopulse.operators import joins as J
 from geopulse.operators.clusters import hotspot_clusters
 from geopulse.operators.forecast import ALPHA, SEASONAL_WEIGHT, hourly_load_forecast
@@ -118,8 +119,7 @@ def test_approx_subscribers_within_error(medium_dir, spark):
     got = {r.location: (r.subscribers, r.events) for r in approx_subscribers_per_location(feed).collect()}
     exact = pd.DataFrame(
         [(r.location, r.sub) for r in J.accepted_lines(feed).select(
-            F.concat(F.get("fields", 6), F.lit(";"), F.get("fields", 7)).alias("location"),
-            F.get("fields", 1).alias("sub"),
+            L.location_text("value").alias("location"), L.field_text("value", 1).alias("sub")
         ).collect()],
         columns=["location", "sub"],
     )
