@@ -42,6 +42,10 @@ def with_positions(
     """
     total = df.count()
     buckets = max(1, math.ceil(total / rows_per_bucket))
+    if buckets == 1:
+        # One bucket of at most rows_per_bucket rows: its ranks are the positions.
+        ranked = df.withColumn(pos_col, (F.row_number().over(Window.orderBy(order_col)) - 1).cast("bigint"))
+        return ranked, total
     keyed = _bucketed(df, order_col, buckets)
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

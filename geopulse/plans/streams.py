@@ -25,7 +25,7 @@ from geopulse.sources.tables import read_table
 from geopulse.streaming import running as R
 from geopulse.streaming.file_replay import delivered_lines, stream_extract_file, write_extract_file
 from geopulse.streaming.replay import ArrivalReplay, run_replayed
-from geopulse.streaming.sinks import FileTransport, SnapshotLog, read_batches, write_batch
+from geopulse.streaming.sinks import FileTransport, HttpTransport, SnapshotLog, read_batches, write_batch
 
 
 def _daily_replay(spark: SparkSession, data_dir: str, table: str, purpose: str, at: str = "received_at"):
@@ -56,7 +56,7 @@ def count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda s: R.running_counts(s).writeStream.outputMode("complete").foreachBatch(R.full_snapshot_writer(out)),
         f"{root}/checkpoint",
     )
-    return spark.read.parquet(out).select("batch_day", "location", "count")
+    return R.read_full_snapshots(spark, out)
 
 
 def changed_count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +143,15 @@ def recoverable_location_log(spark: SparkSession, data_dir: str, overwrite: bool
 # -- documents ---------------------------------------------------------------------
 
 
-def live_location_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts plus seed, republished as JSON documents after every batch; final snapshot."""
+def live_location_feed(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
+    """Running counts plus seed, republished as JSON documents after every batch; final snapshot.
+
+    Documents go through ``transport`` (by default a file transport in the
+    job's working folder).
+    """
     root, replay = _daily_replay(spark, data_dir, "event_feed", "live-feed")
     seed = read_table(spark, data_dir, "location_seed")
-    transport = FileTransport(f"{root}/delivered")
+    transport = transport or FileTransport(f"{root}/delivered")
     out = f"{root}/published"
     run_replayed(
         replay,
@@ -182,10 +186,10 @@ def demographic_writer(out: str, transport, name: str = "demographic_feed"):
     return publish
 
 
-def demographic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographic_feed(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
     """Per 5-second arrival window, identical enriched records counted and sent as documents."""
     root, replay = _daily_replay(spark, data_dir, "enriched_feed", "demographic-feed")
-    transport = FileTransport(f"{root}/delivered")
+    transport = transport or FileTransport(f"{root}/delivered")
     out = f"{root}/published"
     run_replayed(
         replay,
@@ -283,6 +287,27 @@ def delivered_documents(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path).select("batch_id", "doc_id", "document")
 
 
+def post_documents(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Deliver the location and demographic documents of every batch, one request per document.
+
+    With ``url`` the documents are sent over HTTP (``PUT <url>/<doc_id>``,
+    failing on any non-2xx answer); without it they are recorded by a file
+    transport, whose delivery log is returned: ``feed, batch_id, doc_id,
+    document``.  Ids hash the job, batch and grouping key, so a replayed
+    batch resends the same ids.
+    """
+    root = work_dir(spark, "post-documents")
+    feeds = {"location": f"{root}/location", "demographic": f"{root}/demographic"}
+    if url:
+        live_location_feed(spark, data_dir, HttpTransport(f"{url.rstrip('/')}/location"))
+        demographic_feed(spark, data_dir, HttpTransport(f"{url.rstrip('/')}/demographic"))
+        return spark.createDataFrame([], "feed string, batch_id int, doc_id string, document string")
+    live_location_feed(spark, data_dir, FileTransport(feeds["location"]))
+    demographic_feed(spark, data_dir, FileTransport(feeds["demographic"]))
+    parts = [delivered_documents(spark, path).select(F.lit(feed).alias("feed"), "*") for feed, path in feeds.items()]
+    return parts[0].unionByName(parts[1])
+
+
 def extract_file_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event extract written once as its delimited file and streamed exactly once, in order.
 

@@ -56,11 +56,17 @@ class ArrivalReplay:
         return self.spark.readStream.schema(schema or self.schema).parquet(self.watch)
 
 
+# Progress reports of the micro-batches run by ``drain`` in this process, newest last.
+PROGRESS: list[dict] = []
+PROGRESS_KEPT = 1000
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a streaming query until everything available is processed, then stop.
 
     Raises the query's error, if any.  Run again on the same checkpoint to
-    resume where it stopped.
+    resume where it stopped.  Each micro-batch's progress report (rows,
+    durations) is kept in ``PROGRESS``.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
@@ -71,6 +77,8 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+    PROGRESS.extend(p for p in query.recentProgress if p.get("numInputRows", 0) > 0)
+    del PROGRESS[:-PROGRESS_KEPT]
 
 
 def run_replayed(

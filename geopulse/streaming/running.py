@@ -47,26 +47,28 @@ def counted(snapshot: DataFrame) -> DataFrame:
     return snapshot.filter(F.col("location").isNotNull())
 
 
-def snapshot_day(snapshot: DataFrame) -> object:
-    """The batch's day: the latest arrival day in a complete snapshot (one scalar)."""
-    return snapshot.agg(F.max("last_day")).first()[0]
-
-
 def full_snapshot_writer(path: str) -> BatchFn:
-    """Complete mode: write every location with its running count and the batch day."""
+    """Complete mode: write every location with its running count and last arrival day.
+
+    The batch's day is the latest ``last_day`` in its snapshot (the group of
+    lines that do not count included); ``read_full_snapshots`` derives it
+    when reading, so a batch costs a single write.
+    """
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
-        snapshot = snapshot.persist()
-        try:
-            day = snapshot_day(snapshot)
-            rows = counted(snapshot).select(F.lit(day).cast("date").alias("batch_day"), "location", "count")
-            write_batch(rows, path, batch_id)
-        finally:
-            snapshot.unpersist()
+        write_batch(snapshot.select("location", "count", "last_day"), path, batch_id)
 
     return publish
 
 
+def read_full_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshots written by ``full_snapshot_writer`` as ``batch_day, location, count``."""
+    rows = spark.read.parquet(path)
+    # One row per batch: bounded by the number of batches.
+    days = rows.groupBy("batch_id").agg(F.max("last_day").alias("batch_day"))
+    return counted(rows).join(F.broadcast(days), "batch_id").select("batch_day", "location", "count")
+
+
 def changed_writer(path: str, seed: DataFrame | None = None) -> BatchFn:
     """Update mode: write only changed locations, optionally with seed counts added."""
 
@@ -133,7 +135,8 @@ def live_feed_writer(path: str, transport, seed: DataFrame | None, name: str = "
 
     Each document goes through ``transport`` with an id derived from the job
     name, batch id and location, so a replayed batch resends the same ids.
-    The published rows are also written to ``path``.
+    The published rows are also written to ``path``; the batch is cached
+    for its two outputs.
     """
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:

@@ -54,7 +54,7 @@ def _run(spark, writer_for, mode):
 
 
 def test_full_snapshots_across_restarts(spark):
-    got = _by_batch(spark.read.parquet(_run(spark, R.full_snapshot_writer, "complete")).collect())
+    got = _by_batch(R.read_full_snapshots(spark, _run(spark, R.full_snapshot_writer, "complete")).collect())
     assert got == {
         "2026-09-14": {"a": 2, "b": 1},
         "2026-09-15": {"a": 3, "b": 1, "c": 1},
