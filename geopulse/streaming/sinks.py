@@ -119,7 +119,7 @@ def _post_partition(url: str, method: str, timeout: float, rows: Iterable) -> No
     base = parts.path.rstrip("/")
     try:
         for row in rows:
-            target = f"{base}/{urllib.parse.quote(row['doc_id'])}"
+            target = f"{base}/{urllib.parse.quote(row['doc_id'], safe='')}"
             body = row["document"].encode("utf-8")
             conn.request(method, target, body=body, headers={"Content-Type": "application/json"})
             resp = conn.getresponse()
