@@ -24,7 +24,8 @@ from geopulse.session import work_dir
 from geopulse.sources.tables import read_table
 from geopulse.streaming import running as R
 from geopulse.streaming.file_replay import delivered_lines, stream_extract_file, write_extract_file
-from geopulse.streaming.replay import ArrivalReplay, run_replayed
+from geopulse.sources.streams import replay_files
+from geopulse.streaming.replay import ArrivalReplay, drain, run_replayed
 from geopulse.streaming.sinks import FileTransport, HttpTransport, SnapshotLog, read_batches, write_batch
 
 
@@ -320,3 +321,44 @@ def extract_file_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_extract_file(spark, watched, out, checkpoint)
     stream_extract_file(spark, watched, out, checkpoint)
     return delivered_lines(spark, out)
+
+
+def micro_batch_demographic_writer(out: str, transport, name: str = "line_demographic_feed"):
+    """``foreachBatch`` for a bare line stream: identical records counted per micro-batch.
+
+    Lines carry no arrival time, so the micro-batch is the batch: counts
+    restart every batch, stamped with the batch's processing time.  Each
+    distinct record of a batch becomes one demographic document.
+    """
+
+    def publish(lines: DataFrame, batch_id: int) -> None:
+        counts = C.record_counts(lines)
+        rows = counts.select(
+            F.lit(batch_id).cast("bigint").alias("batch"),
+            F.current_timestamp().alias("batch_time"),
+            "record",
+            *C.DEMOGRAPHIC_KEYS,
+            "count",
+            demographic_document("lat", "lon", "sex", "age", "count", report_time()).alias("document"),
+            document_id(F.lit(name), F.lit(batch_id), "record").alias("doc_id"),
+        ).persist()
+        try:
+            transport.send(rows, batch_id)
+            write_batch(rows.drop("doc_id"), out, batch_id)
+        finally:
+            rows.unpersist()
+
+    return publish
+
+
+def line_demographic_feed(spark: SparkSession, lines_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
+    """Replay a folder of enriched lines as a stream and publish per-batch demographic documents.
+
+    Returns the published rows: ``batch, batch_time, record, lat, lon, sex,
+    age, count, document``.
+    """
+    transport = FileTransport(f"{root}/delivered")
+    out = f"{root}/published"
+    stream = replay_files(spark, lines_path, files_per_batch)
+    drain(stream.writeStream.foreachBatch(micro_batch_demographic_writer(out, transport)), f"{root}/checkpoint")
+    return spark.read.parquet(out).drop("batch_id")
