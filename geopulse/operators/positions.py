@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 2_000_000
+# Upper bound on buckets: keeps the quantile sketch (precision 1 / (10 * buckets))
+# and the broadcast offsets table small; beyond it buckets grow instead.
+MAX_BUCKETS = 100_000
 
 
 def _bucketed(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
@@ -41,7 +44,7 @@ def with_positions(
     ``order_col`` must be unique and not null, as a file's row number is.
     """
     total = df.count()
-    buckets = max(1, math.ceil(total / rows_per_bucket))
+    buckets = min(MAX_BUCKETS, max(1, math.ceil(total / rows_per_bucket)))
     if buckets == 1:
         # One bucket of at most rows_per_bucket rows: its ranks are the positions.
         ranked = df.withColumn(pos_col, (F.row_number().over(Window.orderBy(order_col)) - 1).cast("bigint"))

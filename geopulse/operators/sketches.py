@@ -14,6 +14,8 @@ from geopulse.operators.parsing import located_lines
 DISTINCT_RSD = 0.02
 # Locations whose estimate is at most this many subscribers are counted exactly.
 EXACT_BELOW = 200
+# Largest set of location keys that is broadcast to the scan tasks (a few tens of MB).
+BROADCAST_LOCATIONS = 1_000_000
 TOP_K = 100
 
 
@@ -27,22 +29,24 @@ def approx_subscribers_per_location(
     A sketch can be off by one on a handful of values, a large relative
     error there, so locations whose estimate is at most ``exact_below`` are
     counted exactly: their distinct (location, subscriber) pairs are
-    deduplicated, spread over tasks by the pair, and counted per location.
-    That second pass only sees lines of those small locations.  Estimates
-    are capped at the line count, which bounds the true value.
+    deduplicated and counted per location.  When the set of such locations
+    is small enough (counted first) it is broadcast and lines of other
+    locations are dropped inside each scan task; otherwise pairs are
+    deduplicated first, spread by the pair, so a hot location never lands on
+    one task.  Estimates are capped at the line count, which bounds the
+    true value.
     """
     located = located_lines(lines).select("location", L.field_text("value", 1).alias("subscriber"))
     sketched = located.groupBy("location").agg(
         F.approx_count_distinct("subscriber", rsd).alias("_estimate"),
         F.count(F.lit(1)).alias("events"),
-    )
+    ).persist()
     small = sketched.filter(F.col("_estimate") <= exact_below).select("location")
-    exact = (
-        located.join(small, "location", "left_semi")
-        .distinct()
-        .groupBy("location")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
+    if small.count() <= BROADCAST_LOCATIONS:
+        pairs = located.join(F.broadcast(small), "location", "left_semi").distinct()
+    else:
+        pairs = located.distinct().join(small, "location", "left_semi")
+    exact = pairs.groupBy("location").agg(F.count(F.lit(1)).alias("_exact"))
     estimate = F.coalesce(F.col("_exact"), F.least(F.col("_estimate"), F.col("events")))
     return sketched.join(exact, "location", "left").select(
         "location", estimate.cast("bigint").alias("subscribers"), "events"
