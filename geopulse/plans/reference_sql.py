@@ -31,8 +31,8 @@ SELECT f[7] || ';' || f[8] AS location, count(*) AS count FROM ok GROUP BY 1
 
 TYPED_LOCATION_COUNTS_SQL = _ACCEPTED_EVENTS + r"""
 , t AS (
-  SELECT try_cast(regexp_replace(f[7], '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS DECIMAL(9,6)) AS latitude,
-         try_cast(regexp_replace(f[8], '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS DECIMAL(9,6)) AS longitude
+  SELECT try_cast(regexp_replace(f[7], '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS DECIMAL(9,6)) AS latitude,
+         try_cast(regexp_replace(f[8], '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS DECIMAL(9,6)) AS longitude
   FROM ok
 )
 SELECT latitude, longitude, count(*) AS count FROM t
@@ -56,7 +56,7 @@ SELECT f[1] || ';' || f[2] AS subscriber_key, count(*) AS count FROM ok GROUP BY
 
 DAILY_LOCATION_COUNTS_SQL = _ACCEPTED_EVENTS + r"""
 , d AS (
-  SELECT try_cast(regexp_replace(f[1], '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS DECIMAL(10,2)) AS n,
+  SELECT try_cast(regexp_replace(f[1], '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS DECIMAL(10,2)) AS n,
          f[7] || ';' || f[8] AS location
   FROM ok
 )
@@ -330,7 +330,7 @@ FROM m
 TYPED_EVENTS_SQL = _ACCEPTED_EVENTS + r"""
 , t AS (
   SELECT line_id, f,
-    list_transform(f, lambda x: regexp_replace(x, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g')) AS g
+    list_transform(f, lambda x: regexp_replace(x, '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g')) AS g
   FROM ok
 )
 SELECT line_id, f[1] AS dataset, f[2] AS subscriber, f[3] AS tac,
@@ -355,11 +355,11 @@ FROM msc_extract
 EXTRACT_LOAD_SQL = r"""
 WITH g AS (
   SELECT *,
-    regexp_replace(event_type, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS g_type,
-    regexp_replace(local_time, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS g_time,
-    regexp_replace(unix_time, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS g_unix,
-    regexp_replace(latitude, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS g_lat,
-    regexp_replace(longitude, '^[\s\x00-\x1f\x7f]+|[\s\x00-\x1f\x7f]+$', '', 'g') AS g_lon
+    regexp_replace(event_type, '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS g_type,
+    regexp_replace(local_time, '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS g_time,
+    regexp_replace(unix_time, '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS g_unix,
+    regexp_replace(latitude, '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS g_lat,
+    regexp_replace(longitude, '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS g_lon
   FROM msc_extract
 ), t AS (
   SELECT row_no, dataset, subscriber, tac,
