@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, written for DuckDB over the same tables.
+"""Expected results of the jobs, stated as SQL for DuckDB over the same tables.
 
 Each constant states independently what one job returns, with the tables
 registered as views under their own names.  The tests run these statements

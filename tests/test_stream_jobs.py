@@ -1,11 +1,11 @@
-"""Streaming jobs (replayed daily batches with restarts) against their reference SQL."""
+"""Streaming jobs (replayed daily batches with restarts) against SQL statements of their expected results."""
 
 from __future__ import annotations
 
 import pytest
 
 from geopulse.plans import queries as Q
-from geopulse.plans import reference_sql as S
+from geopulse.plans import expected_sql as S
 from geopulse.plans import streams as T
 
 from .conftest import rows_of_duckdb, rows_of_spark
