@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions import lines as L
-from geopulse.functions.time import arrival_window
-from geopulse.functions.typed import day_label, to_decimal
+from geopulse.functions.time import arrival_window, utc_day
+from geopulse.functions.typed import day_label, to_bigint, to_decimal
 from geopulse.operators.parsing import enriched_records, event_keys, located_lines
 
 ENRICHED_BATCH_SECONDS = 5
@@ -146,3 +146,29 @@ def record_counts(lines: DataFrame) -> DataFrame:
     """Kept enriched lines per distinct record over the whole input, with its demographic fields."""
     recs = _enriched(lines, None, "received_at")
     return recs.groupBy("record", *DEMOGRAPHIC_KEYS).count()
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def late_line_report(lines: DataFrame, late_after: int = LATE_AFTER_SECONDS, at: str = "received_at") -> DataFrame:
+    """Per UTC arrival day: accepted lines, late lines and how late they arrived.
+
+    A line is late when its arrival trails its event time (field 6, epoch
+    seconds) by more than ``late_after`` seconds.  Delays are summarised
+    with approximate percentiles, so each day keeps a fixed-size summary
+    however many lines it has.
+    """
+    ok = located_lines(lines).select(
+        utc_day(at).alias("arrival_day"),
+        (F.unix_seconds(F.col(at)) - to_bigint(L.field_text("value", 5))).alias("delay"),
+    )
+    late = F.col("delay") > late_after
+    return ok.groupBy("arrival_day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("delay").isNull(), F.lit(1))).alias("no_event_time"),
+        F.count(F.when(late, F.lit(1))).alias("late_lines"),
+        F.percentile_approx(F.when(late, F.col("delay")), 0.5).alias("late_median_seconds"),
+        F.percentile_approx(F.when(late, F.col("delay")), 0.95).alias("late_p95_seconds"),
+        F.max(F.when(late, F.col("delay"))).alias("late_max_seconds"),
+    )

@@ -76,6 +76,11 @@ def daily_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.daily_location_counts(_feed(spark, data_dir))
 
 
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, accepted lines that arrived more than an hour after their event time."""
+    return C.late_line_report(_feed(spark, data_dir))
+
+
 def batch_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per location within each one-second arrival batch."""
     return C.batch_location_counts(_feed(spark, data_dir))

@@ -190,3 +190,21 @@ def test_hotspots_assign_nearest_centre_and_keep_weights(spark):
         assert all(r.hotspot_events == total for r in spot)
         centre = sum(float(r.latitude) * r["count"] for r in spot) / total
         assert spot[0].center_latitude == pytest.approx(centre)
+
+
+def test_late_line_report_against_brute_force(spark):
+    from geopulse.operators.counts import late_line_report
+
+    base = dt.datetime(2026, 9, 14, 12, 0, 0)
+    epoch = int(base.replace(tzinfo=dt.timezone.utc).timestamp())
+    delays = [5, 30, 3601, 7200, 90000, 4000, 10]
+    # Made-up lines: event time is arrival minus the delay; one line has junk for its event time.
+    values = [(i, base, f"09.14;S;1;1;t;{epoch - d};47.1;19.2") for i, d in enumerate(delays)]
+    values.append((99, base, "09.14;S;1;1;t;junk;47.1;19.2"))
+    values.append((100, base, "short;line"))
+    df = spark.createDataFrame(values, "line_id bigint, received_at timestamp, value string")
+    row = late_line_report(df).first()
+    late = sorted(d for d in delays if d > 3600)
+    assert (str(row.arrival_day), row.lines, row.no_event_time, row.late_lines) == ("2026-09-14", 8, 1, len(late))
+    assert row.late_max_seconds == max(late)
+    assert row.late_median_seconds == late[math.ceil(0.5 * len(late)) - 1]
