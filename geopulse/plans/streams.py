@@ -126,16 +126,33 @@ def resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.last_snapshot(spark, out).select("location", "count")
 
 
-def recoverable_location_log(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
-    """Restart-safe running counts whose every batch appends a full snapshot to a log."""
+def recoverable_location_log(
+    spark: SparkSession,
+    data_dir: str,
+    overwrite: bool = False,
+    seed: DataFrame | None = None,
+    min_count: int | None = None,
+    blocklist: DataFrame | None = None,
+) -> DataFrame:
+    """Restart-safe running counts whose every batch appends a full snapshot to a log.
+
+    Optionally each logged snapshot gets ``seed`` counts added, keeps only
+    counts of at least ``min_count`` and leaves out ``blocklist`` keys;
+    these act on what is logged, never on the running state.
+    """
     root, replay = _daily_replay(spark, data_dir, "event_feed", "location-log")
     checkpoint = f"{root}/checkpoint"
     log = SnapshotLog(spark, f"{root}/log")
 
+    def shown(snapshot: DataFrame) -> DataFrame:
+        out = snapshot if seed is None else C.seed_counts(snapshot, seed)
+        out = out if min_count is None else C.filter_counts(out, min_count=min_count)
+        return out if blocklist is None else C.exclude_keys(out, blocklist)
+
     def build(stream: DataFrame):
         generation = log.open(resuming=has_checkpoint(spark, checkpoint), overwrite=overwrite)
         counts = R.running_counts(stream, track_day=False)
-        return counts.writeStream.outputMode("complete").foreachBatch(log.writer(generation))
+        return counts.writeStream.outputMode("complete").foreachBatch(log.writer(generation, shown))
 
     run_replayed(replay, build, checkpoint, schema=LINE)
     return log.last_batch().select(F.col("batch_id").cast("bigint"), "location", "count")

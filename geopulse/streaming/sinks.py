@@ -80,12 +80,19 @@ class SnapshotLog:
             raise FileExistsError(f"snapshot log {self.path} exists; pass overwrite=True to replace it")
         return (gens[-1] + 1) if gens else 0
 
-    def writer(self, generation: int) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function writing ``(batch_id, batch_time, location, count)`` rows."""
+    def writer(
+        self, generation: int, publish: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function writing ``(batch_id, batch_time, location, count)`` rows.
+
+        ``publish`` may reshape each snapshot before it is logged (add seed
+        counts, filter, drop blocked keys); the streaming state is untouched.
+        """
         root = f"{self.path}/generation={generation}"
 
         def write(snapshot: DataFrame, batch_id: int) -> None:
-            stamped = snapshot.select(F.current_timestamp().alias("batch_time"), "location", "count")
+            shown = publish(snapshot) if publish is not None else snapshot
+            stamped = shown.select(F.current_timestamp().alias("batch_time"), "location", "count")
             write_batch(stamped, root, batch_id)
 
         return write

@@ -169,3 +169,29 @@ def test_event_ingest_stream_equals_batch(spark, odd_dir):
 
     batch = split_for_ingest(read_table(spark, odd_dir, "event_feed").select("line_id", "value"), L.EVENT_FIELDS, 8)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_running_counts_equal_batch_counts_for_any_split(spark, odd_dir):
+    feed = read_table(spark, odd_dir, "event_feed")
+    root = work_dir(spark, "test-split")
+    six_hours = F.floor(F.unix_seconds("received_at") / (6 * 3600))
+    replay = ArrivalReplay(spark, feed, six_hours, f"{root}/replay")
+    out = f"{root}/out"
+    run_replayed(
+        replay,
+        lambda s: R.running_counts(s, track_day=False)
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id)),
+        f"{root}/checkpoint",
+    )
+    assert len(replay.keys) > 8
+    last = R.last_snapshot(spark, out).select("location", "count")
+    assert sorted(map(tuple, last.collect())) == sorted(map(tuple, Q.location_counts(spark, odd_dir).collect()))
+
+
+def test_logged_snapshot_options_leave_state_alone(spark, odd_dir):
+    seed = read_table(spark, odd_dir, "location_seed")
+    blocklist = read_table(spark, odd_dir, "location_blocklist")
+    got = T.recoverable_location_log(spark, odd_dir, seed=seed, min_count=3, blocklist=blocklist)
+    seeded = C.exclude_keys(C.filter_counts(Q.seeded_counts(spark, odd_dir), min_count=3), blocklist)
+    assert sorted(tuple(r)[1:] for r in got.collect()) == sorted(map(tuple, seeded.collect()))
