@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions import lines as L
+from geopulse.functions.keys import location_lat, location_lon
 from geopulse.functions.time import arrival_window, utc_day
 from geopulse.functions.typed import day_label, to_bigint, to_decimal
 from geopulse.operators.parsing import enriched_records, event_keys, located_lines
@@ -32,19 +33,30 @@ def subscriber_key_counts(lines: DataFrame) -> DataFrame:
 
 
 def typed_location_counts(lines: DataFrame) -> DataFrame:
-    """Accepted lines per numeric (latitude, longitude); spellings of one position merge."""
-    ok = located_lines(lines)
-    typed = ok.select(
-        to_decimal(L.field_text("value", L.LAT_INDEX)).alias("latitude"),
-        to_decimal(L.field_text("value", L.LON_INDEX)).alias("longitude"),
-    ).dropna()
-    return typed.groupBy("latitude", "longitude").count()
+    """Accepted lines per numeric (latitude, longitude); spellings of one position merge.
+
+    Lines are first counted per exact location text, so the decimal
+    conversion runs once per distinct spelling instead of once per line;
+    the spellings of one position are then added up.
+    """
+    per_text = location_counts(lines)
+    typed = per_text.select(
+        to_decimal(location_lat("location")).alias("latitude"),
+        to_decimal(location_lon("location")).alias("longitude"),
+        "count",
+    ).dropna(subset=["latitude", "longitude"])
+    return typed.groupBy("latitude", "longitude").agg(F.sum("count").alias("count"))
 
 
 def daily_location_counts(lines: DataFrame) -> DataFrame:
-    """Accepted lines per normalised day label (``MM.dd``) and location."""
-    ok = located_lines(lines).withColumn("day", day_label(L.field_text("value", 0)))
-    return ok.filter(F.col("day").isNotNull()).groupBy("day", "location").count()
+    """Accepted lines per normalised day label (``MM.dd``) and location.
+
+    Lines are counted per exact label text first; the label is normalised
+    once per distinct text and the spellings of one day are added up.
+    """
+    per_text = located_lines(lines).groupBy(L.field_text("value", 0).alias("label"), "location").count()
+    labelled = per_text.withColumn("day", day_label("label")).filter(F.col("day").isNotNull())
+    return labelled.groupBy("day", "location").agg(F.sum("count").alias("count"))
 
 
 def seed_counts(counts: DataFrame, seed: DataFrame, on: str = "location") -> DataFrame:
