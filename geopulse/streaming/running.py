@@ -163,3 +163,25 @@ def live_feed_writer(path: str, transport, seed: DataFrame | None, name: str = "
 def last_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the last batch written under ``path``."""
     return read_batches(spark, path, last_only=True)
+
+
+def publish_snapshots(counts: DataFrame, sink: BatchFn, changed_only: bool = False):
+    """A writer handing ``sink`` every location after each batch, or only the changed ones.
+
+    ``counts`` is a streaming aggregation such as ``running_counts``.  With
+    ``changed_only`` the sink sees the keys whose count changed in the batch
+    (update mode); otherwise the full snapshot (complete mode), so unchanged
+    keys are republished too.
+    """
+    return counts.writeStream.outputMode("update" if changed_only else "complete").foreachBatch(sink)
+
+
+def resume_counts(lines: DataFrame, checkpoint: str, sink: BatchFn, changed_only: bool = False) -> None:
+    """Run the running location count over ``lines`` until drained, resuming from ``checkpoint``.
+
+    With no checkpoint there the count starts fresh; with one it continues
+    where the last run stopped, so no line is lost or counted twice.
+    """
+    from geopulse.streaming.replay import drain
+
+    drain(publish_snapshots(running_counts(lines, track_day=False), sink, changed_only), checkpoint)

@@ -195,3 +195,19 @@ def test_logged_snapshot_options_leave_state_alone(spark, odd_dir):
     got = T.recoverable_location_log(spark, odd_dir, seed=seed, min_count=3, blocklist=blocklist)
     seeded = C.exclude_keys(C.filter_counts(Q.seeded_counts(spark, odd_dir), min_count=3), blocklist)
     assert sorted(tuple(r)[1:] for r in got.collect()) == sorted(map(tuple, seeded.collect()))
+
+
+def test_resume_counts_continues_from_checkpoint(spark):
+    root = work_dir(spark, "test-resume")
+    replay = ArrivalReplay(spark, _feed(spark), utc_day("received_at"), f"{root}/replay")
+    out = f"{root}/out"
+    def sink(df, batch_id):
+        write_batch(df, out, batch_id)
+
+    totals = []
+    for _ in replay.batches():
+        R.resume_counts(replay.stream(), f"{root}/checkpoint", sink)
+        last = R.last_snapshot(spark, out)
+        totals.append(sorted((r.location.split(";")[0], r["count"]) for r in last.collect()))
+    assert totals[-1] == [("a", 3), ("b", 2), ("c", 1)]
+    assert totals[0] == [("a", 2), ("b", 1)]
