@@ -25,7 +25,7 @@ from geopulse.sources.tables import read_table
 from geopulse.streaming import running as R
 from geopulse.streaming.file_replay import delivered_lines, stream_extract_file, write_extract_file
 from geopulse.sources.streams import replay_files
-from geopulse.streaming.replay import ArrivalReplay, drain, run_replayed
+from geopulse.streaming.replay import ArrivalReplay, drain, run_replayed, state_partitions
 from geopulse.streaming.sinks import FileTransport, HttpTransport, SnapshotLog, read_batches, write_batch
 
 
@@ -377,5 +377,6 @@ def line_demographic_feed(spark: SparkSession, lines_path: str, root: str, files
     transport = FileTransport(f"{root}/delivered")
     out = f"{root}/published"
     stream = replay_files(spark, lines_path, files_per_batch)
-    drain(stream.writeStream.foreachBatch(micro_batch_demographic_writer(out, transport)), f"{root}/checkpoint")
+    writer = stream.writeStream.foreachBatch(micro_batch_demographic_writer(out, transport))
+    drain(writer, f"{root}/checkpoint", state_partitions(spark))
     return spark.read.parquet(out).drop("batch_id")

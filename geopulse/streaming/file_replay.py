@@ -21,7 +21,7 @@ from geopulse.functions import lines as L
 from geopulse.functions.encode import encode_line
 from geopulse.operators.positions import with_positions
 from geopulse.schemas import LINE
-from geopulse.streaming.replay import drain
+from geopulse.streaming.replay import drain, state_partitions
 
 # Header line of the stored weekly event extract file.
 EXTRACT_HEADER = "dataset;subscriber;TAC;type;timestamp;unix;latitude;longitude"
@@ -65,7 +65,7 @@ def stream_extract_file(spark: SparkSession, path: str, out: str, checkpoint: st
         .select("value", "_metadata")
     )
     writer = chunk_lines(chunks).writeStream.format("parquet").option("path", out)
-    drain(writer, checkpoint)
+    drain(writer, checkpoint, state_partitions(spark))
 
 
 def delivered_lines(spark: SparkSession, out: str) -> DataFrame:

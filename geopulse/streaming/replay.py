@@ -61,14 +61,32 @@ PROGRESS: list[dict] = []
 PROGRESS_KEPT = 1000
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for streaming state: one per core the application has."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def drain(writer: DataStreamWriter, checkpoint: str, partitions: int | None = None) -> None:
     """Run a streaming query until everything available is processed, then stop.
 
     Raises the query's error, if any.  Run again on the same checkpoint to
-    resume where it stopped.  Each micro-batch's progress report (rows,
-    durations) is kept in ``PROGRESS``.
+    resume where it stopped.  ``partitions`` sets the shuffle (and state)
+    partitions the query starts with; a query's first start records them in
+    its checkpoint, and later starts reuse the recorded number.  Each
+    micro-batch's progress report (rows, durations) is kept in ``PROGRESS``.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS) if partitions and spark else None
+    if previous is not None:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(SHUFFLE_PARTITIONS, previous)
     try:
         query.awaitTermination()
     finally:
@@ -93,7 +111,8 @@ def run_replayed(
     release restarts it from ``checkpoint``.  Returns the number of batches.
     """
     released = 0
+    partitions = state_partitions(replay.spark)
     for _ in replay.batches():
-        drain(build(replay.stream(schema)), checkpoint)
+        drain(build(replay.stream(schema)), checkpoint, partitions)
         released += 1
     return released

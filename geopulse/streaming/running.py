@@ -20,6 +20,7 @@ from geopulse.functions.keys import location_lat, location_lon
 from geopulse.functions.time import report_time, utc_day
 from geopulse.operators.counts import add_seed, seed_counts
 from geopulse.operators.parsing import located_lines
+from geopulse.streaming.replay import drain, state_partitions
 from geopulse.streaming.sinks import read_batches, write_batch
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -182,6 +183,5 @@ def resume_counts(lines: DataFrame, checkpoint: str, sink: BatchFn, changed_only
     With no checkpoint there the count starts fresh; with one it continues
     where the last run stopped, so no line is lost or counted twice.
     """
-    from geopulse.streaming.replay import drain
-
-    drain(publish_snapshots(running_counts(lines, track_day=False), sink, changed_only), checkpoint)
+    writer = publish_snapshots(running_counts(lines, track_day=False), sink, changed_only)
+    drain(writer, checkpoint, state_partitions(lines.sparkSession))
