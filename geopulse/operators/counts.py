@@ -110,19 +110,18 @@ def batch_location_counts(lines: DataFrame, seconds: int = EVENT_BATCH_SECONDS,
     return ok.groupBy("batch_start", "location").count()
 
 
+# Enriched fields that identify a demographic group, and their output names.
+_DEMOGRAPHIC = (("latitude", "lat"), ("longitude", "lon"), ("sex", "sex"), ("age", "age"))
+
+
 def _enriched(lines: DataFrame, seconds: int | None, at: str) -> DataFrame:
-    kept = enriched_records(lines)
-    kept = kept.select(
-        *([arrival_window(at, seconds).alias("batch_start")] if seconds else []),
-        "record",
-        *[L.field_text("value", L.ENRICHED_FIELDS.index(n)).alias(a) for n, a in _DEMOGRAPHIC],
-        *[c for c in ("line_id",) if c in lines.columns],
-    )
-    return kept
+    """Kept enriched lines as ``[batch_start,] record, lat, lon, sex, age[, line_id]``."""
+    window = [arrival_window(at, seconds).alias("batch_start")] if seconds else []
+    demographic = [L.field_text("value", L.ENRICHED_FIELDS.index(n)).alias(a) for n, a in _DEMOGRAPHIC]
+    ids = ["line_id"] if "line_id" in lines.columns else []
+    return enriched_records(lines).select(*window, "record", *demographic, *ids)
 
 
-# Enriched fields that identify a demographic group, and their output names.
-_DEMOGRAPHIC = (("latitude", "lat"), ("longitude", "lon"), ("sex", "sex"), ("age", "age"))
 DEMOGRAPHIC_KEYS = tuple(a for _, a in _DEMOGRAPHIC)
 
 
