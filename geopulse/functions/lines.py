@@ -78,8 +78,9 @@ WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def is_blank(value: str | Column) -> Column:
-    """True for an empty line or one made of white space only."""
-    return F.btrim(_col(value), F.lit(WHITE_SPACE)) == ""
+    """True for a missing or empty line, or one made of white space only."""
+    v = _col(value)
+    return v.isNull() | (F.btrim(v, F.lit(WHITE_SPACE)) == "")
 
 
 def field_count(value: str | Column) -> Column:

@@ -10,7 +10,7 @@ _ACCEPTED_EVENTS = r"""
 WITH s AS (SELECT *, string_split(value, ';') AS f FROM event_feed),
 ok AS (
   SELECT * FROM s
-  WHERE NOT regexp_full_match(value, '\s*') AND len(f) >= 8
+  WHERE NOT (value IS NULL OR regexp_full_match(value, '\s*')) AND len(f) >= 8
     AND NOT (f[7] = 'latitude' AND f[8] = 'longitude')
 )
 """
@@ -21,7 +21,7 @@ WITH s AS (SELECT *, string_split(value, ';') AS f FROM enriched_feed),
 kept AS (
   SELECT *, array_to_string(f[1:16], ';') AS record,
          to_timestamp(floor(epoch_us(received_at) / 5000000) * 5) AS batch_start
-  FROM s WHERE NOT regexp_full_match(value, '\s*') AND len(f) >= 16
+  FROM s WHERE NOT (value IS NULL OR regexp_full_match(value, '\s*')) AND len(f) >= 16
 )
 """
 
@@ -105,7 +105,7 @@ WHERE EXISTS (SELECT 1 FROM location_blocklist b WHERE b.location = c.location)
 CLASSIFY_LINES_SQL = r"""
 WITH s AS (SELECT *, string_split(value, ';') AS f FROM event_feed)
 SELECT line_id,
-  CASE WHEN regexp_full_match(value, '\s*') THEN 'blank'
+  CASE WHEN (value IS NULL OR regexp_full_match(value, '\s*')) THEN 'blank'
        WHEN len(f) < 8 THEN 'short'
        WHEN f[7] = 'latitude' AND f[8] = 'longitude' THEN 'header'
        ELSE 'ok' END AS status,
@@ -119,7 +119,7 @@ WITH s AS (
   UNION ALL SELECT 'enriched', 16, value, string_split(value, ';') FROM enriched_feed
 )
 SELECT feed,
-  CASE WHEN regexp_full_match(value, '\s*') THEN 'blank'
+  CASE WHEN (value IS NULL OR regexp_full_match(value, '\s*')) THEN 'blank'
        WHEN len(f) < m THEN 'short'
        WHEN f[7] = 'latitude' AND f[8] = 'longitude' THEN 'header'
        ELSE 'ok' END AS status,
@@ -249,7 +249,7 @@ FROM ok JOIN crm_extract c ON c.subscriber = ok.f[2]
 EVENT_LINE_INGEST_SQL = r"""
 WITH s AS (SELECT *, string_split(value, ';') AS f FROM event_feed),
 c AS (
-  SELECT *, CASE WHEN regexp_full_match(value, '\s*') THEN 'blank'
+  SELECT *, CASE WHEN (value IS NULL OR regexp_full_match(value, '\s*')) THEN 'blank'
                  WHEN len(f) < 8 THEN 'short'
                  WHEN f[7] = 'latitude' AND f[8] = 'longitude' THEN 'header'
                  ELSE 'ok' END AS status
@@ -267,7 +267,7 @@ FROM c
 ENRICHED_LINE_INGEST_SQL = r"""
 WITH s AS (SELECT *, string_split(value, ';') AS f FROM enriched_feed),
 c AS (
-  SELECT *, CASE WHEN regexp_full_match(value, '\s*') THEN 'blank'
+  SELECT *, CASE WHEN (value IS NULL OR regexp_full_match(value, '\s*')) THEN 'blank'
                  WHEN len(f) < 16 THEN 'short'
                  WHEN f[7] = 'latitude' AND f[8] = 'longitude' THEN 'header'
                  ELSE 'ok' END AS status

@@ -166,3 +166,8 @@ def test_filter_counts_never_changes_counts(spark):
     assert sorted(tuple(r) for r in C.filter_counts(counts, min_count=2).collect()) == [("a", 3)]
     assert C.filter_counts(counts).count() == 2
     assert C.filter_counts(counts, predicate=F.col("location") == "b").first()["count"] == 1
+
+
+def test_missing_line_is_blank(spark):
+    df = spark.createDataFrame([(1, None), (2, "\t \r")], "line_id bigint, value string")
+    assert [r.status for r in P.classify_lines(df).orderBy("line_id").collect()] == ["blank", "blank"]
