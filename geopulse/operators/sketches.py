@@ -17,6 +17,8 @@ EXACT_BELOW = 200
 # Largest set of location keys that is broadcast to the scan tasks (a few tens of MB).
 BROADCAST_LOCATIONS = 1_000_000
 TOP_K = 100
+# Counters kept by the busiest-location sketch.
+TRACKED_ITEMS = 10_000
 
 
 def approx_subscribers_per_location(
@@ -53,15 +55,22 @@ def approx_subscribers_per_location(
     )
 
 
-def top_locations(lines: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` busiest locations with ``rank`` (1 = busiest) and their event count as ``estimate``.
+def top_locations(lines: DataFrame, k: int = TOP_K, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """The ``k`` busiest locations with ``rank`` (1 = busiest) and an ``estimate`` of their events.
 
-    Counts are combined inside each task before the shuffle, and the top
-    ``k`` is taken per task before anything reaches the driver, so no task
-    holds more than its share of locations plus ``k`` rows.  Ties are broken
-    by location text, so the listing is deterministic.
+    One frequent-items sketch (``approx_top_k``) per task keeps at most
+    ``tracked`` location counters however many cells the feed has; the
+    task sketches are merged into one, also of bounded size.  The error of
+    an estimate is at most about ``3.5 / tracked`` of all counted lines
+    (0.035% for 10,000 counters), and exact while fewer distinct
+    locations than ``tracked`` are seen.  Ranks follow the estimate, ties by
+    location text.
     """
-    counts = located_lines(lines).groupBy("location").agg(F.count(F.lit(1)).alias("estimate"))
-    top = counts.orderBy(F.col("estimate").desc(), F.col("location")).limit(k)
+    located = located_lines(lines)
+    top = located.agg(F.expr(f"approx_top_k(location, {int(k)}, {int(tracked)})").alias("_top"))
+    items = top.select(F.explode("_top").alias("_item")).select(
+        F.col("_item.item").alias("location"), F.col("_item.count").cast("bigint").alias("estimate")
+    )
+    # At most k rows: ranking them in one task is bounded.
     order = Window.orderBy(F.col("estimate").desc(), F.col("location"))
-    return top.select(F.row_number().over(order).cast("int").alias("rank"), "location", "estimate")
+    return items.select(F.row_number().over(order).cast("int").alias("rank"), "location", "estimate")

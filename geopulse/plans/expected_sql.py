@@ -378,10 +378,3 @@ SELECT row_no, dataset, subscriber, tac, t_type AS event_type, t_time AS local_t
      + (longitude IS NOT NULL AND t_lon IS NULL)::INT AS INTEGER) AS bad_cells
 FROM t
 """
-
-# Busiest 100 locations by exact count; ties broken by location text.
-TOP_LOCATIONS_SQL = _ACCEPTED_EVENTS + """
-, c AS (SELECT f[7] || ';' || f[8] AS location, count(*) AS estimate FROM ok GROUP BY 1)
-SELECT CAST(row_number() OVER (ORDER BY estimate DESC, location) AS INTEGER) AS rank, location, estimate
-FROM c ORDER BY estimate DESC, location LIMIT 100
-"""

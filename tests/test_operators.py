@@ -208,3 +208,21 @@ def test_late_line_report_against_brute_force(spark):
     assert (str(row.arrival_day), row.lines, row.no_event_time, row.late_lines) == ("2026-09-14", 8, 1, len(late))
     assert row.late_max_seconds == max(late)
     assert row.late_median_seconds == late[math.ceil(0.5 * len(late)) - 1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_top_locations_within_error(spark, scale):
+    import os
+
+    from geopulse.operators.counts import location_counts
+
+    feed = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale), "event_feed")
+    exact = {r.location: r["count"] for r in location_counts(feed).collect()}
+    n = sum(exact.values())
+    got = top_locations(feed, k=100).collect()
+    assert [r["rank"] for r in got] == list(range(1, len(got) + 1)) and len(got) == 100
+    for r in got:
+        assert abs(r.estimate - exact[r.location]) <= 0.001 * n
+    kth = sorted(exact.values(), reverse=True)[99]
+    listed = {r.location for r in got}
+    assert all(loc in listed for loc, c in exact.items() if c > kth + 0.002 * n)

@@ -41,7 +41,6 @@ def test_stream_job_matches_sql_odd(spark, odd_dir, job, sql):
 MORE = [
     (T.extract_file_replay, S.EXTRACT_FILE_REPLAY_SQL),
     (Q.extract_load, S.EXTRACT_LOAD_SQL),
-    (Q.top_locations_approx, S.TOP_LOCATIONS_SQL),
 ]
 
 
