@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.functions import lines as L
-from geopulse.functions.documents import demographic_document, document_id
-from geopulse.functions.time import report_time, utc_day
+from geopulse.functions.time import utc_day
 from geopulse.operators import counts as C
 from geopulse.operators import joins as J
 from geopulse.operators.messages import flatten_messages
@@ -23,9 +22,9 @@ from geopulse.schemas import LINE, MESSAGE
 from geopulse.session import work_dir
 from geopulse.sources.tables import read_table
 from geopulse.streaming import running as R
-from geopulse.streaming.file_replay import delivered_lines, stream_extract_file, write_extract_file
 from geopulse.sources.streams import replay_files
-from geopulse.streaming.replay import ArrivalReplay, drain, run_replayed, state_partitions
+from geopulse.streaming.file_replay import delivered_lines, stream_extract_file, write_extract_file
+from geopulse.streaming.replay import ArrivalReplay, drain, has_checkpoint, run_replayed, state_partitions
 from geopulse.streaming.sinks import FileTransport, HttpTransport, SnapshotLog, read_batches, write_batch
 
 
@@ -35,16 +34,6 @@ def _daily_replay(spark: SparkSession, data_dir: str, table: str, purpose: str,
     return root, ArrivalReplay(spark, rows, utc_day(at), f"{root}/replay")
 
 
-def has_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
-    """True when a streaming checkpoint with committed offsets exists at ``checkpoint``."""
-    try:
-        return spark.read.text(f"{checkpoint}/offsets").limit(1).count() > 0
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
-
-
 # -- running location counts ----------------------------------------------------
 
 
@@ -182,28 +171,6 @@ def live_location_feed(spark: SparkSession, data_dir: str, transport=None) -> Da
     return R.last_snapshot(spark, out).select("location", "lat", "lon", "count", "document")
 
 
-def demographic_writer(out: str, transport, name: str = "demographic_feed"):
-    """``foreachBatch``: count identical records per 5-second arrival window and publish documents."""
-
-    def publish(lines: DataFrame, batch_id: int) -> None:
-        counts = C.batch_record_counts(lines, keys=("record", *C.DEMOGRAPHIC_KEYS))
-        rows = counts.select(
-            "batch_start",
-            "record",
-            *C.DEMOGRAPHIC_KEYS,
-            "count",
-            demographic_document("lat", "lon", "sex", "age", "count", report_time()).alias("document"),
-            document_id(F.lit(name), "batch_start", "record").alias("doc_id"),
-        ).persist()
-        try:
-            transport.send(rows, batch_id)
-            write_batch(rows.drop("doc_id"), out, batch_id)
-        finally:
-            rows.unpersist()
-
-    return publish
-
-
 def demographic_feed(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
     """Per 5-second arrival window, identical enriched records counted and sent as documents."""
     root, replay = _daily_replay(spark, data_dir, "enriched_feed", "demographic-feed")
@@ -211,7 +178,7 @@ def demographic_feed(spark: SparkSession, data_dir: str, transport=None) -> Data
     out = f"{root}/published"
     run_replayed(
         replay,
-        lambda s: s.writeStream.foreachBatch(demographic_writer(out, transport)),
+        lambda s: s.writeStream.foreachBatch(R.demographic_writer(out, transport)),
         f"{root}/checkpoint",
     )
     return spark.read.parquet(out).select(
@@ -340,34 +307,6 @@ def extract_file_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_lines(spark, out)
 
 
-def micro_batch_demographic_writer(out: str, transport, name: str = "line_demographic_feed"):
-    """``foreachBatch`` for a bare line stream: identical records counted per micro-batch.
-
-    Lines carry no arrival time, so the micro-batch is the batch: counts
-    restart every batch, stamped with the batch's processing time.  Each
-    distinct record of a batch becomes one demographic document.
-    """
-
-    def publish(lines: DataFrame, batch_id: int) -> None:
-        counts = C.record_counts(lines)
-        rows = counts.select(
-            F.lit(batch_id).cast("bigint").alias("batch"),
-            F.current_timestamp().alias("batch_time"),
-            "record",
-            *C.DEMOGRAPHIC_KEYS,
-            "count",
-            demographic_document("lat", "lon", "sex", "age", "count", report_time()).alias("document"),
-            document_id(F.lit(name), F.lit(batch_id), "record").alias("doc_id"),
-        ).persist()
-        try:
-            transport.send(rows, batch_id)
-            write_batch(rows.drop("doc_id"), out, batch_id)
-        finally:
-            rows.unpersist()
-
-    return publish
-
-
 def line_demographic_feed(spark: SparkSession, lines_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Replay a folder of enriched lines as a stream and publish per-batch demographic documents.
 
@@ -377,6 +316,6 @@ def line_demographic_feed(spark: SparkSession, lines_path: str, root: str, files
     transport = FileTransport(f"{root}/delivered")
     out = f"{root}/published"
     stream = replay_files(spark, lines_path, files_per_batch)
-    writer = stream.writeStream.foreachBatch(micro_batch_demographic_writer(out, transport))
+    writer = stream.writeStream.foreachBatch(R.micro_batch_demographic_writer(out, transport))
     drain(writer, f"{root}/checkpoint", state_partitions(spark))
     return spark.read.parquet(out).drop("batch_id")

@@ -116,3 +116,13 @@ def run_replayed(
         drain(build(replay.stream(schema)), checkpoint, partitions)
         released += 1
     return released
+
+
+def has_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
+    """True when a streaming checkpoint with committed offsets exists at ``checkpoint``."""
+    try:
+        return spark.read.text(f"{checkpoint}/offsets").limit(1).count() > 0
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise

@@ -1,4 +1,4 @@
-"""Running location counts as streaming state, and what each batch publishes.
+"""Running location counts as streaming state, what each batch publishes, and record documents.
 
 The state is Spark's own streaming aggregation: per location the number of
 accepted lines so far and the latest UTC arrival day.  Complete mode hands
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.functions import lines as L
-from geopulse.functions.documents import document_id, location_document
+from geopulse.functions.documents import demographic_document, document_id, location_document
 from geopulse.functions.keys import location_lat, location_lon
 from geopulse.functions.time import report_time, utc_day
+from geopulse.operators import counts as C
 from geopulse.operators.counts import add_seed, seed_counts
 from geopulse.operators.parsing import located_lines
 from geopulse.streaming.replay import drain, state_partitions
@@ -185,3 +186,53 @@ def resume_counts(lines: DataFrame, checkpoint: str, sink: BatchFn, changed_only
     """
     writer = publish_snapshots(running_counts(lines, track_day=False), sink, changed_only)
     drain(writer, checkpoint, state_partitions(lines.sparkSession))
+
+
+def demographic_writer(out: str, transport, name: str = "demographic_feed"):
+    """``foreachBatch``: count identical records per 5-second arrival window and publish documents."""
+
+    def publish(lines: DataFrame, batch_id: int) -> None:
+        counts = C.batch_record_counts(lines, keys=("record", *C.DEMOGRAPHIC_KEYS))
+        rows = counts.select(
+            "batch_start",
+            "record",
+            *C.DEMOGRAPHIC_KEYS,
+            "count",
+            demographic_document("lat", "lon", "sex", "age", "count", report_time()).alias("document"),
+            document_id(F.lit(name), "batch_start", "record").alias("doc_id"),
+        ).persist()
+        try:
+            transport.send(rows, batch_id)
+            write_batch(rows.drop("doc_id"), out, batch_id)
+        finally:
+            rows.unpersist()
+
+    return publish
+
+
+def micro_batch_demographic_writer(out: str, transport, name: str = "line_demographic_feed"):
+    """``foreachBatch`` for a bare line stream: identical records counted per micro-batch.
+
+    Lines carry no arrival time, so the micro-batch is the batch: counts
+    restart every batch, stamped with the batch's processing time.  Each
+    distinct record of a batch becomes one demographic document.
+    """
+
+    def publish(lines: DataFrame, batch_id: int) -> None:
+        counts = C.record_counts(lines)
+        rows = counts.select(
+            F.lit(batch_id).cast("bigint").alias("batch"),
+            F.current_timestamp().alias("batch_time"),
+            "record",
+            *C.DEMOGRAPHIC_KEYS,
+            "count",
+            demographic_document("lat", "lon", "sex", "age", "count", report_time()).alias("document"),
+            document_id(F.lit(name), F.lit(batch_id), "record").alias("doc_id"),
+        ).persist()
+        try:
+            transport.send(rows, batch_id)
+            write_batch(rows.drop("doc_id"), out, batch_id)
+        finally:
+            rows.unpersist()
+
+    return publish
