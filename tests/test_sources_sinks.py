@@ -99,3 +99,14 @@ def test_http_delivery_fails_on_error_status(monkeypatch):
 def test_http_transport_needs_url():
     with pytest.raises(ValueError):
         sinks.HttpTransport("")
+
+
+def test_command_line_finds_jobs_by_name():
+    from geopulse.__main__ import find_job
+    from geopulse.plans import queries, streams
+
+    assert find_job("location_counts") is queries.location_counts
+    assert find_job("count_snapshots") is streams.count_snapshots
+    for bad in ("nosuchjob", "_feed", "has_checkpoint"):
+        with pytest.raises(SystemExit):
+            find_job(bad)
