@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from geopulse.functions import lines as L
 from geopulse.operators.parsing import located_lines
 
-# Relative standard deviation of the distinct-count sketch: 2^12 registers
-# (about 3 KiB) per location; below a few thousand values the sketch counts
-# almost exactly, and its standard error above that is about 1.6%.
-DISTINCT_RSD = 0.02
+# Relative standard deviation of the distinct-count sketch: 2^14 registers
+# (about 12 KiB) per location; its standard error is below 1%.
+DISTINCT_RSD = 0.01
 # Locations whose estimate is at most this many subscribers are counted exactly.
 EXACT_BELOW = 200
 # Largest set of location keys that is broadcast to the scan tasks (a few tens of MB).
