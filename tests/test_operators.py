@@ -226,3 +226,25 @@ def test_top_locations_within_error(spark, scale):
     kth = sorted(exact.values(), reverse=True)[99]
     listed = {r.location for r in got}
     assert all(loc in listed for loc, c in exact.items() if c > kth + 0.002 * n)
+
+
+def test_forecast_beats_persistence_on_held_out_hours(spark):
+    import os
+
+    from geopulse.operators.forecast import forecast_next_hour, hourly_counts
+
+    feed = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "event_feed")
+    hourly = hourly_counts(feed).persist()
+    last = hourly.agg(F.max("hour")).first()[0]
+    actual = {(r.location, r.hour): r.n for r in hourly.collect()}
+    locations = {loc for loc, _ in actual}
+    forecast_error = persistence_error = 0.0
+    for target in range(last - 11, last + 1):
+        history = hourly.filter(F.col("hour") < target)
+        predicted = {r.location: r.forecast for r in forecast_next_hour(history, target - 1).collect()}
+        for loc in locations:
+            seen = actual.get((loc, target), 0)
+            forecast_error += abs(predicted.get(loc, 0.0) - seen)
+            persistence_error += abs(actual.get((loc, target - 1), 0) - seen)
+    hourly.unpersist()
+    assert forecast_error < persistence_error
