@@ -210,13 +210,11 @@ def test_late_line_report_against_brute_force(spark):
     assert row.late_median_seconds == late[math.ceil(0.5 * len(late)) - 1]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_top_locations_within_error(spark, scale):
-    import os
-
+@pytest.mark.parametrize("scale", ["medium_dir", "large_dir"])
+def test_top_locations_within_error(spark, scale, request):
     from geopulse.operators.counts import location_counts
 
-    feed = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale), "event_feed")
+    feed = read_table(spark, request.getfixturevalue(scale), "event_feed")
     exact = {r.location: r["count"] for r in location_counts(feed).collect()}
     n = sum(exact.values())
     got = top_locations(feed, k=100).collect()
@@ -228,12 +226,10 @@ def test_top_locations_within_error(spark, scale):
     assert all(loc in listed for loc, c in exact.items() if c > kth + 0.002 * n)
 
 
-def test_forecast_beats_persistence_on_held_out_hours(spark):
-    import os
-
+def test_forecast_beats_persistence_on_held_out_hours(spark, large_dir):
     from geopulse.operators.forecast import forecast_next_hour, hourly_counts
 
-    feed = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "event_feed")
+    feed = read_table(spark, large_dir, "event_feed")
     hourly = hourly_counts(feed).persist()
     last = hourly.agg(F.max("hour")).first()[0]
     actual = {(r.location, r.hour): r.n for r in hourly.collect()}
