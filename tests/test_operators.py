@@ -244,3 +244,18 @@ def test_forecast_beats_persistence_on_held_out_hours(spark, large_dir):
             persistence_error += abs(actual.get((loc, target - 1), 0) - seen)
     hourly.unpersist()
     assert forecast_error < persistence_error
+
+
+def test_hotspots_on_feed_keep_every_event(spark, medium_dir):
+    from geopulse.operators.counts import typed_location_counts
+
+    feed = read_table(spark, medium_dir, "event_feed")
+    cells = typed_location_counts(feed).collect()
+    result = hotspot_clusters(feed).collect()
+    assert len(result) == len(cells)
+    spots = {r.hotspot: r.hotspot_events for r in result}
+    assert sum(spots.values()) == sum(c["count"] for c in cells)
+    assert sorted(spots.values(), reverse=True) == [spots[h] for h in sorted(spots)]
+    busiest = max(cells, key=lambda c: c["count"])
+    home = next(r for r in result if (r.latitude, r.longitude) == (busiest.latitude, busiest.longitude))
+    assert home.hotspot <= 2
