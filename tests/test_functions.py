@@ -171,3 +171,18 @@ def test_filter_counts_never_changes_counts(spark):
 def test_missing_line_is_blank(spark):
     df = spark.createDataFrame([(1, None), (2, "\t \r")], "line_id bigint, value string")
     assert [r.status for r in P.classify_lines(df).orderBy("line_id").collect()] == ["blank", "blank"]
+
+
+def test_identical_documents_from_different_records_stay_apart(spark):
+    # Made-up enriched lines: one record twice, and a copy that differs only in the handset code.
+    record = "09.14;0000AB12;{tac};1;2024-03-10T09:00:00;1710057600;47.1;19.2;1052;F;34;1;0;0;12.5;1"
+    values = [record.format(tac="35000001"), record.format(tac="35000001"), record.format(tac="35000002")]
+    at = dt.datetime(2026, 9, 14, 10, 0, 1)
+    df = spark.createDataFrame([(i, at, v) for i, v in enumerate(values)], "line_id bigint, received_at timestamp, value string")
+    counts = C.batch_record_counts(df, keys=("record", *C.DEMOGRAPHIC_KEYS))
+    docs = counts.select(
+        "count", demographic_document("lat", "lon", "sex", "age", "count", report_time(timestamp_literal(at))).alias("d")
+    ).collect()
+    assert sorted(r["count"] for r in docs) == [1, 2]
+    bodies = {r.d.replace(f'"count":{r["count"]}', '"count":n') for r in docs}
+    assert len(bodies) == 1
