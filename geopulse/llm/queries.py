@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geopulse.llm.line_frequency import drop_frequent_lines
+from geopulse.llm.reply_trees import format_branches, linked_by_turn, turns_of, unescape
+from geopulse.llm.source_mixing import mix_sources
+from geopulse.llm.stream_dedup import exact_duplicates
 from geopulse.llm.weak_quality import quality_verdicts
-from geopulse.sources.tables import read_table
+from geopulse.sources.tables import read_table, table_path
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +24,41 @@ def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that a large share of their source's documents repeat."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return drop_frequent_lines(docs, counted="dropped_lines")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources by weight."""
+    return mix_sources(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies"
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, and the one of each group that stays."""
+    return exact_duplicates(spark, table_path(data_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
+    )
+
+
+def conversation_digests(messages: DataFrame) -> DataFrame:
+    """Turns and trained text of each conversation, read back from its chat text.
+
+    ``messages`` is a chat log (conv_id, turn, role, text).
+    """
+    chats = format_branches(linked_by_turn(messages))
+    turns = turns_of(F.col("formatted"))
+    trained = F.array_join(
+        F.transform(F.filter("segments", lambda s: s["train"]), lambda s: unescape(s["text"])), ""
+    )
+    read = chats.select(
+        "conv_id", turns.alias("turns"), trained.alias("trained"), F.length("formatted").cast("long").alias("formatted_chars")
+    )
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2(F.col("trained").cast("binary"), 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
