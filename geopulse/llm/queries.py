@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopulse.llm.language_id import identify_languages, language_samples
 from geopulse.llm.line_frequency import drop_frequent_lines
 from geopulse.llm.reply_trees import format_branches, linked_by_turn, turns_of, unescape
 from geopulse.llm.source_mixing import mix_sources
 from geopulse.llm.stream_dedup import exact_duplicates
+from geopulse.llm.toxicity import ToxicModel, learn_toxicity, score_toxicity
 from geopulse.llm.weak_quality import quality_verdicts
 from geopulse.sources.tables import read_table, table_path
 
+TOXIC_FROM = 0.3
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by the estimated trust in simple quality rules."""
@@ -62,3 +66,28 @@ def conversation_digests(messages: DataFrame) -> DataFrame:
         F.sha2(F.col("trained").cast("binary"), 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def held_out() -> Column:
+    """A quarter of the documents, by their id, that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    found = identify_languages(docs, language_samples(docs, ~held_out()))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxic_model(spark: SparkSession, data_dir: str) -> ToxicModel:
+    """Toxicity as the labelled documents show it, without those held out."""
+    return learn_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ~held_out())
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document; from ``TOXIC_FROM`` on it is predicted toxic."""
+    found = score_toxicity(read_table(spark, data_dir, "documents"), toxic_model(spark, data_dir))
+    return found.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
