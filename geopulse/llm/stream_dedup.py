@@ -53,6 +53,8 @@ def follow_texts(
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
         "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+        # Without this, every state partition reserves megabytes of disk, however small it is.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }.items():
         session.conf.set(name, value)
     schema = T.StructType([f for f in spark.read.parquet(path).schema if f.name in (key, text)])
@@ -105,17 +107,19 @@ def exact_duplicates(
 
     # Every hit is compared in full: copies collapse in the tasks that read them, and what
     # remains is one row for each digest, unless different texts share one.
+    def by_text(some: DataFrame) -> DataFrame:
+        return some.groupBy("digest", "text").agg(F.max("key").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
+
     hits = rows.join(entries.where("copies > 1").select("digest"), "digest", "left_semi")
-    texts = hits.groupBy("digest", "text").agg(F.max("key").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
     shared = stored(
-        texts.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest"), "shared-digests"
+        by_text(hits).groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest"),
+        "shared-digests",
     )
-    plain = rows.join(shared, "digest", "left_anti").select("key", "digest").join(
+    plain = rows.select("key", "digest").join(shared, "digest", "left_anti").join(
         entries.select("digest", "keep_id", "copies"), "digest"
     )
-    split = rows.join(shared, "digest", "left_semi").join(
-        texts.join(shared, "digest", "left_semi"), ["digest", "text"]
-    ).select("digest", "key", "keep_id", "copies")
+    apart = rows.join(shared, "digest", "left_semi")
+    split = apart.join(by_text(apart), ["digest", "text"]).select("digest", "key", "keep_id", "copies")
     return plain.unionByName(split).select(
         F.col("key").alias(key), "digest", "keep_id", F.col("copies").alias("group_size"),
         (F.col("key") == F.col("keep_id")).alias("kept"),
