@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.llm.language_id import identify_languages, language_samples
 from geopulse.llm.line_frequency import drop_frequent_lines
+from geopulse.llm.piece_index import decode_pieces, encode_pieces
 from geopulse.llm.reply_trees import format_branches, linked_by_turn, turns_of, unescape
 from geopulse.llm.source_mixing import mix_sources
 from geopulse.llm.stream_dedup import exact_duplicates
+from geopulse.llm.tables import stored
+from geopulse.llm.token_attribution import count_tokens
 from geopulse.llm.toxicity import ToxicModel, learn_toxicity, score_toxicity
 from geopulse.llm.weak_quality import quality_verdicts
 from geopulse.sources.tables import read_table, table_path
@@ -91,3 +96,21 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document by section; a token across a border counts where it starts."""
+    return count_tokens(read_table(spark, data_dir, "documents"))
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, with the digest of the text that they decode to."""
+    encoded = stored(encode_pieces(read_table(spark, data_dir, "documents"), piece_model()), "pieces")
+    return decode_pieces(encoded, piece_model(), keep=["ids", "n_pieces"]).select(
+        "doc_id", "n_pieces", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    )
