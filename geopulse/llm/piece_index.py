@@ -3,8 +3,8 @@
 Pieces never cross from a word into the spaces after it, so a text falls into
 units: the spaces before a word, and the word.  The distinct units of a batch
 are laid end to end and indexed by a suffix array.  A binary search for each
-piece of the vocabulary gives the range of all its occurrences.  Sorted by
-position, these occurrences are the edges of a graph over each unit.
+piece of the vocabulary gives the range of all its occurrences.  A table puts
+them in order of position and length: they are the edges of a graph over each unit.
 
 Relaxing the graph joins neighbouring pieces where an edge spans both, best
 score first and leftmost among equals, until no edge is left to take.  That is the
@@ -28,9 +28,9 @@ SPACE = "▁"  # stands for a space in pieces
 UNIT = re.compile(" *[^ ]+| +")
 #: Longer units relax one at a time with a queue, since each may take as many rounds as it has characters.
 LONG_UNIT = 48
-BATCH_CHARS = 8_000_000
-#: Units that a task remembers between batches.
-REMEMBERED = 300_000
+BATCH_CHARS = 3_000_000
+#: Units that a worker remembers between batches and tasks.
+REMEMBERED = 600_000
 NONE = np.iinfo(np.int32).max
 
 
@@ -42,7 +42,7 @@ class Pieces:
     ids: np.ndarray
     ranks: np.ndarray  # 0 for the best score
     bytes_: np.ndarray
-    size: int
+    source: str
 
     @property
     def longest(self) -> int:
@@ -62,7 +62,7 @@ def load_pieces(path: str) -> Pieces:
     ]
     scores = np.array([model.get_score(i) for i in plain])
     ranks = np.unique(-scores, return_inverse=True)[1].astype(np.int32)
-    return Pieces([model.id_to_piece(i).replace(SPACE, " ") for i in plain], np.array(plain, np.int32), ranks, bytes_, size)
+    return Pieces([model.id_to_piece(i).replace(SPACE, " ") for i in plain], np.array(plain, np.int32), ranks, bytes_, path)
 
 
 class PieceIndex:
@@ -85,19 +85,17 @@ class PieceIndex:
         return self.codes[[ord(c) for c in text]].astype(">u2").tobytes()
 
     def occurrences(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(position, piece) of every occurrence in a text of code points, by position."""
+        """(position, piece) of every occurrence in a text of code points."""
         codes = np.concatenate([self.codes[points], np.zeros(self.width, np.uint16)]).astype(">u2")
         windows = np.lib.stride_tricks.sliding_window_view(codes, self.width)[: len(points)]
         suffixes = np.ascontiguousarray(windows).view(f"S{2 * self.width}").ravel()
-        array = np.argsort(suffixes, kind="stable")
+        array = np.argsort(suffixes)
         ordered = suffixes[array]
         first = np.searchsorted(ordered, self.low, "left")
         count = np.searchsorted(ordered, self.high, "right") - first
         piece = np.repeat(np.arange(len(count)), count)
         offset = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
-        place = array[first[piece] + offset]
-        order = np.argsort(place, kind="stable")
-        return place[order], piece[order]
+        return array[first[piece] + offset], piece
 
 
 class Encoder:
@@ -207,6 +205,16 @@ class Encoder:
         return data[1:].decode("utf-8", "replace")
 
 
+_ready: list[Encoder] = []
+
+
+def worker_encoder(pieces: Pieces) -> Encoder:
+    """The encoder of this worker process; what it has learned serves later tasks too."""
+    if not _ready or _ready[0].pieces.source != pieces.source:
+        _ready[:] = [Encoder(pieces)]
+    return _ready[0]
+
+
 def _over_batches(batches: Iterator[pd.DataFrame], sizes) -> Iterator[pd.DataFrame]:
     """Cut batches so that each holds about ``BATCH_CHARS`` characters at most."""
     for batch in batches:
@@ -218,37 +226,38 @@ def _over_batches(batches: Iterator[pd.DataFrame], sizes) -> Iterator[pd.DataFra
 
 
 def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The piece ids of every document: (key, ids, n_pieces).
+    """The piece ids of every document: (key, ids, n_pieces, exact).
 
     ``model`` is the path of a SentencePiece file that the driver can read.
-    Null and empty texts have no pieces.  Rows that repeat a document are each
+    ``exact`` tells whether the ids decode to the very text; it is false only for
+    texts that aren't valid Unicode.  Null and empty texts have no pieces.  Rows that repeat a document are each
     encoded, and only ``key`` and ``text`` are read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for part in _over_batches(batches, lambda b: b["text"].str.len().fillna(0)):
-            ids = encoder.encode([t or "" for t in part["text"]])
-            yield pd.DataFrame({"key": part["key"].to_numpy(), "ids": ids, "n_pieces": [len(x) for x in ids]})
+            texts = [t or "" for t in part["text"]]
+            ids = encoder.encode(texts)
+            exact = [encoder.decode(x) == t for x, t in zip(ids, texts, strict=True)]
+            yield pd.DataFrame({"key": part["key"].to_numpy(), "ids": ids, "n_pieces": [len(x) for x in ids], "exact": exact})
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(encode, f"key {kind}, ids array<int>, n_pieces long").withColumnRenamed("key", key)
+    return rows.mapInPandas(encode, f"key {kind}, ids array<int>, n_pieces long, exact boolean").withColumnRenamed("key", key)
 
 
-def decode_pieces(
-    encoded: DataFrame, model: str, key: str = "doc_id", ids: str = "ids", keep: tuple[str, ...] | list[str] = ()
-) -> DataFrame:
-    """The texts of encoded documents: (key, text), and the columns named in ``keep``.
+def decode_pieces(encoded: DataFrame, model: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """The texts of encoded documents: (key, text).
 
     Null and empty ids give an empty text, since null texts have no pieces either.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(load_pieces(model))
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             yield pd.Series([encoder.decode(x) if x is not None and len(x) else "" for x in batch])
 
-    return encoded.select(key, F.pandas_udf(decode, "string")(F.col(ids)).alias("text"), *keep)
+    return encoded.select(key, F.pandas_udf(decode, "string")(F.col(ids)).alias("text"))
