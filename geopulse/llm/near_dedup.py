@@ -133,10 +133,10 @@ def near_duplicates(
     integers; rows that repeat one stand for one document.  Other columns are not read.
     """
     sketches = stored(sketch_documents(docs, key, text), "sketches")
-    classes = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"))
-    chosen = stored(
-        sketches.join(classes.select("id", "digest"), ["id", "digest"]).dropDuplicates(["id"]), "set-classes"
-    )
+    # One document stands for all with the same set.
+    first = F.min_by(F.struct("id", "n", "signature", "bands"), "id").alias("s")
+    chosen = stored(sketches.where("n > 0").groupBy("digest").agg(first).select("digest", "s.*"), "set-classes")
+    classes = chosen.select("digest", "id")
     bands = chosen.select("id", "n", F.explode("bands").alias("band"))
     # Two documents for each shared band: the smallest id, and the first in a random order.
     shared = bands.groupBy("band").agg(

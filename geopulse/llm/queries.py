@@ -116,51 +116,3 @@ def piece_model() -> str:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, each decoded again and compared with its text."""
     return encode_pieces(read_table(spark, data_dir, "documents"), piece_model())
-
-
-def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents that share most of their five-word shingles; the smallest id of each stays."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
-
-
-def held_out() -> Column:
-    """A quarter of the documents, by their id, that models never learn from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-
-
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned from the labelled documents that aren't held out."""
-    docs = read_table(spark, data_dir, "documents")
-    found = identify_languages(docs, language_samples(docs, ~held_out()))
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
-
-
-def toxic_model(spark: SparkSession, data_dir: str) -> ToxicModel:
-    """Toxicity as the labelled documents show it, without those held out."""
-    return learn_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ~held_out())
-
-
-def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of every document; from ``TOXIC_FROM`` on it is predicted toxic."""
-    found = score_toxicity(read_table(spark, data_dir, "documents"), toxic_model(spark, data_dir))
-    return found.select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    )
-
-
-def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every document by section; a token across a border counts where it starts."""
-    return count_tokens(read_table(spark, data_dir, "documents"))
-
-
-def piece_model() -> str:
-    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-
-
-def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids, with the digest of the text that they decode to."""
-    encoded = stored(encode_pieces(read_table(spark, data_dir, "documents"), piece_model()), "pieces")
-    return decode_pieces(encoded, piece_model(), keep=["ids", "n_pieces"]).select(
-        "doc_id", "n_pieces", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
-    )

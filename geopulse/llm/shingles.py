@@ -77,12 +77,16 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
 
 def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The smallest value of the set under each of the hash functions that ``factors`` name."""
-    low = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
-    for a in range(0, len(shingles), 1024):
-        np.minimum(low, (factors[:, None] * shingles[None, a : a + 1024]).min(1), out=low)
-    return (low >> np.uint64(32)).astype(np.uint32)
+    values, factors = ((x >> np.uint64(32)).astype(np.uint32) for x in (shingles, factors))
+    factors = factors | np.uint32(1)
+    low = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
+    held = np.empty((128, len(factors)), np.uint32)  # small enough for the processor's cache
+    for a in range(0, len(values), len(held)):
+        part = values[a : a + len(held), None]
+        np.minimum(low, np.multiply(part, factors, out=held[: len(part)]).min(0), out=low)
+    return low
 
 
 def hash_factors(count: int) -> np.ndarray:
-    """Odd multipliers, the same on every machine."""
+    """Multipliers, the same on every machine."""
     return mixed(np.arange(1, count + 1, dtype=np.uint64) * _BASE) | np.uint64(1)
