@@ -137,7 +137,7 @@ def phrase_counts(automata: Automata, texts: list[str]) -> tuple[np.ndarray, np.
         return found, letters
     active = len(long) - np.searchsorted(long[::-1], np.arange(long[0]), side="right")
     first = automata.steps[automata.roots[:, None] + np.arange(ALPHABET)]
-    # A letter that the sample lacks is a phrase of its own, after which the next starts at the root.
+    # A letter that the sample lacks opens a phrase, and the match after it belongs to it.
     first = np.where(first == 0, automata.roots[:, None], first)
     state = np.repeat(automata.roots[:, None], len(owner), 1)
     count = np.ones((kinds, len(owner)), np.int32)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from geopulse.llm.components import connected_components
 from geopulse.llm.shingles import hash_factors, mixed, shingle_sets, signature
-from geopulse.llm.tables import stored
+from geopulse.llm.tables import matched, stored
 
 #: With 32 bands of 5 values, a pair at the threshold of 75 % escapes all bands once in 5,800 cases.
 BANDS, ROWS = 32, 5
@@ -114,8 +114,8 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFra
 
         return pd.Series([test(x, y) for x, y in zip(left, right, strict=True)])
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = stored(texts.join(named, "id").mapInPandas(sets, "id long, shingles binary"), "shingles")
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "named")
+    full = stored(matched(texts, named, "id").mapInPandas(sets, "id long, shingles binary"), "shingles")
     one = full.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     two = full.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(one, "a").join(two, "b").where(similar("left", "right")).select("a", "b")

@@ -23,6 +23,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Ids that are few enough (8 MB) to be sent to every task.
+FEW_IDS = 1_000_000
+
+
+def matched(rows: DataFrame, ids: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose ``key`` is among the stored ``ids`` (or not, with ``left_anti``).
+
+    Up to ``FEW_IDS`` ids go to the rows; beyond that, both are shuffled.
+    """
+    return rows.join(F.broadcast(ids) if ids.count() <= FEW_IDS else ids, key, how)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text as an array; empty for a null or blank text."""
     inner = F.btrim(text, F.lit(WHITE_SPACE))
