@@ -19,7 +19,7 @@ from geopulse.llm.near_dedup import near_duplicates
 from geopulse.llm.piece_index import encode_pieces
 from geopulse.llm.queries import TOXIC_FROM, piece_model, toxic_model
 from geopulse.llm.source_mixing import mix_sources
-from geopulse.llm.tables import stored
+from geopulse.llm.tables import matched, stored
 from geopulse.llm.toxicity import score_toxicity
 from geopulse.sources.tables import read_table
 
@@ -52,9 +52,9 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``dropped``, stored first: where they are few, no text is shuffled."""
+    """``docs`` without the ids of ``dropped``."""
     ids = stored(dropped.select("doc_id").distinct(), "dropped")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    return matched(docs, ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def _measured(docs: DataFrame) -> DataFrame:
