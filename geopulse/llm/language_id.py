@@ -145,7 +145,8 @@ def phrase_counts(automata: Automata, texts: list[str]) -> tuple[np.ndarray, np.
         code = codes[begin[:live] + step]
         now = automata.steps[state[:, :live] + code]
         ended = now == 0
-        count[:, :live] += ended
+        if step:  # the first phrase is counted already
+            count[:, :live] += ended
         state[:, :live] = np.where(ended, first[:, code], now)
     for k in range(kinds):
         found[:, k] = np.bincount(owner, count[k], n)
