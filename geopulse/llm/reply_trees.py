@@ -59,16 +59,16 @@ def ranked_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         total = step.count() if total is None else total
         if reach > total:
             break
-        here, there = jumps[-1].alias("a"), jumps[-1].alias("b")
+        here, there = jumps[-1].where("up IS NOT NULL").alias("a"), jumps[-1].alias("b")
         jumps.append(
             stored(
                 here.join(
-                    there, (F.col("a.conv_id") == F.col("b.conv_id")) & (F.col("a.up") == F.col("b.message_id")), "left"
+                    there, (F.col("a.conv_id") == F.col("b.conv_id")) & (F.col("a.up") == F.col("b.message_id"))
                 ).select(
                     "a.conv_id", "a.message_id", "b.up",
-                    (F.col("a.length") + F.coalesce("b.length", F.lit(0))).alias("length"),
-                    (F.col("a.score") + F.coalesce("b.score", F.lit(0.0))).alias("score"),
-                ),
+                    (F.col("a.length") + F.col("b.length")).alias("length"),
+                    (F.col("a.score") + F.col("b.score")).alias("score"),
+                ).unionByName(jumps[-1].where("up IS NULL")),  # these have reached their root
                 "replies",
             )
         )
