@@ -1,8 +1,8 @@
 """Time expressions: report stamps and arrival batches.
 
-Report stamps are rendered in UTC whatever the session time zone is:
-``to_utc_timestamp(ts, current_timezone())`` shifts an instant so that the
-session renders its UTC wall clock.
+Report stamps and days are in UTC whatever the session time zone is.  They are
+computed from the seconds since the epoch, never through a local clock, which
+skips and repeats hours.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.lines import _col
 
-MINUTE_FORMAT = "yyyy-MM-dd'T'HH:mm"
-MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
 # The dashboard's report stamps run one hour behind the clock they are read from.
 DEFAULT_OFFSET_HOURS = -1
 
@@ -31,9 +28,18 @@ def timestamp_literal(at: dt.datetime | str) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def utc_text(ts: str | Column, fmt: str) -> Column:
-    """A TIMESTAMP rendered as zoneless text of its UTC wall clock."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), fmt)
+def utc_text(ts: str | Column, precision: str) -> Column:
+    """A TIMESTAMP as zoneless text of its UTC wall clock, to the ``minute`` or to the ``micros``."""
+    second = F.pmod(F.unix_seconds(_col(ts)), F.lit(86_400))
+
+    def two(number: Column) -> Column:
+        return F.lpad(F.floor(number).cast("string"), 2, "0")
+
+    text = F.concat(utc_day(ts).cast("string"), F.lit("T"), two(second / 3600), F.lit(":"), two(second % 3600 / 60))
+    if precision == "minute":
+        return text
+    micros = F.pmod(F.unix_micros(_col(ts)), F.lit(1_000_000)).cast("string")
+    return F.concat(text, F.lit(":"), two(second % 60), F.lit("."), F.lpad(micros, 6, "0"))
 
 
 def shift_hours(ts: str | Column, hours: int) -> Column:
@@ -52,8 +58,9 @@ def report_time(
     rounded) or ``micros`` (``yyyy-MM-ddTHH:mm:ss.SSSSSS``).
     """
     base = F.current_timestamp() if at is None else _col(at)
-    fmt = {"minute": MINUTE_FORMAT, "micros": MICROS_FORMAT}[precision]
-    return utc_text(shift_hours(base, offset_hours), fmt)
+    if precision not in ("minute", "micros"):
+        raise ValueError("precision must be 'minute' or 'micros'")
+    return utc_text(shift_hours(base, offset_hours), precision)
 
 
 def arrival_window(ts: str | Column, seconds: int) -> Column:
@@ -64,4 +71,4 @@ def arrival_window(ts: str | Column, seconds: int) -> Column:
 
 def utc_day(ts: str | Column) -> Column:
     """The UTC calendar day of a TIMESTAMP."""
-    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86_400).cast("int"))

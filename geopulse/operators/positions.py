@@ -1,64 +1,55 @@
 """Row positions (0-based rank by a unique order key) without a global sort task.
 
-A plain ``row_number()`` over the whole table runs in one task.  Instead the
-key range is cut into buckets at approximate quantiles, rows are numbered
-inside each bucket, and each bucket adds the number of rows in the buckets
-before it.  The bucket table has one row per bucket, a number fixed by
-``rows_per_bucket``, so it is safe to broadcast.  The result does not depend
-on how the input is split or stored.
+A plain ``row_number()`` over the whole table runs in one task.  Instead rows
+are numbered inside ranges of the order key of one fixed width.  The key is
+unique, so a range never holds more rows than its width, however large the
+table is.  Each range then adds the number of rows in the ranges before it.
+That running sum has two levels, so it stays small for sparse keys too.  The
+result does not depend on how the input is split or stored.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
-# Upper bound on buckets: keeps the quantile sketch (precision 1 / (10 * buckets))
-# and the broadcast offsets table small; beyond it buckets grow instead.
-MAX_BUCKETS = 100_000
+# Values of the order key in a range, and ranges in a group of the running sum.
+RANGE_WIDTH = 1_000_000
+GROUP_WIDTH = 10_000
 
 
-def _bucketed(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
-    if buckets <= 1:
-        return df.withColumn("_bucket", F.lit(0.0))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (10 * buckets))))
-    splits = [-math.inf, *[float(c) for c in cuts], math.inf]
-    keyed = df.withColumn("_order_value", F.col(order_col).cast("double"))
-    bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket")
-    return bucketizer.transform(keyed).drop("_order_value")
+def _before(window) -> object:
+    """Rows counted in all earlier entries of ``window``; 0 for the first."""
+    return F.coalesce(F.sum("_rows").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def with_positions(
     df: DataFrame,
     order_col: str,
     pos_col: str = "pos",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    range_width: int = RANGE_WIDTH,
 ) -> tuple[DataFrame, int]:
     """Add ``pos_col``, the 0-based rank of each row by ``order_col``; also return the row count.
 
-    ``order_col`` must be unique and not null, as a file's row number is.
+    ``order_col`` must be a unique integer and not null, as a file's row number is.
     """
-    total = df.count()
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(total / rows_per_bucket)))
-    if buckets == 1:
-        # One bucket of at most rows_per_bucket rows: its ranks are the positions.
-        ranked = df.withColumn(pos_col, (F.row_number().over(Window.orderBy(order_col)) - 1).cast("bigint"))
-        return ranked, total
-    keyed = _bucketed(df, order_col, buckets)
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_bucket").orderBy(order_col)
-    numbered = keyed.withColumn("_rank", F.row_number().over(inside))
-    positioned = numbered.join(F.broadcast(offsets), "_bucket").withColumn(
+    keyed = df.withColumn("_range", F.floor(F.col(order_col) / range_width))
+    sizes = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        "_group", F.floor(F.col("_range") / GROUP_WIDTH)
+    )
+    # One row for each GROUP_WIDTH * range_width values of the key: few enough for one task.
+    groups = sizes.groupBy("_group").agg(F.sum("_rows").alias("_rows")).select(
+        "_group", _before(Window.orderBy("_group")).alias("_base")
+    )
+    inside = Window.partitionBy("_group").orderBy("_range")
+    offsets = sizes.withColumn("_offset", _before(inside)).join(groups, "_group").select(
+        "_range", (F.col("_base") + F.col("_offset")).alias("_offset")
+    )
+    numbered = keyed.withColumn("_rank", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)))
+    positioned = numbered.join(offsets, "_range").withColumn(
         pos_col, (F.col("_offset") + F.col("_rank") - 1).cast("bigint")
     )
-    return positioned.drop("_bucket", "_rank", "_offset"), total
+    return positioned.drop("_range", "_rank", "_offset"), df.count()
 
 
 def join_by_position(

@@ -8,65 +8,50 @@ from pyspark.sql import functions as F
 from geopulse.functions import lines as L
 from geopulse.operators.parsing import located_lines
 
-# Relative standard deviation of the distinct-count sketch: 2^14 registers
-# (about 12 KiB) per location; its standard error is below 1%.
-DISTINCT_RSD = 0.01
-# Locations whose estimate is at most this many subscribers are counted exactly.
-EXACT_BELOW = 200
-# Largest set of location keys that is broadcast to the scan tasks (a few tens of MB).
-BROADCAST_LOCATIONS = 1_000_000
+# Log2 of the buckets of a distinct-count sketch: at most 16 KiB per location,
+# exact for small locations and within about 1% for large ones.
+DISTINCT_LG_BUCKETS = 14
 TOP_K = 100
 # Counters kept by the busiest-location sketch.
 TRACKED_ITEMS = 10_000
+# Tasks that merge the scan tasks' sketches before the last one merges theirs.
+MERGING_TASKS = 64
 
 
-def approx_subscribers_per_location(
-    lines: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
+def approx_subscribers_per_location(lines: DataFrame, lg_buckets: int = DISTINCT_LG_BUCKETS) -> DataFrame:
     """Per location: distinct subscriber texts (estimated) and the exact number of lines.
 
-    Every location keeps one HyperLogLog++ sketch of fixed size, merged
-    across tasks, so memory per location does not grow with its traffic.
-    A sketch can be off by one on a handful of values, a large relative
-    error there, so locations whose estimate is at most ``exact_below`` are
-    counted exactly: their distinct (location, subscriber) pairs are
-    deduplicated and counted per location.  When the set of such locations
-    is small enough (counted first) it is broadcast and lines of other
-    locations are dropped inside each scan task; otherwise pairs are
-    deduplicated first, spread by the pair, so a hot location never lands on
-    one task.  Estimates are capped at the line count, which bounds the
-    true value.
+    Every location keeps one HyperLogLog sketch of bounded size, merged
+    across tasks, so one pass over the feed is enough and memory per location
+    does not grow with its traffic.  Estimates are capped at the line count,
+    which bounds the true value.
     """
     located = located_lines(lines).select("location", L.field_text("value", 1).alias("subscriber"))
-    sketched = located.groupBy("location").agg(
-        F.approx_count_distinct("subscriber", rsd).alias("_estimate"),
-        F.count(F.lit(1)).alias("events"),
-    ).persist()
-    small = sketched.filter(F.col("_estimate") <= exact_below).select("location")
-    if small.count() <= BROADCAST_LOCATIONS:
-        pairs = located.join(F.broadcast(small), "location", "left_semi").distinct()
-    else:
-        pairs = located.distinct().join(small, "location", "left_semi")
-    exact = pairs.groupBy("location").agg(F.count(F.lit(1)).alias("_exact"))
-    estimate = F.coalesce(F.col("_exact"), F.least(F.col("_estimate"), F.col("events")))
-    return sketched.join(exact, "location", "left").select(
-        "location", estimate.cast("bigint").alias("subscribers"), "events"
-    )
+    # The sketch skips empty strings, so every text gets a first character.
+    marked = F.concat(F.lit("="), F.col("subscriber"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(marked, F.lit(lg_buckets)))
+    return located.groupBy("location").agg(
+        estimate.alias("_estimate"), F.count(F.lit(1)).alias("events")
+    ).select("location", F.least("_estimate", "events").cast("bigint").alias("subscribers"), "events")
 
 
 def top_locations(lines: DataFrame, k: int = TOP_K, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """The ``k`` busiest locations with ``rank`` (1 = busiest) and an ``estimate`` of their events.
 
-    One frequent-items sketch (``approx_top_k``) per task keeps at most
-    ``tracked`` location counters however many cells the feed has; the
-    task sketches are merged into one, also of bounded size.  The error of
-    an estimate is at most about ``3.5 / tracked`` of all counted lines
-    (0.035% for 10,000 counters), and exact while fewer distinct
-    locations than ``tracked`` are seen.  Ranks follow the estimate, ties by
-    location text.
+    One frequent-items sketch per task keeps at most ``tracked`` location
+    counters however many cells the feed has.  ``MERGING_TASKS`` tasks merge
+    them, and one more task merges what those made, so no task's input grows
+    with the number of scan tasks alone.  The error of an estimate is at most
+    about ``3.5 / tracked`` of all counted lines (0.035% for 10,000
+    counters), and exact while fewer distinct locations than ``tracked``
+    are seen.  Ranks follow the estimate, ties by location text.
     """
-    located = located_lines(lines)
-    top = located.agg(F.expr(f"approx_top_k(location, {int(k)}, {int(tracked)})").alias("_top"))
+    located = located_lines(lines).select("location", (F.spark_partition_id() % MERGING_TASKS).alias("_part"))
+    sketches = located.groupBy("_part").agg(
+        F.expr(f"approx_top_k_accumulate(location, {int(tracked)})").alias("_sketch")
+    )
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(_sketch, {int(tracked)})").alias("_all"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(_all, {int(k)})").alias("_top"))
     items = top.select(F.explode("_top").alias("_item")).select(
         F.col("_item.item").alias("location"), F.col("_item.count").cast("bigint").alias("estimate")
     )

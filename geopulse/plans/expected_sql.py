@@ -61,7 +61,7 @@ DAILY_LOCATION_COUNTS_SQL = _ACCEPTED_EVENTS + r"""
   FROM ok
 )
 SELECT CASE WHEN n < 0 THEN '-' ELSE '' END ||
-       lpad(CAST(CAST(floor(abs(n)) AS BIGINT) AS VARCHAR), 2, '0') || '.' ||
+       CASE WHEN abs(n) < 10 THEN '0' ELSE '' END || CAST(CAST(floor(abs(n)) AS BIGINT) AS VARCHAR) || '.' ||
        lpad(CAST(CAST(round((abs(n) - floor(abs(n))) * 100) AS INTEGER) AS VARCHAR), 2, '0') AS day,
        location, count(*) AS count
 FROM d WHERE n IS NOT NULL GROUP BY 1, 2

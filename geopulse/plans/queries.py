@@ -17,7 +17,7 @@ from geopulse.functions import lines as L
 from geopulse.functions.documents import demographic_document, location_document
 from geopulse.functions.encode import encode_line
 from geopulse.functions.keys import location_struct
-from geopulse.functions.time import MICROS_FORMAT, MINUTE_FORMAT, report_time, shift_hours, timestamp_literal, utc_text
+from geopulse.functions.time import report_time, shift_hours, timestamp_literal, utc_text
 from geopulse.operators import counts as C
 from geopulse.operators import joins as J
 from geopulse.operators import parsing as P
@@ -181,8 +181,8 @@ def report_times(spark: SparkSession, data_dir: str, offset_hours: int = REPORT_
     shifted = shift_hours("received_at", offset_hours)
     return feed.select(
         "line_id",
-        utc_text(shifted, MINUTE_FORMAT).alias("report_minute"),
-        utc_text(shifted, MICROS_FORMAT).alias("report_micros"),
+        utc_text(shifted, "minute").alias("report_minute"),
+        utc_text(shifted, "micros").alias("report_micros"),
     )
 
 

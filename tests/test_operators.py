@@ -33,11 +33,11 @@ def _sparse_ids(n: int, seed: int = 3) -> list[int]:
     return ids
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 7, 100, 10_000])
-def test_positions_equal_rank_under_any_split(spark, rows_per_bucket):
+@pytest.mark.parametrize("range_width", [1, 7, 100, 10_000])
+def test_positions_equal_rank_under_any_split(spark, range_width):
     ids = _sparse_ids(500)
     df = spark.createDataFrame([(i, f"v{i}") for i in ids], "row_no bigint, v string").repartition(13)
-    positioned, total = with_positions(df, "row_no", rows_per_bucket=rows_per_bucket)
+    positioned, total = with_positions(df, "row_no", range_width=range_width)
     got = {r.row_no: r.pos for r in positioned.collect()}
     assert total == 500
     assert got == {row_no: pos for pos, row_no in enumerate(sorted(ids))}
