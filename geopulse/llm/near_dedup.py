@@ -10,8 +10,9 @@
 
 A band shared by thousands of documents would give millions of pairs.  So each of
 them is first compared with two documents of the band only, which links most groups of
-copies already.  Then just the pairs that still lie in different groups are compared,
-all of them, so that no link is lost.
+copies already.  Then the documents of a band that still lie in different groups are compared,
+all of them, so that no link is lost.  They meet in blocks of bounded size: a task compares two
+blocks as matrices, and only documents leave it, never pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.llm.components import connected_components
@@ -32,6 +34,11 @@ from geopulse.llm.tables import matched, stored
 BANDS, ROWS = 32, 5
 #: Values that are compared before the posterior is looked at again.
 STEP = 16
+#: Documents and shingles that a block of a band holds on average at most.
+BLOCK_DOCS, BLOCK_SHINGLES = 1024, 2_000_000
+#: Pairs of a block whose signatures are compared together, and shingles that are counted together.
+PAIRS, COLUMNS = 1 << 16, 4096
+BLOCK = "band long, i int, j int, outside boolean, id long"
 SKETCH = "id long, n int, digest string, signature binary, bands array<long>"
 
 
@@ -76,21 +83,27 @@ def sketch_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInPandas(sketch, SKETCH)
 
 
+def not_ruled_out(
+    left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray, needed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs of rows ``a`` of ``left`` and ``b`` of ``right`` that keep enough matches after every batch."""
+    matches = np.zeros(len(a), int)
+    for i, least in enumerate(needed):
+        part = slice(i * STEP, (i + 1) * STEP)
+        matches += (left[a, part] == right[b, part]).sum(1)
+        alive = matches >= least
+        a, b, matches = a[alive], b[alive], matches[alive]
+    return a, b
+
+
 def likely_pairs(pairs: DataFrame, signatures: DataFrame, percent: int, miss: float) -> DataFrame:
     """Pairs (a, b) that the batches of their signatures do not rule out."""
     needed = least_matches(percent, miss)
 
     @F.pandas_udf("boolean")
     def likely(left: pd.Series, right: pd.Series) -> pd.Series:
-        shape = (len(left), BANDS * ROWS)
-        a, b = (np.frombuffer(b"".join(x), np.uint32).reshape(shape) for x in (left, right))
-        alive, matches = np.arange(len(left)), np.zeros(len(left), int)
-        for i, least in enumerate(needed):
-            part = slice(i * STEP, (i + 1) * STEP)
-            matches[alive] += (a[alive, part] == b[alive, part]).sum(1)
-            alive = alive[matches[alive] >= least]
-        result = np.zeros(len(left), bool)
-        result[alive] = True
+        every, result = np.arange(len(left)), np.zeros(len(left), bool)
+        result[not_ruled_out(_signatures(left), _signatures(right), every, every, needed)[0]] = True
         return pd.Series(result)
 
     one = signatures.select(F.col("id").alias("a"), F.col("signature").alias("left"))
@@ -98,13 +111,24 @@ def likely_pairs(pairs: DataFrame, signatures: DataFrame, percent: int, miss: fl
     return pairs.join(one, "a").join(two, "b").where(likely("left", "right")).select("a", "b")
 
 
-def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets share at least ``percent`` of their union."""
+def _signatures(column: pd.Series | list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint32).reshape(len(column), BANDS * ROWS)
+
+
+def full_sets(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The whole shingle sets of the documents in ``ids``: (id, shingles)."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"].tolist())]})
 
+    named = stored(ids.distinct(), "named")
+    return stored(matched(texts, named, "id").mapInPandas(sets, "id long, shingles binary"), "shingles")
+
+
+def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose full shingle sets share at least ``percent`` of their union."""
+
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         def test(x: bytes, y: bytes) -> bool:
@@ -114,13 +138,119 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFra
 
         return pd.Series([test(x, y) for x, y in zip(left, right, strict=True)])
 
-    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "named")
-    full = stored(matched(texts, named, "id").mapInPandas(sets, "id long, shingles binary"), "shingles")
+    full = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts)
     one = full.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     two = full.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(one, "a").join(two, "b").where(similar("left", "right")).select("a", "b")
 
 
+def band_blocks(placed: DataFrame) -> DataFrame:
+    """Pairs of blocks (band, i, j) that together hold all documents of a band to compare.
+
+    ``placed`` has the documents of each band and their groups.  Documents outside
+    the largest group of the band (``outside``) meet all documents of the band.  Both sides are cut into
+    blocks by a hash of the id, so a group that is linked already is read once, however large it is.
+    """
+
+    def parts(docs: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(docs / BLOCK_DOCS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    groups = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("shingles"))
+    bands = groups.groupBy("band").agg(
+        F.max(F.struct("docs", "component", "shingles")).alias("top"),
+        F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"),
+    ).where("docs > top.docs").select(
+        "band", F.col("top.component").alias("largest"), parts(F.col("docs"), F.col("shingles")).alias("columns"),
+        parts(F.col("docs") - F.col("top.docs"), F.col("shingles") - F.col("top.shingles")).alias("rows"),
+    )
+    rows = placed.join(bands, "band")
+    kept = ["band", "place", "id", "n", "component"]
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    outside = rows.where("component <> largest").select(
+        *kept, F.lit(True).alias("outside"), own("rows").alias("i"), every("columns").alias("j")
+    )
+    return outside.unionByName(
+        rows.select(*kept, F.lit(False).alias("outside"), every("rows").alias("i"), own("columns").alias("j"))
+    )
+
+
+def likely_members(blocks: DataFrame, percent: int, miss: float) -> DataFrame:
+    """The documents of each block with a partner in another group that their signatures don't rule out.
+
+    A pair that shares several bands counts in the first of them.
+    """
+    needed = least_matches(percent, miss)
+
+    def compare(block: pa.Table) -> pa.Table:
+        outside, group, n = (block[name].to_numpy() for name in ("outside", "component", "n"))
+        signatures, place = _signatures(block["signature"].to_pylist()), block["place"][0].as_py()
+        one, two = np.flatnonzero(outside), np.flatnonzero(~outside)
+        found, step = np.zeros(len(block), bool), max(1, PAIRS // max(1, len(two)))
+        for start in range(0, len(one), step):
+            own = one[start : start + step, None]
+            close = 100 * np.minimum(n[own], n[two]) >= percent * np.maximum(n[own], n[two])
+            a, b = np.nonzero((group[own] != group[two]) & close)
+            a, b = not_ruled_out(signatures, signatures, one[a + start], two[b], needed)
+            if len(a):
+                first = (signatures[a] == signatures[b]).reshape(-1, BANDS, ROWS).all(2).argmax(1) == place
+                found[a[first]] = found[b[first]] = True
+        return block.select(["band", "i", "j", "outside", "id"]).filter(pa.array(found))
+
+    return blocks.groupBy("band", "i", "j").applyInArrow(compare, BLOCK)
+
+
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The number of shingles that each set of ``left`` has in common with each of ``right``."""
+    sides = [(np.repeat(np.arange(len(x)), [len(s) for s in x]), np.concatenate(x)) for x in (left, right)]
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    total = np.zeros((len(left), len(right)), np.int64)
+    places = []
+    for owner, shingles in sides:
+        place = np.searchsorted(common, shingles)
+        held = np.append(common, np.uint64(0))[place] == shingles
+        held &= place < len(common)
+        order = np.argsort(place[held], kind="stable")
+        places.append((owner[held][order], place[held][order]))
+    for start in range(0, len(common), COLUMNS):
+        parts = []
+        for side, (owner, place) in zip((left, right), places, strict=True):
+            a, b = np.searchsorted(place, [start, start + COLUMNS])
+            part = np.zeros((len(side), min(COLUMNS, len(common) - start)), np.float32)
+            part[owner[a:b], place[a:b] - start] = 1
+            parts.append(part)
+        total += (parts[0] @ parts[1].T).astype(np.int64)
+    return total
+
+
+def linked_members(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the documents of a block as their full sets do, one for each document at most."""
+
+    def join(block: pd.DataFrame) -> pd.DataFrame:
+        sides = [block[block["outside"]], block[~block["outside"]]]
+        left, right = ([np.frombuffer(s, np.uint64) for s in side["shingles"]] for side in sides)
+        both = shared_shingles(left, right)
+        sizes = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
+        linked = 100 * both >= percent * (sizes - both)
+        one, two = ids = [side["id"].to_numpy() for side in sides]
+        # Each document takes the smallest id that its links lead to within the block.
+        while True:
+            a = np.minimum(one, np.where(linked, two, one[:, None]).min(1))
+            b = np.minimum(two, np.where(linked, a[:, None], two).min(0))
+            if (a == one).all() and (b == two).all():
+                break
+            one, two = a, b
+        links = pd.DataFrame({"a": np.concatenate(ids), "b": np.concatenate([one, two])})
+        return links[links["a"] != links["b"]]
+
+    return members.groupBy("band", "i", "j").applyInPandas(join, "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75, miss: float = 1e-4
 ) -> DataFrame:
@@ -137,39 +267,29 @@ def near_duplicates(
     first = F.min_by(F.struct("id", "n", "signature", "bands"), "id").alias("s")
     chosen = stored(sketches.where("n > 0").groupBy("digest").agg(first).select("digest", "s.*"), "set-classes")
     classes = chosen.select("digest", "id")
-    bands = chosen.select("id", "n", F.explode("bands").alias("band"))
+    bands = chosen.select("id", "n", F.posexplode("bands").alias("place", "band"))
     # Two documents for each shared band: the smallest id, and the first in a random order.
     shared = bands.groupBy("band").agg(
         F.min("id").alias("low"), F.min_by("id", F.xxhash64("id")).alias("any"), F.count(F.lit(1)).alias("size")
     ).where("size > 1")
-    members = stored(bands.join(shared, "band").select("band", "id", "n", "low", "any"), "bands")
+    members = stored(bands.join(shared, "band").select("band", "place", "id", "n", "low", "any"), "bands")
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        likely = stored(likely_pairs(pairs, chosen.select("id", "signature"), percent, miss), "likely-pairs")
-        return stored(confirmed_links(likely, texts, percent), "near-links")
-
-    first = linked(
+    signatures = chosen.select("id", "signature")
+    pairs = (
         members.select(F.explode(F.array("low", "any")).alias("a"), F.col("id").alias("b")).where("a <> b")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
-    groups = connected_components(first)
+    likely = stored(likely_pairs(pairs, signatures, percent, miss), "likely-pairs")
+    groups = connected_components(confirmed_links(likely, texts, percent))
 
-    # What is left: pairs of a band in different groups.  The largest group of a band has no pairs within it.
-    placed = members.select("band", "id", "n").join(groups, "id", "left").select(
-        "band", "id", "n", F.coalesce("component", "id").alias("component")
-    )
-    mixed_bands = placed.groupBy("band").agg(
-        F.mode("component", True).alias("largest"), F.min("component").alias("x"), F.max("component").alias("y")
-    ).where("x <> y").select("band", "largest")
-    placed = stored(placed.join(mixed_bands, "band"), "mixed-bands")
-    a, b = placed.where("component <> largest").alias("a"), placed.alias("b")
-    rest = linked(
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
-               & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-               & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))))
-        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+    # What is left: documents of a band in different groups.
+    placed = members.join(groups, "id", "left").select(
+        "band", "place", "id", "n", F.coalesce("component", "id").alias("component")
     )
+    blocks = band_blocks(stored(placed, "placed")).join(signatures, "id")
+    likely = stored(likely_members(blocks, percent, miss), "likely-members")
+    rest = linked_members(likely.join(full_sets(likely.select("id"), texts), "id"), percent)
     groups = connected_components(
         groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest)
     )

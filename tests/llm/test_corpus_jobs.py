@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from geopulse.llm import near_dedup
 from geopulse.llm.components import connected_components
 from geopulse.llm.near_dedup import near_duplicates
 from geopulse.llm.piece_index import Encoder, decode_pieces, encode_pieces, load_pieces
@@ -41,7 +42,9 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) > 4 else {tuple(words)} - {()}
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block_docs", [1024, 7])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_docs):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", block_docs)
     rnd = random.Random(7)
     base = [[f"w{rnd.randrange(500)}" for _ in range(rnd.randrange(30, 200))] for _ in range(25)]
     texts = [None, "", " ", "one", "ONE", "one two", "a b c d e", "A b c d  e"]
@@ -51,6 +54,11 @@ def test_near_duplicates_match_all_pairs(spark):
             for _ in range(rnd.randrange(4)):
                 copy[rnd.randrange(len(copy))] = "new"
             texts.append(" ".join(copy))
+    for _ in range(60):  # many share bands, but most are just too different to be linked
+        copy = list(base[0])
+        for at in rnd.sample(range(len(copy)), len(copy) // 25):
+            copy[at] = f"x{rnd.randrange(9)}"
+        texts.append(" ".join(copy))
     sets = [shingles(t) for t in texts]
     links = [
         (a, b) for a in range(len(texts)) for b in range(a)
