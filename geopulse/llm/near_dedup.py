@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from geopulse.llm.components import connected_components
 from geopulse.llm.shingles import hash_factors, mixed, shingle_sets, signature
@@ -39,7 +40,7 @@ BLOCK_DOCS, BLOCK_SHINGLES = 1024, 2_000_000
 #: Pairs of a block whose signatures are compared together, and shingles that are counted together.
 PAIRS, COLUMNS = 1 << 16, 4096
 BLOCK = "band long, i int, j int, outside boolean, id long"
-SKETCH = "id long, n int, digest string, signature binary, bands array<long>"
+SKETCH = "id long, n int, digest string, signature binary"
 
 
 def least_matches(percent: int, miss: float, length: int = BANDS * ROWS, step: int = STEP) -> np.ndarray:
@@ -61,24 +62,32 @@ def least_matches(percent: int, miss: float, length: int = BANDS * ROWS, step: i
     return np.array(needed)
 
 
+def band_hashes(signatures: np.ndarray) -> np.ndarray:
+    """A hash for each band of each signature, different for equal values in different bands."""
+    values = signatures.reshape(-1, BANDS, ROWS).astype(np.uint64)
+    return mixed((values * hash_factors(ROWS)).sum(2) + hash_factors(BANDS)).view(np.int64)
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def bands_of(signatures: pd.Series) -> pd.Series:
+    return pd.Series(list(band_hashes(_signatures(signatures))))
+
+
 def sketch_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Size, digest, signature and band hashes of each document's shingle set; null without shingles."""
-    factors, seeds = hash_factors(BANDS * ROWS), hash_factors(BANDS)
-    places = hash_factors(ROWS)
+    """Size, digest and signature of each document's shingle set; null without shingles."""
+    factors = hash_factors(BANDS * ROWS)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for own in shingle_sets(batch["text"].tolist()):
                 if not len(own):
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None))
                     continue
-                values = signature(own, factors)
-                bands = mixed((values.reshape(BANDS, ROWS).astype(np.uint64) * places).sum(1) + seeds)
-                digest = f"{mixed(own).sum():016x}{mixed(own ^ seeds[0]).sum():016x}"
-                rows.append((len(own), digest, values.tobytes(), bands.view(np.int64)))
-            n, digest, values, bands = zip(*rows) if rows else ((),) * 4
-            yield pd.DataFrame({"id": batch["id"].to_numpy(), "n": n, "digest": digest, "signature": values, "bands": bands})
+                digest = f"{mixed(own).sum():016x}{mixed(own ^ factors[0]).sum():016x}"
+                rows.append((len(own), digest, signature(own, factors).tobytes()))
+            n, digest, values = zip(*rows) if rows else ((),) * 3
+            yield pd.DataFrame({"id": batch["id"].to_numpy(), "n": n, "digest": digest, "signature": values})
 
     return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInPandas(sketch, SKETCH)
 
@@ -164,7 +173,7 @@ def band_blocks(placed: DataFrame) -> DataFrame:
         parts(F.col("docs") - F.col("top.docs"), F.col("shingles") - F.col("top.shingles")).alias("rows"),
     )
     rows = placed.join(bands, "band")
-    kept = ["band", "place", "id", "n", "component"]
+    kept = ["band", "id", "n", "component"]
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
@@ -189,7 +198,8 @@ def likely_members(blocks: DataFrame, percent: int, miss: float) -> DataFrame:
 
     def compare(block: pa.Table) -> pa.Table:
         outside, group, n = (block[name].to_numpy() for name in ("outside", "component", "n"))
-        signatures, place = _signatures(block["signature"].to_pylist()), block["place"][0].as_py()
+        signatures = _signatures(block["signature"].to_pylist())
+        place = np.flatnonzero(band_hashes(signatures[0])[0] == block["band"][0].as_py())[0]
         one, two = np.flatnonzero(outside), np.flatnonzero(~outside)
         found, step = np.zeros(len(block), bool), max(1, PAIRS // max(1, len(two)))
         for start in range(0, len(one), step):
@@ -264,28 +274,26 @@ def near_duplicates(
     """
     sketches = stored(sketch_documents(docs, key, text), "sketches")
     # One document stands for all with the same set.
-    first = F.min_by(F.struct("id", "n", "signature", "bands"), "id").alias("s")
+    first = F.min_by(F.struct("id", "n", "signature"), "id").alias("s")
     chosen = stored(sketches.where("n > 0").groupBy("digest").agg(first).select("digest", "s.*"), "set-classes")
     classes = chosen.select("digest", "id")
-    bands = chosen.select("id", "n", F.posexplode("bands").alias("place", "band"))
-    # Two documents for each shared band: the smallest id, and the first in a random order.
-    shared = bands.groupBy("band").agg(
-        F.min("id").alias("low"), F.min_by("id", F.xxhash64("id")).alias("any"), F.count(F.lit(1)).alias("size")
-    ).where("size > 1")
-    members = stored(bands.join(shared, "band").select("band", "place", "id", "n", "low", "any"), "bands")
+    bands = chosen.select("id", F.explode(bands_of("signature")).alias("band"))
+    # Two documents for each shared band.
+    shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    members = stored(bands.join(shared, "band").select("band", "id", "low", "high"), "bands")
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     signatures = chosen.select("id", "signature")
     pairs = (
-        members.select(F.explode(F.array("low", "any")).alias("a"), F.col("id").alias("b")).where("a <> b")
+        members.select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b")).where("a <> b")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
     likely = stored(likely_pairs(pairs, signatures, percent, miss), "likely-pairs")
     groups = connected_components(confirmed_links(likely, texts, percent))
 
     # What is left: documents of a band in different groups.
-    placed = members.join(groups, "id", "left").select(
-        "band", "place", "id", "n", F.coalesce("component", "id").alias("component")
+    placed = members.join(chosen.select("id", "n"), "id").join(groups, "id", "left").select(
+        "band", "id", "n", F.coalesce("component", "id").alias("component")
     )
     blocks = band_blocks(stored(placed, "placed")).join(signatures, "id")
     likely = stored(likely_members(blocks, percent, miss), "likely-members")
