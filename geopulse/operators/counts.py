@@ -153,6 +153,11 @@ def location_demographics(lines: DataFrame) -> DataFrame:
     return _enriched(lines, None, "received_at").groupBy(*DEMOGRAPHIC_KEYS).count()
 
 
+def with_demographics(counts: DataFrame) -> DataFrame:
+    """``counts`` by ``record`` with the demographic fields cut from the record."""
+    return counts.withColumns({a: L.field_text("record", L.ENRICHED_FIELDS.index(n)) for n, a in _DEMOGRAPHIC})
+
+
 def record_counts(lines: DataFrame) -> DataFrame:
     """Kept enriched lines per distinct record over the whole input, with its demographic fields."""
     recs = _enriched(lines, None, "received_at")

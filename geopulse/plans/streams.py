@@ -24,7 +24,7 @@ from geopulse.sources.tables import read_table
 from geopulse.streaming import running as R
 from geopulse.sources.streams import replay_files
 from geopulse.streaming.file_replay import delivered_lines, stream_extract_file, write_extract_file
-from geopulse.streaming.replay import ArrivalReplay, drain, has_checkpoint, run_replayed, state_partitions
+from geopulse.streaming.replay import ArrivalReplay, drain, run_replayed, state_partitions
 from geopulse.streaming.sinks import FileTransport, HttpTransport, SnapshotLog, read_batches, write_batch
 
 
@@ -133,15 +133,10 @@ def recoverable_location_log(
     checkpoint = f"{root}/checkpoint"
     log = SnapshotLog(spark, f"{root}/log")
 
-    def shown(snapshot: DataFrame) -> DataFrame:
-        out = snapshot if seed is None else C.seed_counts(snapshot, seed)
-        out = out if min_count is None else C.filter_counts(out, min_count=min_count)
-        return out if blocklist is None else C.exclude_keys(out, blocklist)
-
     def build(stream: DataFrame):
-        generation = log.open(resuming=has_checkpoint(spark, checkpoint), overwrite=overwrite)
+        sink = log.writer(log.open_for(checkpoint, overwrite), R.shown_counts(seed, min_count, blocklist))
         counts = R.running_counts(stream, track_day=False)
-        return counts.writeStream.outputMode("complete").foreachBatch(log.writer(generation, shown))
+        return counts.writeStream.outputMode("complete").foreachBatch(sink)
 
     run_replayed(replay, build, checkpoint, schema=LINE)
     return log.last_batch().select(F.col("batch_id").cast("bigint"), "location", "count")
@@ -178,12 +173,10 @@ def demographic_feed(spark: SparkSession, data_dir: str, transport=None) -> Data
     out = f"{root}/published"
     run_replayed(
         replay,
-        lambda s: s.writeStream.foreachBatch(R.demographic_writer(out, transport)),
+        lambda s: R.publish_window_records(s, out, transport),
         f"{root}/checkpoint",
     )
-    return spark.read.parquet(out).select(
-        "batch_start", "record", *C.DEMOGRAPHIC_KEYS, "count", "document"
-    )
+    return R.window_records(spark, out)
 
 
 # -- scans, ingest and joins on streams --------------------------------------------
@@ -223,7 +216,7 @@ def enrich_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).drop("batch_id")
 
 
-def ingest_writer(ok_path: str, quarantine_path: str, names, min_fields: int, keep_raw: bool = True):
+def ingest_writer(ok_path: str, quarantine_path: str, names, min_fields: int):
     """``foreachBatch``: ok lines to the records table, the rest with status to quarantine."""
 
     def write(lines: DataFrame, batch_id: int) -> None:
@@ -231,7 +224,7 @@ def ingest_writer(ok_path: str, quarantine_path: str, names, min_fields: int, ke
         try:
             ok = F.col("status") == L.OK
             write_batch(split.filter(ok).drop("raw"), ok_path, batch_id)
-            rest = split.filter(~ok).select("line_id", "status", *(["raw"] if keep_raw else []))
+            rest = split.filter(~ok).select("line_id", "status", "raw")
             write_batch(rest, quarantine_path, batch_id)
         finally:
             split.unpersist()
@@ -263,7 +256,7 @@ def enriched_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "enriched-ingest")
     ok_path, bad_path = f"{root}/records", f"{root}/quarantine"
     lines = read_table(spark, data_dir, "enriched_feed")
-    ingest_writer(ok_path, bad_path, L.ENRICHED_FIELDS, L.ENRICHED_MIN_FIELDS, keep_raw=False)(lines, 0)
+    ingest_writer(ok_path, bad_path, L.ENRICHED_FIELDS, L.ENRICHED_MIN_FIELDS)(lines, 0)
     return read_ingested(spark, ok_path, bad_path, L.ENRICHED_FIELDS, keep_raw=False)
 
 

@@ -12,11 +12,12 @@ resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.schemas import LINE, LINE_FEED
 from geopulse.streaming import running as R
-from geopulse.streaming.replay import SHUFFLE_PARTITIONS, has_checkpoint, state_partitions
+from geopulse.streaming.replay import SHUFFLE_PARTITIONS, state_partitions
 from geopulse.streaming.sinks import SnapshotLog
 
 RUNNING_COUNT_TRIGGER = "1 second"
@@ -63,17 +64,27 @@ def start_location_log(
     log_path: str,
     overwrite: bool = False,
     trigger: str = RUNNING_COUNT_TRIGGER,
+    seed: DataFrame | None = None,
+    min_count: int | None = None,
+    blocklist: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Running count per location whose every batch writes a full snapshot to a restart-safe log."""
+    """Running count per location whose every batch writes a full snapshot to a restart-safe log.
+
+    ``seed``, ``min_count`` and ``blocklist`` act on what is logged, never on the running state.
+    """
     log = SnapshotLog(lines.sparkSession, log_path)
-    generation = log.open(resuming=has_checkpoint(lines.sparkSession, checkpoint), overwrite=overwrite)
-    writer = R.publish_snapshots(R.running_counts(lines, track_day=False), log.writer(generation))
+    sink = log.writer(log.open_for(checkpoint, overwrite), R.shown_counts(seed, min_count, blocklist))
+    writer = R.publish_snapshots(R.running_counts(lines, track_day=False), sink)
     return _start(writer, checkpoint, trigger)
 
 
 def start_demographic_feed(
     lines: DataFrame, checkpoint: str, published: str, transport, trigger: str = RECORD_COUNT_TRIGGER
 ) -> StreamingQuery:
-    """Identical enriched records counted per 5-second arrival window and sent as documents."""
-    writer = lines.writeStream.foreachBatch(R.demographic_writer(published, transport))
-    return _start(writer, checkpoint, trigger)
+    """Identical enriched records counted per 5-second arrival window and sent as documents.
+
+    Text lines carry no arrival time; they count at the time of their trigger.
+    """
+    if "received_at" not in lines.columns:
+        lines = lines.withColumn("received_at", F.current_timestamp())
+    return _start(R.publish_window_records(lines, published, transport), checkpoint, trigger)

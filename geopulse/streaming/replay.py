@@ -34,14 +34,17 @@ class ArrivalReplay:
         self.schema = rows.schema
         self.landing = f"{root}/landing"
         self.watch = f"{root}/watch"
-        rows.withColumn(BATCH_KEY, batch_key).write.partitionBy(BATCH_KEY).parquet(self.landing)
-        landed = spark.read.parquet(self.landing)
+        keyed = rows.withColumn(BATCH_KEY, batch_key)
+        self.landed = keyed.schema
+        keyed.write.partitionBy(BATCH_KEY).parquet(self.landing)
+        landed = spark.read.schema(self.landed).parquet(self.landing)
         # One value per batch: bounded by the number of batches, not by rows.
         self.keys = sorted(r[0] for r in landed.select(BATCH_KEY).distinct().collect())
+        self.keys = self.keys or [None]  # an empty table is one batch without rows
 
     def release(self, key) -> None:
         """Append one batch's rows to the watched folder."""
-        landed = self.spark.read.parquet(self.landing)
+        landed = self.spark.read.schema(self.landed).parquet(self.landing)
         batch = landed.filter(F.col(BATCH_KEY) == F.lit(key)).drop(BATCH_KEY)
         batch.select(*self.schema.names).write.mode("append").parquet(self.watch)
 

@@ -188,12 +188,16 @@ def resume_counts(lines: DataFrame, checkpoint: str, sink: BatchFn, changed_only
     drain(writer, checkpoint, state_partitions(lines.sparkSession))
 
 
-def demographic_writer(out: str, transport, name: str = "demographic_feed"):
-    """``foreachBatch``: count identical records per 5-second arrival window and publish documents."""
+def publish_window_records(lines: DataFrame, out: str, transport, name: str = "demographic_feed"):
+    """A writer that counts identical records per 5-second arrival window and publishes documents.
 
-    def publish(lines: DataFrame, batch_id: int) -> None:
-        counts = C.batch_record_counts(lines, keys=("record", *C.DEMOGRAPHIC_KEYS))
-        rows = counts.select(
+    The counts are running state: a window whose lines come in several
+    batches is published again under the same document ids, each time with its full
+    count.  No line is too late to be counted, so the state keeps every window.
+    """
+
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        rows = C.with_demographics(counts).select(
             "batch_start",
             "record",
             *C.DEMOGRAPHIC_KEYS,
@@ -207,7 +211,25 @@ def demographic_writer(out: str, transport, name: str = "demographic_feed"):
         finally:
             rows.unpersist()
 
-    return publish
+    return publish_snapshots(C.batch_record_counts(lines), publish, changed_only=True)
+
+
+def window_records(spark: SparkSession, path: str) -> DataFrame:
+    """The newest count of every record and window that ``publish_window_records`` wrote."""
+    rows = read_batches(spark, path)
+    newest = F.max_by(F.struct(*C.DEMOGRAPHIC_KEYS, "count", "document"), "batch_id").alias("newest")
+    return rows.groupBy("batch_start", "record").agg(newest).select("batch_start", "record", "newest.*")
+
+
+def shown_counts(seed: DataFrame | None = None, min_count: int | None = None, blocklist: DataFrame | None = None):
+    """What a log shows of a snapshot: seed counts added, small counts and blocked keys left out."""
+
+    def shown(snapshot: DataFrame) -> DataFrame:
+        out = snapshot if seed is None else C.seed_counts(snapshot, seed)
+        out = out if min_count is None else C.filter_counts(out, min_count=min_count)
+        return out if blocklist is None else C.exclude_keys(out, blocklist)
+
+    return shown
 
 
 def micro_batch_demographic_writer(out: str, transport, name: str = "line_demographic_feed"):

@@ -13,9 +13,12 @@ import http.client
 import urllib.parse
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopulse.streaming.replay import has_checkpoint
+
 BATCH_ID = "batch_id"
 
 
@@ -80,6 +83,26 @@ class SnapshotLog:
             raise FileExistsError(f"snapshot log {self.path} exists; pass overwrite=True to replace it")
         return (gens[-1] + 1) if gens else 0
 
+    def open_for(self, checkpoint: str, overwrite: bool = False) -> int:
+        """The generation of the job with this checkpoint.
+
+        It is chosen at the job's first start and stored with the checkpoint, so a restart
+        goes on with it even if the job was stopped before its first snapshot.
+        """
+        chosen = f"{checkpoint}/log_generation"
+        try:
+            row = self.spark.read.schema("generation int").parquet(chosen).first()
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            row = None
+        if row is not None:
+            return row[0]
+        generation = self.open(has_checkpoint(self.spark, checkpoint), overwrite)
+        one = self.spark.range(1).select(F.lit(generation).cast("int").alias("generation"))
+        one.write.mode("overwrite").parquet(chosen)
+        return generation
+
     def writer(
         self, generation: int, publish: Callable[[DataFrame], DataFrame] | None = None
     ) -> Callable[[DataFrame, int], None]:
