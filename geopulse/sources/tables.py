@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geopulse.functions.encode import encode_line
 from geopulse.schemas import TABLE_SCHEMAS
 
 
@@ -25,45 +27,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    sep: str = ";",
-    header: bool = True,
-    infer: bool = False,
-) -> DataFrame:
-    """A delimited extract file: header skipped, declared schema unless ``infer``.
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";", header: bool = True) -> DataFrame:
+    """A delimited extract file with the columns of ``schema``.
 
-    Cells are read verbatim: no quote handling, no trimming, and an empty
-    cell is null.
+    Rows end at newlines only.  Cells are read verbatim: no quotes, no
+    trimming, carriage returns kept.  An empty cell, a missing one or one that isn't of its type is null.
+    With ``header``, lines that give the column names are skipped, as are blank lines.
     """
-    reader = (
-        spark.read.option("sep", sep)
-        .option("header", str(header).lower())
-        .option("quote", "\u0000")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
+    lines = spark.read.text(path, lineSep="\n").where(F.length("value") > 0)
+    if header:
+        lines = lines.where(F.col("value") != sep.join(schema.names))
+    cells = F.split("value", rf"\Q{sep}\E", -1)
+    return lines.select(
+        *[F.nullif(F.get(cells, F.lit(i)), F.lit("")).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema)]
     )
-    if schema is not None and not infer:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", header: bool = True, null: str = "") -> None:
-    """Write a table as an unquoted delimited extract (one folder of part files)."""
-    (
-        df.write.mode("errorifexists")
-        .option("sep", sep)
-        .option("header", str(header).lower())
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("nullValue", null)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    """Write a table as an unquoted delimited extract (one folder of part files, the header in the first)."""
+    lines = df.select(encode_line(df.columns, sep, null).alias("value"))
+    if header:
+        lines = df.sparkSession.createDataFrame([(sep.join(df.columns),)], "value string").union(lines)
+    lines.write.mode("errorifexists").text(path, lineSep="\n")

@@ -26,7 +26,8 @@ def _extract(spark, n=23):
 
 def test_delimited_round_trip(spark):
     path = f"{work_dir(spark, 'test-delimited')}/msc"
-    table = _extract(spark)
+    odd = (1002, "09.14", '"q"', "a\rb", " ", "\\", "nan", "47.1", "19.1\r")  # made-up cells that need care
+    table = _extract(spark).union(spark.createDataFrame([odd], MSC_EXTRACT))
     write_delimited(table, path)
     back = read_delimited(spark, path, MSC_EXTRACT)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, table.collect()), key=repr)
