@@ -160,8 +160,8 @@ def with_demographics(counts: DataFrame) -> DataFrame:
 
 def record_counts(lines: DataFrame) -> DataFrame:
     """Kept enriched lines per distinct record over the whole input, with its demographic fields."""
-    recs = _enriched(lines, None, "received_at")
-    return recs.groupBy("record", *DEMOGRAPHIC_KEYS).count()
+    counts = enriched_records(lines).groupBy("record").count()
+    return with_demographics(counts).select("record", *DEMOGRAPHIC_KEYS, "count")
 
 
 LATE_AFTER_SECONDS = 3600

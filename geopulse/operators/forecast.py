@@ -4,7 +4,7 @@ Each location's hourly arrival counts are reduced to two signals:
 
 * ``recent_level``: an exponentially weighted mean of the hourly counts,
   weight ``(1 - alpha) ** age`` for an hour ``age`` hours before the last
-  hour of the feed, over every hour since the location was first seen
+  complete hour of the feed, over every hour since the location was first seen
   (hours without lines count as zero);
 * ``same_hour_mean``: the mean count at the same hour of day as the target
   hour over the location's history.
@@ -76,17 +76,18 @@ def forecast_next_hour(
 def hourly_load_forecast(
     lines: DataFrame, alpha: float = ALPHA, seasonal_weight: float = SEASONAL_WEIGHT, last_hour: dt.datetime | None = None
 ) -> DataFrame:
-    """Forecast next-hour event counts per location; the history ends at the feed's last hour.
+    """Forecast event counts per location for the hour after the last complete one.
 
-    The last hour is one scalar computed from the hourly table (or given as
-    ``last_hour``); an empty feed gives no rows.
+    The hour of the newest arrival is still filling up, so the history ends
+    before it (or with ``last_hour``, where given).  Locations first seen after that
+    have no row yet; an empty feed gives no rows.
     """
-    hourly = hourly_counts(lines).persist()
+    hourly = hourly_counts(lines)
     if last_hour is None:
-        newest = hourly.agg(F.max("hour")).first()[0]
+        newest = lines.agg(F.floor(F.unix_seconds(F.max("received_at")) / 3600)).first()[0]
         if newest is None:
             return forecast_next_hour(hourly, 0, alpha, seasonal_weight).limit(0)
-        anchor = int(newest)
+        anchor = int(newest) - 1
     else:
         anchor = int(last_hour.replace(tzinfo=last_hour.tzinfo or dt.timezone.utc).timestamp() // 3600)
     return forecast_next_hour(hourly.filter(F.col("hour") <= anchor), anchor, alpha, seasonal_weight)

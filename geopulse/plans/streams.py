@@ -22,8 +22,8 @@ from geopulse.schemas import LINE, MESSAGE
 from geopulse.session import work_dir
 from geopulse.sources.tables import read_table
 from geopulse.streaming import running as R
-from geopulse.sources.streams import replay_files
 from geopulse.streaming.file_replay import delivered_lines, stream_extract_file, write_extract_file
+from geopulse.streaming.live import line_source
 from geopulse.streaming.replay import ArrivalReplay, drain, run_replayed, state_partitions
 from geopulse.streaming.sinks import FileTransport, HttpTransport, SnapshotLog, read_batches, write_batch
 
@@ -300,15 +300,23 @@ def extract_file_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_lines(spark, out)
 
 
-def line_demographic_feed(spark: SparkSession, lines_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
-    """Replay a folder of enriched lines as a stream and publish per-batch demographic documents.
+def line_demographic_feed(
+    spark: SparkSession, draws: DataFrame, root: str, line_micros: int = 500, files_per_batch: int | None = None
+) -> DataFrame:
+    """Send drawn lines (``draw_id, line``) at a steady rate and publish their demographic documents.
 
-    Returns the published rows: ``batch, batch_time, record, lat, lon, sex,
-    age, count, document``.
+    Line n arrives ``n * line_micros`` microseconds after the Unix epoch, and identical records
+    count per 5-second arrival window.  So the result depends neither on
+    the files that hold the lines nor on how many of them a micro-batch takes.
     """
-    transport = FileTransport(f"{root}/delivered")
+    arrival = F.timestamp_micros(F.col("draw_id") * line_micros)
+    sent = draws.select(F.col("draw_id").alias("line_id"), arrival.alias("received_at"), F.col("line").alias("value"))
+    sent.write.parquet(f"{root}/sent")
+    stream = line_source(spark, f"{root}/sent", files_per_trigger=files_per_batch)
     out = f"{root}/published"
-    stream = replay_files(spark, lines_path, files_per_batch)
-    writer = stream.writeStream.foreachBatch(R.micro_batch_demographic_writer(out, transport))
-    drain(writer, f"{root}/checkpoint", state_partitions(spark))
-    return spark.read.parquet(out).drop("batch_id")
+    drain(
+        R.publish_window_records(stream, out, FileTransport(f"{root}/delivered"), "line_demographic_feed"),
+        f"{root}/checkpoint",
+        state_partitions(spark),
+    )
+    return R.window_records(spark, out)

@@ -5,8 +5,8 @@ then one unquoted line per row in ``row_no`` order.  At scale the "file" is
 a folder of ordered chunk files (``chunk=<n>``), each holding a contiguous
 run of lines, so no task ever writes or reads the whole extract.
 
-The stream reads each chunk whole (``wholetext``), one chunk per
-micro-batch, and splits it into lines with their index inside the chunk.
+The stream reads each chunk whole (``wholetext``), many chunks side by side in
+a micro-batch, and splits it into lines with their index inside the chunk.
 A file sink records every delivered line exactly once, also across
 restarts.  Sequence numbers are rebuilt afterwards from the chunk sizes: a
 line's ``seq`` is the number of lines in earlier chunks plus its index.
@@ -26,7 +26,9 @@ from geopulse.streaming.replay import drain, state_partitions
 # Header line of the stored weekly event extract file.
 EXTRACT_HEADER = "dataset;subscriber;TAC;type;timestamp;unix;latitude;longitude"
 
-LINES_PER_CHUNK = 1_000_000
+# Lines that one task holds at a time, and chunks that a micro-batch reads.
+LINES_PER_CHUNK = 100_000
+CHUNKS_PER_BATCH = 10_000
 
 
 def write_extract_file(extract: DataFrame, path: str, lines_per_chunk: int = LINES_PER_CHUNK) -> int:
@@ -56,11 +58,13 @@ def chunk_lines(chunks: DataFrame) -> DataFrame:
     return chunks.select(chunk.alias("chunk"), F.posexplode(complete).alias("idx", "value"))
 
 
-def stream_extract_file(spark: SparkSession, path: str, out: str, checkpoint: str) -> None:
+def stream_extract_file(
+    spark: SparkSession, path: str, out: str, checkpoint: str, chunks_per_batch: int = CHUNKS_PER_BATCH
+) -> None:
     """Deliver every line of the stored file into the sink at ``out``; safe to run again."""
     chunks = (
         spark.readStream.schema(LINE)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", chunks_per_batch)
         .text(path, wholetext=True)
         .select("value", "_metadata")
     )

@@ -51,10 +51,16 @@ def start_live_location_feed(
     transport,
     seed: DataFrame | None = None,
     trigger: str = RUNNING_COUNT_TRIGGER,
+    changed_only: bool = False,
 ) -> StreamingQuery:
-    """Running count per location plus seed, republished as documents after every trigger."""
+    """Running count per location plus seed, republished as documents after every trigger.
+
+    ``changed_only`` leaves out locations without new lines, which suits feeds of very many cells.
+    """
     counts = R.running_counts(lines, track_day=False)
-    writer = R.publish_snapshots(counts, R.live_feed_writer(published, transport, seed))
+    writer = R.publish_snapshots(
+        counts, R.live_feed_writer(published, transport, seed, changed_only=changed_only), changed_only
+    )
     return _start(writer, checkpoint, trigger)
 
 

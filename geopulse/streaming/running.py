@@ -132,8 +132,13 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame:
     return rows.filter(F.col("version") == F.lit(last)).drop("version")
 
 
-def live_feed_writer(path: str, transport, seed: DataFrame | None, name: str = "live_location_feed") -> BatchFn:
-    """Complete mode: publish every location's running count plus seed as a JSON document.
+def live_feed_writer(
+    path: str, transport, seed: DataFrame | None, name: str = "live_location_feed", changed_only: bool = False
+) -> BatchFn:
+    """Publish every location's running count plus seed as a JSON document.
+
+    In complete mode these are all locations, those of the seed included.  With
+    ``changed_only`` (update mode) they are the ones that the batch changed.
 
     Each document goes through ``transport`` with an id derived from the job
     name, batch id and location, so a replayed batch resends the same ids.
@@ -144,7 +149,7 @@ def live_feed_writer(path: str, transport, seed: DataFrame | None, name: str = "
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         counts = snapshot.select("location", "count")
         if seed is not None:
-            counts = seed_counts(counts, seed)
+            counts = add_seed(counts, seed) if changed_only else seed_counts(counts, seed)
         rows = counts.select(
             "location",
             location_lat("location").alias("lat"),
@@ -230,31 +235,3 @@ def shown_counts(seed: DataFrame | None = None, min_count: int | None = None, bl
         return out if blocklist is None else C.exclude_keys(out, blocklist)
 
     return shown
-
-
-def micro_batch_demographic_writer(out: str, transport, name: str = "line_demographic_feed"):
-    """``foreachBatch`` for a bare line stream: identical records counted per micro-batch.
-
-    Lines carry no arrival time, so the micro-batch is the batch: counts
-    restart every batch, stamped with the batch's processing time.  Each
-    distinct record of a batch becomes one demographic document.
-    """
-
-    def publish(lines: DataFrame, batch_id: int) -> None:
-        counts = C.record_counts(lines)
-        rows = counts.select(
-            F.lit(batch_id).cast("bigint").alias("batch"),
-            F.current_timestamp().alias("batch_time"),
-            "record",
-            *C.DEMOGRAPHIC_KEYS,
-            "count",
-            demographic_document("lat", "lon", "sex", "age", "count", report_time()).alias("document"),
-            document_id(F.lit(name), F.lit(batch_id), "record").alias("doc_id"),
-        ).persist()
-        try:
-            transport.send(rows, batch_id)
-            write_batch(rows.drop("doc_id"), out, batch_id)
-        finally:
-            rows.unpersist()
-
-    return publish

@@ -47,6 +47,18 @@ def test_extract_file_replay_over_many_chunks(spark):
     assert lines == len(expected) and got == expected
 
 
+def test_extract_file_replay_resumes_midway(spark):
+    root = work_dir(spark, "test-file-resume")
+    lines = write_extract_file(_extract(spark), f"{root}/file", lines_per_chunk=2)
+    rows = spark.read.text(f"{root}/file")
+    for half in (rows.where("chunk < 3"), rows.where("chunk >= 3")):  # the second run finds the rest of the file
+        ordered = half.repartition("chunk").sortWithinPartitions("chunk")
+        ordered.write.mode("append").partitionBy("chunk").text(f"{root}/watched")
+        stream_extract_file(spark, f"{root}/watched", f"{root}/out", f"{root}/ckpt", chunks_per_batch=2)
+    got = delivered_lines(spark, f"{root}/out")
+    assert sorted(r.seq for r in got.collect()) == list(range(lines))
+
+
 def test_feed_builders_pair_by_position_and_encode_nulls(spark):
     events = _extract(spark)
     profiles = spark.createDataFrame(

@@ -48,6 +48,38 @@ def test_live_feed_and_log_follow_new_files(spark):
     assert {r.location: r["count"] for r in logged.collect()} == {"a;0": 3, "b;0": 1}
 
 
+def test_live_feed_of_changed_locations(spark):
+    root = work_dir(spark, "test-live-changed")
+    landing, t0 = f"{root}/landing", dt.datetime(2026, 9, 14, 12, 0, 0)
+    seed = spark.createDataFrame([("a;0", 10), ("z;0", 5)], "location string, count bigint")
+    _land(spark, landing, [(1, t0, f"{PREFIX};a;0"), (2, t0, f"{PREFIX};b;0")])
+    feed = live.start_live_location_feed(
+        live.line_source(spark, landing), f"{root}/ckpt", f"{root}/published", FileTransport(f"{root}/docs"), seed,
+        changed_only=True,
+    )
+    try:
+        feed.processAllAvailable()
+        _land(spark, landing, [(3, t0, f"{PREFIX};a;0")])
+        feed.processAllAvailable()
+    finally:
+        feed.stop()
+    rows = read_batches(spark, f"{root}/published").collect()
+    assert sorted((r.batch_id, r.location, r["count"]) for r in rows) == [(0, "a;0", 11), (0, "b;0", 1), (1, "a;0", 12)]
+
+
+def test_sent_lines_count_alike_from_any_files(spark):
+    # Made-up records; one line a second fills six windows.
+    tail = "1052.0;F;34.0;1;0;0;12.5;1.0"
+    draws = [(i, f"{PREFIX};47.{i % 2};19.2;{tail}") for i in range(30)]
+    results = []
+    for files, per_batch in ((1, None), (8, 3)):
+        frame = spark.createDataFrame(draws, "draw_id bigint, line string").repartition(files)
+        got = streams.line_demographic_feed(spark, frame, work_dir(spark, "test-sent"), 1_000_000, per_batch)
+        results.append(sorted((str(r.batch_start), r.lat, r["count"]) for r in got.collect()))
+    assert results[0] == results[1] and len(results[0]) == 12
+    assert {count for _, _, count in results[0]} == {2, 3}
+
+
 def test_live_demographic_feed(spark):
     root = work_dir(spark, "test-live-demo")
     landing = f"{root}/landing"

@@ -156,7 +156,8 @@ def test_forecast_matches_dense_brute_force(spark):
 
     frame = pd.DataFrame(rows, columns=["ts", "sub", "loc"])
     frame["hour"] = frame["ts"].map(lambda t: int(t.replace(tzinfo=dt.timezone.utc).timestamp() // 3600))
-    last = frame["hour"].max()
+    last = frame["hour"].max() - 1  # the newest hour is still filling up
+    frame = frame[frame["hour"] <= last]
     target_hod = (last + 1) % 24
     for loc, group in frame.groupby("loc"):
         counts = group.groupby("hour").size()
@@ -226,7 +227,7 @@ def test_top_locations_within_error(spark, scale, request):
     assert all(loc in listed for loc, c in exact.items() if c > kth + 0.002 * n)
 
 
-def test_forecast_beats_persistence_on_held_out_hours(spark, large_dir):
+def test_forecast_beats_simple_ones_on_held_out_hours(spark, large_dir):
     from geopulse.operators.forecast import forecast_next_hour, hourly_counts
 
     feed = read_table(spark, large_dir, "event_feed")
@@ -234,16 +235,18 @@ def test_forecast_beats_persistence_on_held_out_hours(spark, large_dir):
     last = hourly.agg(F.max("hour")).first()[0]
     actual = {(r.location, r.hour): r.n for r in hourly.collect()}
     locations = {loc for loc, _ in actual}
-    forecast_error = persistence_error = 0.0
-    for target in range(last - 11, last + 1):
+    forecast_error = same_hour_error = persistence_error = 0.0
+    for target in range(last - 12, last):  # complete hours
         history = hourly.filter(F.col("hour") < target)
-        predicted = {r.location: r.forecast for r in forecast_next_hour(history, target - 1).collect()}
+        predicted = {r.location: r for r in forecast_next_hour(history, target - 1).collect()}
         for loc in locations:
             seen = actual.get((loc, target), 0)
-            forecast_error += abs(predicted.get(loc, 0.0) - seen)
-            persistence_error += abs(actual.get((loc, target - 1), 0) - seen)
+            row = predicted.get(loc)
+            forecast_error += ((row.forecast if row else 0.0) - seen) ** 2
+            same_hour_error += (((row.same_hour_mean or 0.0) if row else 0.0) - seen) ** 2
+            persistence_error += (actual.get((loc, target - 1), 0) - seen) ** 2
     hourly.unpersist()
-    assert forecast_error < persistence_error
+    assert forecast_error < min(same_hour_error, persistence_error)
 
 
 def test_hotspots_on_feed_keep_every_event(spark, medium_dir):

@@ -162,6 +162,18 @@ def test_demographic_feed_equals_window_counts(spark, odd_dir):
     assert list(doc) == ["location", "sex", "age", "timestamp", "count"]
 
 
+def test_every_published_row_has_one_document(spark, odd_dir):
+    sent = T.post_documents(spark, odd_dir).collect()
+    assert len({(r.feed, r.batch_id, r.doc_id) for r in sent}) == len(sent)
+    places = [r for r in sent if r.feed == "location"]
+    last = max(r.batch_id for r in places)
+    counts = sorted(json.loads(r.document)["count"] for r in places if r.batch_id == last)
+    assert counts == sorted(r["count"] for r in Q.seeded_counts(spark, odd_dir).collect())
+    # A window's record keeps its id over all batches.
+    records = {r.doc_id for r in sent if r.feed == "demographic"}
+    assert len(records) == Q.batch_record_counts(spark, odd_dir).count()
+
+
 def test_event_ingest_stream_equals_batch(spark, odd_dir):
     streamed = T.event_line_ingest(spark, odd_dir)
     from geopulse.functions import lines as L
