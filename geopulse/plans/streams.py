@@ -1,9 +1,9 @@
 """Named streaming jobs over a data folder.
 
-Each job lands its input table once, replays it into a watched folder one
-arrival batch at a time (one batch per UTC day unless stated), runs the
-streaming query on every batch with a restart from its checkpoint in
-between, and returns what its sink wrote.  Working folders are new
+Each job replays its input table into a watched folder one arrival batch at
+a time (one batch per UTC day unless stated), runs the streaming query on
+every batch with a restart from its checkpoint in between, and returns what
+its sink wrote.  Working folders are new
 folders under the session's checkpoint root.
 """
 
@@ -31,7 +31,7 @@ from geopulse.streaming.sinks import FileTransport, HttpTransport, SnapshotLog,
 def _daily_replay(spark: SparkSession, data_dir: str, table: str, purpose: str, at: str = "received_at"):
     root = work_dir(spark, purpose)
     rows = read_table(spark, data_dir, table)
-    return root, ArrivalReplay(spark, rows, utc_day(at), f"{root}/replay")
+    return root, ArrivalReplay(spark, rows, utc_day(at), f"{root}/replay", at)
 
 
 # -- running location counts ----------------------------------------------------

@@ -1,9 +1,8 @@
 """Replay a stored table into a watched folder as arrival batches, and drain streams.
 
 A streaming job reads a folder of files.  To run one over a stored table
-with a known batching (one batch per UTC day of arrival, say), the table is
-written once into a landing area partitioned by batch key, and each batch is
-released into the watched folder only when the previous one has been
+with a known batching (one batch per UTC day of arrival, say), each batch is
+written into the watched folder only when the previous one has been
 processed.  The streaming query is run with ``availableNow`` after every
 release, so each release becomes exactly one micro-batch, and every batch
 after the first starts from the checkpoint left by the previous run, the
@@ -19,34 +18,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-BATCH_KEY = "batch_key"
-
-
 class ArrivalReplay:
-    """A table landed once, partitioned by batch key, and released batch by batch.
+    """A stored table released batch by batch into the folder ``root/watch``.
 
-    ``root`` must be a new folder; the replay writes ``landing`` and
-    ``watch`` under it.
+    ``batch_key`` names the batch of a row and ``at`` its arrival time.  ``root`` must be a new folder.
     """
 
-    def __init__(self, spark: SparkSession, rows: DataFrame, batch_key: Column, root: str):
+    def __init__(self, spark: SparkSession, rows: DataFrame, batch_key: Column, root: str, at: str = "received_at"):
         self.spark = spark
         self.schema = rows.schema
-        self.landing = f"{root}/landing"
+        self.rows = rows
+        self.batch_key = batch_key
+        self.at = at
         self.watch = f"{root}/watch"
-        keyed = rows.withColumn(BATCH_KEY, batch_key)
-        self.landed = keyed.schema
-        keyed.write.partitionBy(BATCH_KEY).parquet(self.landing)
-        landed = spark.read.schema(self.landed).parquet(self.landing)
-        # One value per batch: bounded by the number of batches, not by rows.
-        self.keys = sorted(r[0] for r in landed.select(BATCH_KEY).distinct().collect())
+        # One row per batch: bounded by the number of batches, not by rows.
+        spans = rows.groupBy(batch_key.alias("key")).agg(
+            F.unix_micros(F.min(at)).alias("first"), F.unix_micros(F.max(at)).alias("last")
+        )
+        self.spans = {r["key"]: (r["first"], r["last"]) for r in spans.collect()}
+        self.keys = sorted(self.spans, key=lambda k: (k is None, k))
         self.keys = self.keys or [None]  # an empty table is one batch without rows
 
     def release(self, key) -> None:
-        """Append one batch's rows to the watched folder."""
-        landed = self.spark.read.schema(self.landed).parquet(self.landing)
-        batch = landed.filter(F.col(BATCH_KEY) == F.lit(key)).drop(BATCH_KEY)
-        batch.select(*self.schema.names).write.mode("append").parquet(self.watch)
+        """Append one batch's rows to the watched folder.
+
+        The batch's span of arrival times lets the scan skip what other batches hold.
+        """
+        batch = self.rows.where(self.batch_key.eqNullSafe(F.lit(key)))
+        first, last = self.spans.get(key, (None, None))
+        if first is not None:
+            batch = batch.where(F.col(self.at).between(*(F.timestamp_micros(F.lit(t)) for t in (first, last))))
+        batch.write.mode("append").parquet(self.watch)
 
     def batches(self) -> Iterator:
         """Release batches in key order, yielding each key after its release."""
