@@ -31,7 +31,7 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that a large share of their source repeats."""
+    """All documents, without the lines that over a thousandth of their source repeats."""
     return _measured(drop_frequent_lines(docs))
 
 

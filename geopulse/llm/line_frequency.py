@@ -1,8 +1,9 @@
 """Boilerplate lines by how much of a site repeats them.
 
-Menus, notices and footers stand on a large share of one site's pages.  A line
-is dropped where the share of the site's pages that hold it exceeds a ratio, so
-large and small sites are treated alike.
+Menus, notices, footers and pasted passages stand on many of one site's pages,
+but often only in one part of the site.  A line is dropped where the share of
+the site's pages that hold it exceeds a small ratio, so large and small sites
+are treated alike.
 
 A site with L distinct lines per page on average has at most ``L / max_ratio``
 such lines.  They fit in one array per site, and pages are cleaned by a join
@@ -22,7 +23,7 @@ def _line_hash(line: Column) -> Column:
 
 
 def frequent_lines(
-    docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 3
+    docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.001, min_pages: int = 3
 ) -> DataFrame:
     """Per site the hashes of lines on more than ``max_ratio`` of its pages: (site, dropped).
 
@@ -54,7 +55,7 @@ def drop_frequent_lines(
     docs: DataFrame,
     site: str = "source",
     text: str = "text",
-    max_ratio: float = 0.1,
+    max_ratio: float = 0.001,
     min_pages: int = 3,
     counted: str | None = None,
 ) -> DataFrame:

@@ -30,7 +30,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the lines that a large share of their source's documents repeat."""
+    """Documents without the lines that over a thousandth of their source's documents repeat."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return drop_frequent_lines(docs, counted="dropped_lines")
 

@@ -63,6 +63,23 @@ def test_boilerplate_goes_by_share_of_the_site(spark):
     assert got[0].asDict().keys() == {"doc_id", "text", "source", "kept", "cut"}
 
 
+def test_lines_and_passages_that_a_small_part_of_a_site_repeats_are_cut(spark):
+    # Made-up pages: two sites of 400, and repeats on 20 and 3 pages of one, on 3 of each, and on 2 of each.
+    passage = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    repeats = {"footer": {"a": 20}, passage("in"): {"a": 3}, passage("both"): {"a": 3, "b": 3}, passage("over"): {"a": 2, "b": 2}}
+    rows = []
+    for site in "a", "b":
+        for i in range(400):
+            lines = [line for line, pages in repeats.items() if i < pages.get(site, 0)]
+            rows.append((len(rows), "\n".join([f"body {site} {i}", *lines]), site, "?"))
+    got = drop_frequent_lines(spark.createDataFrame(rows, DOCS), counted="cut").collect()
+    left = [line for r in got for line in r.text.split("\n")]
+    assert {line: left.count(line) for line in repeats} == {
+        "footer": 0, passage("in"): 0, passage("both"): 0, passage("over"): 4  # too few pages of either site
+    }
+    assert sum(r.cut for r in got) == 20 + 3 + 6 and sum(line.startswith("body") for line in left) == 800
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
