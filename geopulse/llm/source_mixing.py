@@ -16,17 +16,16 @@ from __future__ import annotations
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.llm.tables import stored, word_count
 
 #: More patterns than this point to a column that isn't a source, such as an address per document.
 MAX_PATTERNS = 200_000
-#: Buckets of the seeded order in each pattern; only the bucket at the cut is sorted by document.
-BUCKETS = 1 << 16
-#: Times that the gap left at the cut is filled by the best-fitting document.
-FILLS = 3
+#: The seeded order of a pattern has 2^16 buckets, by the upper bits of the rank; only the bucket at a cut is sorted.
+BUCKET_SHIFT = 48
+LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
 def cycled_weights(sources: Iterable[str | None], cycle: tuple[float, ...] = (3, 1, 2)) -> dict[str | None, float]:
@@ -103,45 +102,120 @@ def route_words(
     return taken
 
 
-def _chosen_extra(sized: DataFrame, extra: DataFrame) -> DataFrame:
-    """Ids of whole documents that are read once more, near ``extra`` words in each pattern.
+def _read_once_more(sized: DataFrame, extra: dict[int, float]) -> dict[int, list[tuple[int, int, float]]]:
+    """Ranges of the seeded order that are read once more, near ``extra`` words in each pattern.
 
-    ``sized``: (pattern, key, size, rank), rank a seeded hash.  ``extra``:
-    (pattern, extra).  Documents come in the order of rank up to the cut; then
-    the gap is filled by the documents that fit it best.
+    ``sized`` has (pattern, size, rank), rank a seeded hash.  A range (first,
+    last, longest) stands for the documents of these ranks with at most
+    ``longest`` words.  Documents are taken in the order of rank; one that is
+    longer than what is left is passed over, until none fits.  Last, the
+    shortest of the others is added where that brings the sum nearer.
     """
-    bucket = F.pmod(F.shiftrightunsigned("rank", 20), F.lit(BUCKETS))
-    ranked = sized.withColumn("bucket", bucket)
-    running = Window.partitionBy("pattern").orderBy("bucket")
-    cuts = stored(
-        ranked.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"))
-        .withColumn("upto", F.sum("words").over(running))
-        .join(F.broadcast(extra), "pattern")
-        .where("upto > extra AND upto - words <= extra")
-        .groupBy("pattern").agg(F.min_by(F.struct("bucket", (F.col("extra") - F.col("upto") + F.col("words")).alias("need")), "bucket").alias("cut"))
-        .select("pattern", "cut.*").withColumnRenamed("bucket", "cut"),
-        "mix-cuts",
+    spark = sized.sparkSession
+    ranges: dict = {p: [] for p in extra}
+    left = {p: words for p, words in extra.items() if words >= 1}
+    first = dict.fromkeys(left, LOWEST)
+    open_ = set(left)
+    while open_:
+        gaps = spark.createDataFrame([(p, first[p], left[p]) for p in open_], "pattern long, first long, gap double")
+        rest = sized.join(F.broadcast(gaps), "pattern").where("rank >= first AND size <= gap").withColumn(
+            "bucket", F.shiftright("rank", BUCKET_SHIFT)
+        )
+        sums = rest.groupBy("pattern", "gap", "bucket").agg(F.sum("size").alias("words"))
+        full = _filled(sums, "bucket", F.lit(0)).collect()
+        for r in full:
+            if r["stop"] is None:  # all that is short enough fits
+                ranges[r["pattern"]].append((first[r["pattern"]], HIGHEST, left[r["pattern"]]))
+                left[r["pattern"]] -= r["filled"]
+        cut = [(r["pattern"], r["stop"], r["filled"]) for r in full if r["stop"] is not None]
+        open_ = set()
+        if cut:
+            at = spark.createDataFrame(cut, "pattern long, bucket long, before long")
+            units = rest.join(F.broadcast(at), ["pattern", "bucket"]).groupBy("pattern", "gap", "before", "rank").agg(
+                F.sum("size").alias("words")
+            )
+            for r in _filled(units, "rank", F.col("before")).collect():
+                p = r["pattern"]
+                if r["stop"] > LOWEST:
+                    ranges[p].append((first[p], r["stop"] - 1, left[p]))
+                left[p] -= r["filled"]
+                first[p] = r["stop"] + 1
+                if left[p] >= 1 and r["stop"] < HIGHEST:
+                    open_.add(p)
+
+    short = [(p, ranges[p], words) for p, words in left.items() if words >= 1]
+    if short:
+        gaps = spark.createDataFrame(short, f"pattern long, {RANGES}, gap double")
+        nearer = (
+            sized.join(F.broadcast(gaps), "pattern").where("size > 0 AND size < 2 * gap").where(~_within_ranges())
+            .groupBy("pattern", "gap", "rank").agg(F.sum("size").alias("words"), F.max("size").alias("size"))
+            .where("abs(gap - words) < gap")
+            .groupBy("pattern").agg(F.min_by(F.struct("rank", "size"), F.struct(F.abs(F.col("gap") - F.col("words")), "rank")).alias("b"))
+        )
+        for r in nearer.collect():
+            ranges[r["pattern"]].append((r["b"]["rank"], r["b"]["rank"], float(r["b"]["size"])))
+    return ranges
+
+
+def _filled(sums: DataFrame, order: str, before: Column) -> DataFrame:
+    """Where the running sum of each pattern passes its gap, if it does, and the sum up to there: (pattern, stop, filled)."""
+    upto = before + F.sum("words").over(Window.partitionBy("pattern").orderBy(order))
+    return sums.withColumn("before", before).withColumn("upto", upto).groupBy("pattern").agg(
+        F.min(F.when(F.col("upto") > F.col("gap"), F.col(order))).cast("long").alias("stop"),
+        F.greatest(F.max("before"), F.max(F.when(F.col("upto") <= F.col("gap"), F.col("upto")))).cast("long").alias("filled"),
     )
-    joined = ranked.join(F.broadcast(extra), "pattern").join(F.broadcast(cuts), "pattern", "left")
-    whole = joined.where("extra > 0 AND (cut IS NULL OR bucket < cut)").select("pattern", "key", "size")
-    within = Window.partitionBy("pattern").orderBy("rank", "key")
-    part = (
-        joined.where("bucket = cut").withColumn("upto", F.sum("size").over(within)).where("upto <= need")
-        .select("pattern", "key", "size")
+
+
+RANGES = "ranges array<struct<first: long, last: long, longest: double>>"
+
+
+def _within_ranges() -> Column:
+    return F.exists(
+        "ranges", lambda r: F.col("rank").between(r["first"], r["last"]) & (F.col("size") <= r["longest"])
     )
-    chosen = stored(whole.unionByName(part), "mix-chosen")
-    for _ in range(FILLS):
-        got = chosen.groupBy("pattern").agg(F.sum("size").alias("got"))
-        gaps = extra.join(got, "pattern", "left").select("pattern", (F.col("extra") - F.coalesce("got", F.lit(0))).alias("gap"))
-        best = (
-            sized.join(F.broadcast(gaps), "pattern").where("size > 0 AND abs(gap - size) < gap")
-            .join(chosen.select("pattern", "key"), ["pattern", "key"], "left_anti")
-            .groupBy("pattern")
-            .agg(F.min_by(F.struct("key", "size"), F.struct(F.abs(F.col("gap") - F.col("size")), "rank", "key")).alias("b"))
-            .select("pattern", "b.*")
-        )
-        chosen = stored(chosen.unionByName(best), "mix-chosen")
-    return chosen.select("pattern", "key").distinct()
+
+
+def _measures(docs: DataFrame, key: str, text: str, sources: str, seed: int) -> list[Column]:
+    """Size, sources, pattern and rank of each document; only rows with equal key and text share a rank."""
+    kind = docs.schema[sources].dataType.simpleString()
+    named = F.col(sources) if kind.startswith("array") else F.array(F.col(sources))
+    members = F.array_sort(F.array_distinct(F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(None).cast("string")))))
+    return [
+        word_count(F.col(text)).alias("size"),
+        members.alias("sources"),
+        F.xxhash64(F.to_json(members, {"ignoreNullFields": "false"}), F.lit(0)).alias("pattern"),
+        F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("rank"),
+    ]
+
+
+def _routes(sized: DataFrame, sources: str, share: float, max_copies: int, weights: Callable) -> DataFrame:
+    """How the mix reads each pattern: (pattern, source_size, target, base, ranges)."""
+    table = sized.groupBy("pattern", "sources").agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
+    if len(table) > MAX_PATTERNS:
+        raise ValueError(f"{sources} has over {MAX_PATTERNS} sets of sources; mix by a coarser column")
+    sizes = {tuple(r["sources"]): r["size"] for r in table}
+    held: dict = defaultdict(int)
+    for pattern, size in sizes.items():
+        for s in pattern:
+            held[s] += size
+    given = weights(held)
+    targets = capped_shares(share * sum(sizes.values()), given, {s: max_copies * n for s, n in held.items()})
+    taken = route_words(sizes, targets, max_copies)
+
+    base = {r["pattern"]: int(taken[tuple(r["sources"])] // r["size"]) if r["size"] else 1 for r in table}
+    more = _read_once_more(
+        sized, {r["pattern"]: max(0.0, taken[tuple(r["sources"])] - base[r["pattern"]] * r["size"]) for r in table}
+    )
+    plan = [
+        (r["pattern"], sum(held[s] for s in r["sources"]), float(sum(targets[s] for s in r["sources"])),
+         base[r["pattern"]], more[r["pattern"]])
+        for r in table
+    ]
+    return sized.sparkSession.createDataFrame(plan, f"pattern long, source_size long, target double, base int, {RANGES}")
+
+
+def _copies() -> Column:
+    return F.col("base") + F.when(_within_ranges(), 1).otherwise(0)
 
 
 def mix_sources(
@@ -162,43 +236,12 @@ def mix_sources(
     its own.  ``source_size`` and ``target`` sum over the sources of the document.
     ``size`` counts words; a null text has none and is copied as its pattern
     is.  Every document has a row, copies 0 included, and reruns with the same
-    seed agree.  Rows that repeat a key are chosen together.
+    seed agree.  Rows that repeat both key and text are chosen together.
     """
-    kind = docs.schema[sources].dataType.simpleString()
-    named = F.col(sources) if kind.startswith("array") else F.array(F.col(sources))
-    sized = stored(
-        docs.select(
-            F.col(key).alias("key"), word_count(F.col(text)).alias("size"),
-            F.array_sort(F.array_distinct(F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(None).cast("string"))))).alias("sources"),
-            F.xxhash64(F.lit(seed), F.col(key)).alias("rank"),
-        ).withColumn("pattern", F.xxhash64(F.to_json("sources", {"ignoreNullFields": "false"}), F.lit(0))),
-        "mix-sizes",
-    )
-    table = sized.groupBy("pattern", "sources").agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
-    if len(table) > MAX_PATTERNS:
-        raise ValueError(f"{sources} has over {MAX_PATTERNS} sets of sources; mix by a coarser column")
-    sizes = {tuple(r["sources"]): r["size"] for r in table}
-    held: dict = defaultdict(int)
-    for pattern, size in sizes.items():
-        for s in pattern:
-            held[s] += size
-    given = weights(held)
-    targets = capped_shares(share * sum(sizes.values()), given, {s: max_copies * n for s, n in held.items()})
-    taken = route_words(sizes, targets, max_copies)
-
-    plan = []
-    for r in table:
-        p = tuple(r["sources"])
-        copies = int(taken[p] // r["size"]) if r["size"] else 1
-        plan.append((r["pattern"], sum(held[s] for s in p), float(sum(targets[s] for s in p)), copies,
-                     max(0.0, taken[p] - copies * r["size"])))
-    spark = docs.sparkSession
-    routes = spark.createDataFrame(plan, "pattern long, source_size long, target double, base int, extra double")
-    more = _chosen_extra(sized, routes.where("extra >= 1").select("pattern", "extra"))
-    copies = F.col("base") + F.when(F.col("more"), 1).otherwise(0)
+    sized = stored(docs.select(F.col(key).alias("key"), *_measures(docs, key, text, sources, seed)), "mix-sizes")
+    routes = _routes(sized, sources, share, max_copies, weights)
     return (
-        sized.join(F.broadcast(routes), "pattern")
-        .join(more.withColumn("more", F.lit(True)), ["pattern", "key"], "left")
-        .select(F.col("key").alias(key), "size", "source_size", "target", copies.alias("copies"),
-                (copies * F.col("size")).cast("long").alias("taken"))
+        sized.join(F.broadcast(routes), "pattern").withColumn("copies", _copies())
+        .select(F.col("key").alias(key), "size", "source_size", "target", "copies",
+                (F.col("copies") * F.col("size")).cast("long").alias("taken"))
     )

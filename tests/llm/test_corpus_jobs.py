@@ -123,6 +123,17 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert sorted(mixed.collect()) == sorted(mix_sources(docs.repartition(7)).collect())
 
 
+def test_a_long_document_does_not_end_the_choice(spark):
+    # Half of each source's words are wanted; one document holds a quarter of them, wherever it comes in the order.
+    names = [f"s{i}" for i in range(12)]
+    rows = [(i * 101 + j, "w " * (3000 if j == 0 else 90), s, "?") for i, s in enumerate(names) for j in range(101)]
+    mixed = mix_sources(spark.createDataFrame(rows, DOCS), share=0.5, weights=lambda held: dict.fromkeys(held, 1.0))
+    got = mixed.collect()
+    for i in range(len(names)):
+        own = [r for r in got if r.doc_id // 101 == i]
+        assert own[0].target == 6000 and abs(sum(r.taken for r in own) - 6000) <= 45
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # Made-up messages; 4 answers 2, and 9 answers a message that is missing.
     rows = [(1, 1, None, 0.0), (1, 2, 1, 1.0), (1, 3, 1, 5.0), (1, 4, 2, 9.0), (1, 9, 8, 2.0), (2, 1, 2, 1.0), (2, 2, 1, 1.0)]
