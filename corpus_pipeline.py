@@ -18,7 +18,7 @@ from geopulse.llm.line_frequency import drop_frequent_lines
 from geopulse.llm.near_dedup import near_duplicates
 from geopulse.llm.piece_index import encode_pieces
 from geopulse.llm.queries import TOXIC_FROM, piece_model, toxic_model
-from geopulse.llm.source_mixing import mix_sources
+from geopulse.llm.source_mixing import read_mixed
 from geopulse.llm.tables import matched, stored
 from geopulse.llm.toxicity import score_toxicity
 from geopulse.sources.tables import read_table
@@ -42,8 +42,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix reads, one row for each time it reads them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    return read_mixed(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

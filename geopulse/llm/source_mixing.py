@@ -147,7 +147,8 @@ def _read_once_more(sized: DataFrame, extra: dict[int, float]) -> dict[int, list
     if short:
         gaps = spark.createDataFrame(short, f"pattern long, {RANGES}, gap double")
         nearer = (
-            sized.join(F.broadcast(gaps), "pattern").where("size > 0 AND size < 2 * gap").where(~_within_ranges())
+            sized.join(F.broadcast(gaps), "pattern").where("size > 0 AND size < 2 * gap")
+            .where(~_within(F.col("ranges"), F.col("rank"), F.col("size")))
             .groupBy("pattern", "gap", "rank").agg(F.sum("size").alias("words"), F.max("size").alias("size"))
             .where("abs(gap - words) < gap")
             .groupBy("pattern").agg(F.min_by(F.struct("rank", "size"), F.struct(F.abs(F.col("gap") - F.col("words")), "rank")).alias("b"))
@@ -169,10 +170,8 @@ def _filled(sums: DataFrame, order: str, before: Column) -> DataFrame:
 RANGES = "ranges array<struct<first: long, last: long, longest: double>>"
 
 
-def _within_ranges() -> Column:
-    return F.exists(
-        "ranges", lambda r: F.col("rank").between(r["first"], r["last"]) & (F.col("size") <= r["longest"])
-    )
+def _within(ranges: Column, rank: Column, size: Column) -> Column:
+    return F.exists(ranges, lambda r: rank.between(r["first"], r["last"]) & (size <= r["longest"]))
 
 
 def _measures(docs: DataFrame, key: str, text: str, sources: str, seed: int) -> list[Column]:
@@ -214,8 +213,8 @@ def _routes(sized: DataFrame, sources: str, share: float, max_copies: int, weigh
     return sized.sparkSession.createDataFrame(plan, f"pattern long, source_size long, target double, base int, {RANGES}")
 
 
-def _copies() -> Column:
-    return F.col("base") + F.when(_within_ranges(), 1).otherwise(0)
+def _copies(base: Column, ranges: Column, rank: Column, size: Column) -> Column:
+    return base + F.when(_within(ranges, rank, size), 1).otherwise(0)
 
 
 def mix_sources(
@@ -240,8 +239,35 @@ def mix_sources(
     """
     sized = stored(docs.select(F.col(key).alias("key"), *_measures(docs, key, text, sources, seed)), "mix-sizes")
     routes = _routes(sized, sources, share, max_copies, weights)
+    copies = _copies(F.col("base"), F.col("ranges"), F.col("rank"), F.col("size"))
     return (
-        sized.join(F.broadcast(routes), "pattern").withColumn("copies", _copies())
+        sized.join(F.broadcast(routes), "pattern").withColumn("copies", copies)
         .select(F.col("key").alias(key), "size", "source_size", "target", "copies",
                 (F.col("copies") * F.col("size")).cast("long").alias("taken"))
     )
+
+
+def read_mixed(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    sources: str = "source",
+    share: float = 1.5,
+    max_copies: int = 2,
+    weights: Callable[[Iterable[str | None]], dict[str | None, float]] = cycled_weights,
+    seed: int = 20,
+) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` with the same settings reads it.
+
+    Copies are found from the row itself, without a join on ``key``, so null
+    and repeated keys are rows like any other.
+    """
+    sized = stored(docs.select(*_measures(docs, key, text, sources, seed)), "mix-sizes")
+    routes = _routes(sized, sources, share, max_copies, weights).select(F.struct("pattern", "base", "ranges").alias("_route"))
+    m, route = F.col("_measures"), F.col("_route")
+    return (
+        docs.withColumn("_measures", F.struct(*_measures(docs, key, text, sources, seed)))
+        .join(F.broadcast(routes), m["pattern"] == route["pattern"])
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), _copies(route["base"], route["ranges"], m["rank"], m["size"]))))
+        .select(*docs.columns)
+    )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_by_weight
 from geopulse.llm import near_dedup
 from geopulse.llm.components import connected_components
 from geopulse.llm.near_dedup import near_duplicates
@@ -134,6 +136,20 @@ def test_a_long_document_does_not_end_the_choice(spark):
         assert own[0].target == 6000 and abs(sum(r.taken for r in own) - 6000) <= 45
 
 
+def test_null_and_repeated_ids_are_read_as_often_as_the_mix_says(spark):
+    # Made-up rows: ids that are null, ids that stand on two texts or in two sources, and a row that is there twice.
+    rows = [(None if i % 3 == 0 else i // 2, f"t{i} " + "w " * (i % 7), "ab"[i % 2], "?") for i in range(200)]
+    docs = spark.createDataFrame([*rows, (7, "same row", "a", "?"), (7, "same row", "a", "?")], DOCS)
+    said = Counter()
+    for r in mix_sources(docs).collect():
+        said[r.doc_id, r["size"]] += r.copies
+    mixed = mix_by_weight(spark, docs, "")
+    got = mixed.collect()
+    assert Counter((r.doc_id, len(r.text.split())) for r in got) == +said and mixed.columns == docs.columns
+    assert max(Counter(r.text for r in got if r.text != "same row").values()) == 2
+    assert any(r.doc_id is None for r in got)
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # Made-up messages; 4 answers 2, and 9 answers a message that is missing.
     rows = [(1, 1, None, 0.0), (1, 2, 1, 1.0), (1, 3, 1, 5.0), (1, 4, 2, 9.0), (1, 9, 8, 2.0), (2, 1, 2, 1.0), (2, 2, 1, 1.0)]
