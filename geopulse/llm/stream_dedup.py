@@ -22,6 +22,8 @@ from geopulse.llm.tables import stored
 from geopulse.session import work_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Longer than any file has existed, so none is too old to be read.
+MAX_FILE_AGE = "73000d"
 ENTRY = "digest string, keep_id long, located_in string, copies long, batch long"
 
 
@@ -59,7 +61,11 @@ def follow_texts(
         session.conf.set(name, value)
     schema = T.StructType([f for f in spark.read.parquet(path).schema if f.name in (key, text)])
     pattern = f"{path[:-1]}[{path[-1]}]"  # as a pattern, the path may also be a single file
-    rows = session.readStream.schema(schema).option("maxBytesPerTrigger", str(max_bytes)).parquet(pattern)
+    rows = (
+        session.readStream.schema(schema).option("maxBytesPerTrigger", str(max_bytes))
+        # By default, new files that are dated a week before the newest one read are ignored.
+        .option("maxFileAge", MAX_FILE_AGE).parquet(pattern)
+    )
     entries = (
         rows.select(
             digest(F.coalesce(F.col(text), F.lit(""))).alias("digest"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,19 @@ def test_new_files_join_the_texts_seen_before(spark):
     assert got == {(2, 2), (1, 1), (1, 2)}
 
 
+def test_new_files_with_an_old_date_are_read(spark):
+    path, folder = work_dir(spark, "test-dated"), work_dir(spark, "test-state")
+    table(spark, ["a", "b"]).write.parquet(path)
+    assert exact_duplicates(spark, path, folder=folder).count() == 2
+    local = Path(path.removeprefix("file:"))
+    before = set(local.glob("*.parquet"))
+    table(spark, ["c", "a"]).write.mode("append").parquet(path)
+    for file in set(local.glob("*.parquet")) - before:
+        os.utime(file, (1e9, 1e9))
+    got = exact_duplicates(spark, path, folder=folder).select("doc_id", "group_size").collect()
+    assert sorted(map(tuple, got)) == [(0, 1), (0, 2), (1, 1), (1, 2)]
+
+
 def test_shares_stop_at_their_caps():
     got = capped_shares(90, {"a": 3, "b": 1, "c": 2}, {"a": 20, "b": 100, "c": 100})
     assert got == {"a": 20, "b": pytest.approx(70 / 3), "c": pytest.approx(140 / 3)}
