@@ -7,16 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopulse.llm.byte_pairs import decode_bytes, encode_bytes
 from geopulse.llm.language_id import identify_languages, language_samples
 from geopulse.llm.line_frequency import drop_frequent_lines
+from geopulse.llm.merkle import build_manifest, fold, joined_digest, row_digest
 from geopulse.llm.near_dedup import near_duplicates
 from geopulse.llm.piece_index import encode_pieces
 from geopulse.llm.reply_trees import format_branches, linked_by_turn, turns_of, unescape
 from geopulse.llm.source_mixing import mix_sources
 from geopulse.llm.stream_dedup import exact_duplicates
-from geopulse.llm.token_attribution import count_tokens
+from geopulse.llm.token_attribution import VOCABULARY, count_tokens
 from geopulse.llm.toxicity import ToxicModel, learn_toxicity, score_toxicity
 from geopulse.llm.weak_quality import quality_verdicts
+from geopulse.llm.whitening import whiten
 from geopulse.sources.tables import read_table, table_path
 
 TOXIC_FROM = 0.3
@@ -116,3 +119,41 @@ def piece_model() -> str:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, each decoded again and compared with its text."""
     return encode_pieces(read_table(spark, data_dir, "documents"), piece_model())
+
+
+def document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as byte-level BPE ids, and the digest of the bytes that they decode to."""
+    docs, ranks = read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return decode_bytes(encode_bytes(docs, ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
+
+
+def manifest_audit(docs: DataFrame, text_now: str) -> DataFrame:
+    """Prove every document by its language's hash tree, and check the texts of ``text_now`` against the proofs."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    same = F.col("text").eqNullSafe(F.col(text_now))
+    rows = docs.select(
+        "doc_id",
+        "lang",
+        row_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(~same, row_digest(*fields, F.col(text_now))).alias("changed"),
+    )
+    proved = build_manifest(rows, "leaf", "lang", "doc_id", ["doc_id", "changed"])
+    siblings = F.flatten(F.col("proof.siblings"))
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        joined_digest(siblings).alias("proof_sha256"),
+        fold(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first components of every embedding, uncorrelated and of unit variance over the distinct embeddings."""
+    return whiten(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")

@@ -26,7 +26,7 @@ RULES = ("start", "most")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
-def load_encoding(vocabulary: bytes):
+def load_encoding(vocabulary: bytes, pattern: str = SPLIT_PATTERN):
     """An encoding, and the length in bytes of each of its tokens, from the text of a rank file."""
     import tiktoken
 
@@ -34,7 +34,7 @@ def load_encoding(vocabulary: bytes):
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
 def section_starts(data: bytes) -> np.ndarray:
