@@ -11,17 +11,21 @@ follows, so it is merged as one piece without the pattern.
 
 from __future__ import annotations
 
+import base64
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.token_attribution import SPLIT_PATTERN, load_encoding
-
+#: How the vocabulary splits text before it merges bytes.
+SPLIT_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 #: What the split pattern takes for white space.
-SPACES = r"\t-\r \x85\xa0  -     　"
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SAFE_BORDER = re.compile(f"(?<=[^{SPACES}])(?=[{SPACES}])")
 LONG_RUN = re.compile(f"[{SPACES}]{{5000,}}")
 #: Characters after which a text is cut at the next safe border, and characters that are encoded before they are sent on.
@@ -29,6 +33,17 @@ PART_CHARS = 100_000
 BATCH_CHARS = 4_000_000
 
 
+def load_encoding(vocabulary: bytes, pattern: str = SPLIT_PATTERN):
+    """An encoding, and the length in bytes of each of its tokens, from the text of a rank file."""
+    import tiktoken
+
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+    for token, rank in ranks.items():
+        lengths[rank] = len(token)
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), lengths
+
+
 def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[tuple[bool, str]]:
     """The text in parts that can be encoded apart; each with whether it is one long run of white space."""
     at = 0
@@ -51,7 +66,7 @@ class ByteEncoder:
     """Encodes texts with the ranks of a vocabulary; texts that look like special tokens are ordinary text."""
 
     def __init__(self, vocabulary: bytes):
-        self.by_pattern = load_encoding(vocabulary, SPLIT_PATTERN)[0]
+        self.by_pattern, self.lengths = load_encoding(vocabulary)
         self.vocabulary, self.in_one = vocabulary, None
 
     def encode(self, text: str, size: int = PART_CHARS) -> list[int]:
@@ -110,7 +125,7 @@ def decode_bytes(encoded: DataFrame, ranks: str, key: str = "doc_id", ids: str =
     vocabulary = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary.value, SPLIT_PATTERN)[0]
+        encoding = load_encoding(vocabulary.value)[0]
         for batch in batches:
             data = [encoding.decode_bytes(x.as_py() or []) for x in batch.column("ids")]
             columns = [batch.column("key"), batch.column("ids"), pa.array(data, pa.binary())]

@@ -24,8 +24,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Codes of characters: 0 for all that are no letters, 1 for letters outside the alphabet.
-GAP, OTHER, ALPHABET = 0, 1, 64
+#: Codes: 0 for all characters that are no letters, 16 digits, and one for each of the commonest letters.
+#: Other letters are written as the five hexadecimal digits of their code point, so that none look alike.
+GAP, FIRST_DIGIT, DIGITS, ALPHABET = 0, 1, 5, 64
+FIRST_LETTER = FIRST_DIGIT + 16
+RARE = 255
+#: No letter has a code point from here on.
+POINTS = 0x40000
 BLOCK = 2048
 #: Characters that are read side by side; bounds the memory of a task.
 BATCH_CHARS = 4_000_000
@@ -44,7 +49,7 @@ class Automata:
     roots: np.ndarray
     steps: np.ndarray
     bits: np.ndarray  # of a phrase: log2 of the sample's length
-    codes: np.ndarray  # by code point, for the first 65,536
+    codes: np.ndarray  # by code point; ``RARE`` for letters that take digits
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -79,30 +84,42 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 
 def _code_points(text: str) -> np.ndarray:
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.minimum(points, 0xFFFF)
+    return np.minimum(points, POINTS - 1)
 
 
 def _code_table(samples: dict[str, str]) -> np.ndarray:
     """Codes for the commonest letters of the samples; equal counts go by code point."""
-    letters = np.array([chr(i).isalpha() for i in range(0x10000)])
-    letters[0xFFFF] = True  # all code points beyond are read as this one
-    codes = np.where(letters, OTHER, GAP).astype(np.uint8)
+    letters = np.array([chr(i).isalpha() for i in range(POINTS)])
+    codes = np.where(letters, RARE, GAP).astype(np.uint8)
     counts: Counter = Counter()
     for text in samples.values():
-        counts.update(c for c in text if c.isalpha() and ord(c) < 0xFFFF)
-    common = sorted(counts, key=lambda c: (-counts[c], c))[: ALPHABET - 2]
+        counts.update(c for c in text if c.isalpha())
+    common = sorted(counts, key=lambda c: (-counts[c], c))[: ALPHABET - FIRST_LETTER]
     for i, c in enumerate(common):
-        codes[ord(c)] = i + 2
+        codes[ord(c)] = i + FIRST_LETTER
     return codes
 
 
+def _spelled(table: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of a text, and where those of each character start."""
+    codes = table[points]
+    rare = codes == RARE
+    if not rare.any():
+        return codes, np.arange(len(codes) + 1)
+    ends = np.concatenate([[0], np.cumsum(np.where(rare, DIGITS, 1))])
+    spelled = np.repeat(codes, np.diff(ends))
+    for i in range(DIGITS):
+        spelled[ends[:-1][rare] + i] = FIRST_DIGIT + (points[rare] >> 4 * (DIGITS - 1 - i) & 15)
+    return spelled, ends
+
+
 def build_automata(samples: dict[str, str]) -> Automata:
     """One automaton for each language's sample text."""
     samples = {k: v.lower() for k, v in sorted(samples.items()) if v}
     codes = _code_table(samples)
     tables, roots, used = [np.zeros((1, ALPHABET), np.int32)], [], 1
     for text in samples.values():
-        steps = suffix_automaton(codes[_code_points(text)].tolist())
+        steps = suffix_automaton(_spelled(codes, _code_points(text))[0].tolist())
         table = np.zeros((len(steps), ALPHABET), np.int32)
         for state, row in enumerate(steps):
             for c, to in row.items():
@@ -117,14 +134,16 @@ def build_automata(samples: dict[str, str]) -> Automata:
 def phrase_counts(automata: Automata, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Phrases of each text (rows) in each language (columns), and the letters of each text.
 
-    A phrase also ends at the end of a block of ``BLOCK`` characters.
+    A phrase also ends at the end of a block of ``BLOCK`` codes.
     """
     n, kinds = len(texts), len(automata.languages)
     text = [t.lower() for t in texts]
     sizes = np.array([len(t) for t in text], np.int64)
-    codes = automata.codes[_code_points("".join(text))]
-    starts = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-    letters = np.add.reduceat(np.append(codes > GAP, False), starts) * (sizes > 0) if n else sizes
+    points = _code_points("".join(text))
+    borders = np.concatenate([[0], np.cumsum(sizes)])
+    letters = np.add.reduceat(np.append(automata.codes[points] != GAP, False), borders[:-1]) * (sizes > 0) if n else sizes
+    codes, at = _spelled(automata.codes, points)
+    starts, sizes = at[borders[:-1]], np.diff(at[borders])
     blocks = -(-sizes // BLOCK)
     owner = np.repeat(np.arange(n), blocks)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
@@ -172,20 +191,26 @@ def language_samples(
 ) -> dict[str, str]:
     """A sample text for each language from up to ``documents`` labelled rows where ``usable`` holds.
 
-    Rows are drawn by a hash of their key.  Each gives an equal share of
-    ``characters``, so no long document fills the sample.  Both numbers bound
-    what the driver collects and what the automata take.
+    Rows are drawn by a hash of their key.  They share ``characters`` equally, and each gives a
+    passage from a place that its key decides.  Both numbers bound
+    what the driver collects and what the automata take.  Rows with one key count as one, and null keys are left out.
     """
-    drawn = Window.partitionBy("lang").orderBy("draw", "key")
-    share = characters // documents
-    rows = (
-        docs.where(usable & F.col(lang).isNotNull() & F.col(text).isNotNull())
-        .select(F.col(lang).alias("lang"), F.col(key).alias("key"), F.xxhash64(F.lit("language"), F.col(key)).alias("draw"),
-                F.substring(F.col(text), 1, share).alias("part"))
-        .withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= documents)
-        .groupBy("lang").agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "part"))), lambda x: x["part"]), "\n").alias("sample"))
+    known = docs.where(usable & F.col(lang).isNotNull() & F.col(text).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(lang).alias("lang"), F.col(key).alias("key"), F.xxhash64(F.lit("language"), F.col(key)).alias("draw"),
+        F.col(text).alias("text"),
+    )
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "key"))
+    drawn = known.select("lang", "key", "draw").distinct().withColumn("place", place).where(F.col("place") <= documents)
+    drawn = drawn.withColumn("share", F.floor(characters / F.count("key").over(Window.partitionBy("lang"))).cast("int"))
+    # At most ``documents`` keys for each language: few enough to be sent to every task.
+    first = F.pmod("draw", F.greatest(F.length("text") - F.col("share") + 1, F.lit(1))).cast("int") + 1
+    parts = (
+        known.join(F.broadcast(drawn.drop("draw")), ["lang", "key"])
+        .select("lang", "place", F.substring("text", first, F.col("share")).alias("part"))
+        .groupBy("lang", "place").agg(F.min("part").alias("part"))
     )
-    return {r["lang"]: r["sample"] for r in rows.collect()}
+    joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "part"))), lambda x: x["part"]), "\n")
+    return {r["lang"]: r["sample"] for r in parts.groupBy("lang").agg(joined.alias("sample")).collect()}
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, str], key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -207,5 +232,6 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], key: str = "doc
                 yield pd.DataFrame({"key": batch["key"].iloc[a:b].to_numpy(), "lang_pred": names, "score": score})
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(label, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
+    rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))  # text keeps long ids exact
+    found = rows.mapInPandas(label, "key string, lang_pred string, score double")
+    return found.select(F.col("key").cast(kind).alias(key), "lang_pred", "score")

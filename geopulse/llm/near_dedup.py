@@ -270,8 +270,15 @@ def near_duplicates(
     ``percent`` of their union; ``component_id`` is the smallest key that links lead to,
     and that document is kept.  ``miss`` is the chance accepted in step 3 that a
     linked pair is dropped.  Texts without words, null included, are linked with nothing.  Keys are
-    integers; rows that repeat one stand for one document.  Other columns are not read.
+    integers; rows that repeat one stand for one document.  Rows without a key can't be linked and are kept,
+    with a null ``component_id``.  Other columns are not read.
     """
+    nameless = docs.where(F.col(key).isNull()).select(F.lit(0).alias(key), text)
+    alone = sketch_documents(nameless, key, text).select(
+        F.lit(None).cast("long").alias(key), F.col("n").cast("long").alias("n_shingles"),
+        F.lit(None).cast("long").alias("component_id"), F.lit(True).alias("kept"),
+    )
+    docs = docs.where(F.col(key).isNotNull())
     sketches = stored(sketch_documents(docs, key, text), "sketches")
     # One document stands for all with the same set.
     first = F.min_by(F.struct("id", "n", "signature"), "id").alias("s")
@@ -307,4 +314,5 @@ def near_duplicates(
         .select(F.col("id").alias(key), F.col("n").cast("long").alias("n_shingles"),
                 F.coalesce("component_id", "id").alias("component_id"))
         .withColumn("kept", F.col(key) == F.col("component_id"))
+        .unionByName(alone)
     )

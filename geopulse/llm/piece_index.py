@@ -17,7 +17,6 @@ import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,9 +27,9 @@ SPACE = "▁"  # stands for a space in pieces
 UNIT = re.compile(" *[^ ]+| +")
 #: Longer units relax one at a time with a queue, since each may take as many rounds as it has characters.
 LONG_UNIT = 48
-BATCH_CHARS = 3_000_000
-#: Units that a worker remembers between batches and tasks.
-REMEMBERED = 600_000
+BATCH_CHARS = 1_500_000
+#: Units that a task remembers between batches; beyond that, it keeps those of the last batch.
+REMEMBERED = 200_000
 NONE = np.iinfo(np.int32).max
 
 
@@ -42,7 +41,6 @@ class Pieces:
     ids: np.ndarray
     ranks: np.ndarray  # 0 for the best score
     bytes_: np.ndarray
-    source: str
 
     @property
     def longest(self) -> int:
@@ -62,7 +60,7 @@ def load_pieces(path: str) -> Pieces:
     ]
     scores = np.array([model.get_score(i) for i in plain])
     ranks = np.unique(-scores, return_inverse=True)[1].astype(np.int32)
-    return Pieces([model.id_to_piece(i).replace(SPACE, " ") for i in plain], np.array(plain, np.int32), ranks, bytes_, path)
+    return Pieces([model.id_to_piece(i).replace(SPACE, " ") for i in plain], np.array(plain, np.int32), ranks, bytes_)
 
 
 class PieceIndex:
@@ -103,7 +101,7 @@ class Encoder:
 
     def __init__(self, pieces: Pieces):
         self.pieces, self.index = pieces, PieceIndex(pieces)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # the ids of each unit, 4 bytes each
         by_text = sorted(zip(pieces.texts, pieces.ids.tolist(), strict=True), key=lambda x: x[1])
         self.surface = {i: t.encode("utf-8") for t, i in by_text} | {int(i): bytes([b]) for b, i in enumerate(pieces.bytes_)}
 
@@ -126,16 +124,17 @@ class Encoder:
             self._relax_long(best, after, heads, s, s + n)
         at = np.flatnonzero(heads)
         edge = best[at, after[at] - at]
-        ids = np.where(edge >= 0, self.pieces.ids[edge], -1).tolist()
-        at, bounds = at.tolist(), np.searchsorted(at, np.append(starts, len(points) + 1)).tolist()
-        for u, a, b in zip(units, bounds, bounds[1:]):
-            own = ids[a:b]
-            if -1 in own:  # characters that the vocabulary lacks are written byte by byte
-                own = [
-                    x for i, k in enumerate(own)
-                    for x in ([k] if k >= 0 else self.pieces.bytes_[list(chr(points[at[a + i]]).encode("utf-8", "replace"))])
-                ]
-            self.known[u] = own
+        ids = np.where(edge >= 0, self.pieces.ids[edge], -1).astype(np.int32)
+        bounds = np.searchsorted(at, np.append(starts, len(points) + 1))
+        lacking = np.add.reduceat(ids < 0, bounds[:-1]) > 0
+        data, cuts = ids.tobytes(), (4 * bounds).tolist()
+        self.known.update((u, data[a:b]) for u, a, b in zip(units, cuts, cuts[1:]))
+        for i in np.flatnonzero(lacking).tolist():  # characters that the vocabulary lacks are written byte by byte
+            own = [
+                x for p in range(bounds[i], bounds[i + 1])
+                for x in ([ids[p]] if ids[p] >= 0 else self.pieces.bytes_[list(chr(points[at[p]]).encode("utf-8", "replace"))])
+            ]
+            self.known[units[i]] = np.array(own, np.int32).tobytes()
 
     def _rank(self, best: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         size = end - start
@@ -190,14 +189,15 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text.  A space is put before a text that isn't empty, as the model does."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
         # A character that looks like the mark for a space is no space; it is written byte by byte.
         units = [UNIT.findall(" " + t) if t else [] for t in texts]
         new = list(set().union(*units) - self.known.keys())
         if new:
             self._learn(new)
-        return [np.array(list(chain.from_iterable(map(self.known.__getitem__, own))), np.int32) for own in units]
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in units]
+        if len(self.known) > REMEMBERED:
+            self.known = {u: self.known[u] for u in set().union(*units)}
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids; ``decode(encode(text))`` is ``text``."""
@@ -205,16 +205,6 @@ class Encoder:
         return data[1:].decode("utf-8", "replace")
 
 
-_ready: list[Encoder] = []
-
-
-def worker_encoder(pieces: Pieces) -> Encoder:
-    """The encoder of this worker process; what it has learned serves later tasks too."""
-    if not _ready or _ready[0].pieces.source != pieces.source:
-        _ready[:] = [Encoder(pieces)]
-    return _ready[0]
-
-
 def _over_batches(batches: Iterator[pd.DataFrame], sizes) -> Iterator[pd.DataFrame]:
     """Cut batches so that each holds about ``BATCH_CHARS`` characters at most."""
     for batch in batches:
@@ -236,7 +226,7 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     shared = docs.sparkSession.sparkContext.broadcast(load_pieces(model))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = worker_encoder(shared.value)
+        encoder = Encoder(shared.value)  # freed with its memory when the task ends
         for part in _over_batches(batches, lambda b: b["text"].str.len().fillna(0)):
             texts = [t or "" for t in part["text"]]
             ids = encoder.encode(texts)
@@ -244,8 +234,9 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
             yield pd.DataFrame({"key": part["key"].to_numpy(), "ids": ids, "n_pieces": [len(x) for x in ids], "exact": exact})
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(encode, f"key {kind}, ids array<int>, n_pieces long, exact boolean").withColumnRenamed("key", key)
+    rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))  # text keeps long ids exact
+    encoded = rows.mapInPandas(encode, "key string, ids array<int>, n_pieces long, exact boolean")
+    return encoded.select(F.col("key").cast(kind).alias(key), "ids", "n_pieces", "exact")
 
 
 def decode_pieces(encoded: DataFrame, model: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
@@ -256,7 +247,7 @@ def decode_pieces(encoded: DataFrame, model: str, key: str = "doc_id", ids: str
     shared = encoded.sparkSession.sparkContext.broadcast(load_pieces(model))
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = worker_encoder(shared.value)
+        encoder = Encoder(shared.value)  # freed with its memory when the task ends
         for batch in batches:
             yield pd.Series([encoder.decode(x) if x is not None and len(x) else "" for x in batch])
 

@@ -9,7 +9,6 @@ explicit rule, so the sections' counts add up to the document's.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 
@@ -18,25 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How the vocabulary splits text before it merges bytes.
-SPLIT_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
+from geopulse.llm.byte_pairs import ByteEncoder
+
 RULES = ("start", "most")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
-def load_encoding(vocabulary: bytes, pattern: str = SPLIT_PATTERN):
-    """An encoding, and the length in bytes of each of its tokens, from the text of a rank file."""
-    import tiktoken
-
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-    for token, rank in ranks.items():
-        lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), lengths
-
-
 def section_starts(data: bytes) -> np.ndarray:
     """Byte offsets at which the sections of a text start; a section is a line with its line end."""
     ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 10) + 1
@@ -76,14 +62,14 @@ def count_tokens(
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, lengths = load_encoding(vocabulary.value)
+        encoder = ByteEncoder(vocabulary.value)
         for batch in batches:
             for a in range(0, len(batch), 1000):
                 part, rows = batch.iloc[a : a + 1000], []
                 for value in part["text"]:
                     # Lone surrogates cannot be encoded; they count as the replacement character.
                     data = (value or "").encode("utf-8", "replace")
-                    ends = np.cumsum(lengths[encoding.encode_ordinary(data.decode())]) if data else np.zeros(0, np.int64)
+                    ends = np.cumsum(encoder.lengths[encoder.encode(data.decode())]) if data else np.zeros(0, np.int64)
                     starts = section_starts(data)
                     rows.append((starts, np.append(starts[1:], len(data)), tokens_by_section(ends, starts, rule), len(ends)))
                 sections = np.array([len(r[0]) for r in rows])
@@ -99,5 +85,6 @@ def count_tokens(
                 )
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"key {kind}, section int, start_byte long, end_byte long, tokens long, document_tokens long"
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(count, schema).withColumnRenamed("key", key)
+    schema = "key string, section int, start_byte long, end_byte long, tokens long, document_tokens long"
+    rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))  # text keeps long ids exact
+    return rows.mapInPandas(count, schema).withColumn("key", F.col("key").cast(kind)).withColumnRenamed("key", key)

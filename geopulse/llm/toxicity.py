@@ -264,5 +264,6 @@ def score_toxicity(docs: DataFrame, model: ToxicModel, key: str = "doc_id", text
     A null or empty text has no hits and gets the lowest score.  Every row has a
     row, repeated ones too, and other columns are not read.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return _scan(rows, model, "key", docs.schema[key].dataType.simpleString()).withColumnRenamed("key", key)
+    rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))  # text keeps long ids exact
+    kind = docs.schema[key].dataType.simpleString()
+    return _scan(rows, model, "key", "string").select(F.col("key").cast(kind).alias(key), "score", *FEATURES)

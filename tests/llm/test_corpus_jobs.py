@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import mix_by_weight
+from corpus_pipeline import drop_boilerplate, encode, keep_harmless, keep_one_of_each, mix_by_weight
 from geopulse.llm import near_dedup
 from geopulse.llm.components import connected_components
 from geopulse.llm.near_dedup import near_duplicates
@@ -225,3 +225,52 @@ def test_pieces_equal_the_library_and_decode_exactly(spark):
     assert encoded.where("NOT exact").count() == 0
     decoded = {r.doc_id: r.text for r in decode_pieces(encoded, path).collect()}
     assert [decoded[i] for i in range(len(texts) + 2)] == [*texts, "", "▁ mark"]
+
+
+def odd_ids(texts):
+    """Made-up rows whose ids are null, repeated or beyond what a double holds."""
+    ids = [None, 2**60 + 1, 2**60 + 1, 7]
+    return [(ids[i % 4], t, "s", "?") for i, t in enumerate(texts)]
+
+
+def words(seed, n=60):
+    rnd = random.Random(seed)
+    return " ".join(f"w{rnd.randrange(900)}" for _ in range(n))
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    kept_alone = [words(i) for i in range(20)]
+    copies = [words(99), words(99), words(99) + " more", None, None, ""]
+    docs = spark.createDataFrame(odd_ids(kept_alone + copies), DOCS)
+    got = keep_one_of_each(spark, docs, "")
+    left = Counter(r.text for r in got.collect())
+    assert got.columns == docs.columns
+    assert all(left.pop(t) == 1 for t in kept_alone)
+    assert left.pop(None) == 2 and left.pop("") == 1 and left.total() == 1
+
+
+def test_near_duplicates_without_ids_are_kept(spark):
+    docs = spark.createDataFrame([(None, words(1)), (2**60 + 1, words(1)), (2**60 + 2, words(1)), (None, None)], "doc_id long, text string")
+    got = sorted(map(tuple, near_duplicates(docs).collect()), key=str)
+    big = 2**60 + 1
+    assert got == [(big, 56, big, True), (big + 1, 56, big, False), (None, 0, None, True), (None, 56, None, True)]
+
+
+def test_stages_keep_odd_ids(spark, small_dir):
+    texts = [words(i) for i in range(12)] + [None, "", "one"]
+    docs = spark.createDataFrame(odd_ids(texts), DOCS)
+    rows = Counter(map(tuple, docs.collect()))
+    assert Counter(map(tuple, keep_harmless(spark, docs, small_dir).collect())) == rows
+    assert Counter(map(tuple, drop_boilerplate(spark, docs, small_dir).collect())) == rows
+
+
+@needs_vocabulary
+def test_encoding_keeps_odd_ids(spark):
+    docs = spark.createDataFrame(odd_ids(["a", "b c", None, ""]), DOCS)
+    assert Counter(r.doc_id for r in encode(spark, docs, "").collect()) == Counter(r.doc_id for r in docs.collect())
+
+
+@needs_vocabulary
+def test_long_white_space_counts_by_section(spark):
+    docs = table(spark, ["a" + " " * 2_000_000 + "b\nc"])
+    assert [r.tokens for r in sorted(count_tokens(docs).collect(), key=lambda r: r.section)] == [2_000_002, 1]

@@ -12,8 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geopulse.llm import merkle
-from geopulse.llm.byte_pairs import ByteEncoder, decode_bytes, encode_bytes, read_ranks, safe_parts
-from geopulse.llm.token_attribution import SPLIT_PATTERN
+from geopulse.llm.byte_pairs import SPLIT_PATTERN, ByteEncoder, decode_bytes, encode_bytes, read_ranks, safe_parts
 from geopulse.llm.queries import manifest_audit
 from geopulse.llm.whitening import Spectrum, whiten
 
@@ -26,7 +25,7 @@ def ranks_path() -> str:
 
 def odd_texts() -> list[str]:
     rnd = random.Random(5)
-    letters = "ab Z1'st.,\n\t\r    　日é😀"
+    letters = "ab Z1'st.,\n\t\r \x85\xa0\x1c\u1680\u2003\u2028\u3000\u200b日é😀"
     return ["", " ", "\n\n", "a  b", "it's <|endoftext|> he'll", "\x1c x", "x" * 700, " " * 12_000, "a" + " " * 9000 + "b", "\n" * 6000 + "\tb"] + [
         "".join(rnd.choice(letters) for _ in range(rnd.randrange(400))) for _ in range(80)
     ]

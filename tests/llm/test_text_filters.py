@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from geopulse.llm.language_id import build_automata, classify, identify_languages, phrase_counts
+from geopulse.llm.language_id import build_automata, classify, identify_languages, language_samples, phrase_counts
 from geopulse.llm.line_frequency import drop_frequent_lines
 from geopulse.llm.toxicity import FuzzyTrie, ToxicModel, learn_toxicity, score_toxicity
 from geopulse.llm.weak_quality import quality_verdicts, text_measures
@@ -156,3 +156,28 @@ def test_long_texts_are_read_whole(length):
     names, score = classify(automata, ["a" * length])
     assert len(names) == 1 and np.isfinite(score).all()
     assert phrase_counts(automata, ["a" * length])[1][0] == length
+
+
+def test_languages_of_several_scripts(spark):
+    # Made-up words; the letters alone tell the languages apart.
+    alphabets = {"en": "abcdefghij", "ru": "абвгдежзик", "hi": "कखगघचछजझटठ", "zh": "的一是不了人我在有他", "ko": "가나다라마바사아자차",
+                 "ar": "ابتثجحخدذر", "ja": "あいうえおかきくけこ"}
+    rnd = random.Random(8)
+
+    def text(lang):
+        return " ".join("".join(rnd.choices(alphabets[lang], k=4)) for _ in range(30))
+
+    rows = [(i, text(lang), lang) for i, lang in enumerate(list(alphabets) * 20)]
+    docs = spark.createDataFrame([*rows, (900, "😀 12 !", "en"), (None, "abc", "en")], "doc_id long, text string, lang string")
+    samples = language_samples(docs, F.col("doc_id") < 70)
+    got = {r.doc_id: r.lang_pred for r in identify_languages(docs, samples).collect()}
+    assert all(got[i] == lang for i, _, lang in rows) and got[900] == "und"
+
+
+def test_samples_leave_out_unusable_rows_and_share_their_length(spark):
+    docs = spark.createDataFrame(
+        [(i, "xy"[i % 2] * 5000, "xy"[i % 2]) for i in range(40)] + [(50, "held out " * 50, "x"), (50, "again", "y")],
+        "doc_id long, text string, lang string",
+    )
+    samples = language_samples(docs, F.col("doc_id") != 50, documents=10, characters=1000)
+    assert set(samples) == {"x", "y"} and set(samples["x"]) == {"x", "\n"} and samples["x"].count("x") == 1000
