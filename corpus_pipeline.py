@@ -24,10 +24,18 @@ from geopulse.llm.toxicity import score_toxicity
 from geopulse.sources.tables import read_table
 
 
+#: Column that tells rows apart inside a stage.
+MARK = "_corpus_mark"
+
+
 def keep_harmless(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are not predicted toxic, by the labelled documents of ``data_dir``."""
-    toxic = score_toxicity(docs, toxic_model(spark, data_dir)).where(F.col("score") >= TOXIC_FROM)
-    return _without(docs, toxic)
+    """Documents that are not predicted toxic, by the labelled documents of ``data_dir``.
+
+    The text alone decides, so equal texts share their fate, and null or repeated ids play no part.
+    """
+    marked = docs.withColumn(MARK, F.sha2(F.col("text").cast("binary"), 256))
+    toxic = score_toxicity(marked, toxic_model(spark, data_dir), key=MARK).where(F.col("score") >= TOXIC_FROM)
+    return _without(marked, toxic)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,8 +44,12 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; documents without words stay."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    """One document of each group of near-duplicates; documents without words stay.
+
+    Rows get numbers of their own first, stored so that they hold, since ids may be null or stand on several rows.
+    """
+    marked = stored(docs.withColumn(MARK, F.monotonically_increasing_id()), "numbered")
+    return _without(marked, near_duplicates(marked, key=MARK).where("NOT kept"))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,14 +58,14 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every row as piece ids."""
+    """Every row as piece ids; null and repeated ids are carried along."""
     return encode_pieces(docs, piece_model())
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``dropped``."""
-    ids = stored(dropped.select("doc_id").distinct(), "dropped")
-    return matched(docs, ids, "doc_id", "left_anti").select(*docs.columns)
+def _without(marked: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``marked`` whose mark isn't in ``dropped``, without their marks."""
+    marks = stored(dropped.select(MARK).distinct(), "dropped")
+    return matched(marked, marks, MARK, "left_anti").drop(MARK)
 
 
 def _measured(docs: DataFrame) -> DataFrame:
