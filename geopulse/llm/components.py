@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.tables import stored
+from geopulse.session import stored
+
 
 
 def _hang_on_smallest(edges: DataFrame, larger: bool) -> DataFrame:

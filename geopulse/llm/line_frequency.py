@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.tables import WHITE_SPACE, stored
+from geopulse.llm.tables import WHITE_SPACE
+from geopulse.session import stored
 
 
 def _line_hash(line: Column) -> Column:

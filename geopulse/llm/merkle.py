@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.llm.tables import stored
+from geopulse.session import stored
+
 
 FANOUT = 8
 LEVELS = 4

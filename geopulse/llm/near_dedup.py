@@ -29,7 +29,8 @@ from pyspark.sql.types import ArrayType, LongType
 
 from geopulse.llm.components import connected_components
 from geopulse.llm.shingles import hash_factors, mixed, shingle_sets, signature
-from geopulse.llm.tables import matched, stored
+from geopulse.llm.tables import matched
+from geopulse.session import stored
 
 #: With 32 bands of 5 values, a pair at the threshold of 75 % escapes all bands once in 5,800 cases.
 BANDS, ROWS = 32, 5

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.llm.tables import stored
+from geopulse.session import stored
+
 
 START, END = "<|im_start|>", "<|im_end|>"
 #: Any ``<|`` inside a text gets a backslash between its characters, and one more where it has some.

@@ -19,7 +19,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.llm.tables import stored, word_count
+from geopulse.llm.tables import word_count
+from geopulse.session import stored
 
 #: More patterns than this point to a column that isn't a source, such as an address per document.
 MAX_PATTERNS = 200_000

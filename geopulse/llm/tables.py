@@ -1,28 +1,15 @@
-"""Small helpers that the text jobs share: stored intermediate tables and word splitting."""
+"""Small helpers that the text jobs share: matching by id and word splitting."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.session import work_dir
-
 #: A word is a longest run of characters other than the space and U+0009 to U+000D.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared working folder and read it back.
-
-    The written table cuts the lineage, so a lost executor costs only a
-    reread, and it gives the planner true sizes for its join choices.
-    """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 #: Ids that are few enough (8 MB) to be sent to every task.
 FEW_IDS = 1_000_000
 

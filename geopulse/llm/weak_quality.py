@@ -18,7 +18,8 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.tables import stored, words_of
+from geopulse.llm.tables import words_of
+from geopulse.session import stored
 
 SYMBOLS = r"[#*$%&|<>]"
 #: Start values: few rules speak against a good document, and each kind of flaw shows in one or two rules only.

@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.tables import stored
+from geopulse.session import stored
+
 
 GRID, ORIGIN = 64, 1_000_000
 #: Grid steps at which an entry is cut off, so that sums over billions of vectors stay exact.
