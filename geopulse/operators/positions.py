@@ -29,7 +29,12 @@ def with_positions(
     pos_col: str = "pos",
     range_width: int = RANGE_WIDTH,
 ) -> tuple[DataFrame, int]:
-    """Add ``pos_col``, the 0-based rank of each row by ``order_col``; also return the row count.
+    """``ranked`` rows, and how many there are; for samples, which need the number."""
+    return ranked(df, order_col, pos_col, range_width), df.count()
+
+
+def ranked(df: DataFrame, order_col: str, pos_col: str = "pos", range_width: int = RANGE_WIDTH) -> DataFrame:
+    """Add ``pos_col``, the 0-based rank of each row by ``order_col``.
 
     ``order_col`` must be a unique integer and not null, as a file's row number is.
     """
@@ -49,7 +54,7 @@ def with_positions(
     positioned = numbered.join(offsets, "_range").withColumn(
         pos_col, (F.col("_offset") + F.col("_rank") - 1).cast("bigint")
     )
-    return positioned.drop("_range", "_rank", "_offset"), df.count()
+    return positioned.drop("_range", "_rank", "_offset")
 
 
 def join_by_position(
@@ -64,6 +69,4 @@ def join_by_position(
     No key is compared; positions are ranks by each side's order column.
     Column names shared by both sides must be renamed by the caller first.
     """
-    left_pos, _ = with_positions(left, left_order, pos_col)
-    right_pos, _ = with_positions(right, right_order, pos_col)
-    return left_pos.join(right_pos, pos_col, "inner")
+    return ranked(left, left_order, pos_col).join(ranked(right, right_order, pos_col), pos_col, "inner")

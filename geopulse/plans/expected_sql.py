@@ -378,3 +378,60 @@ SELECT row_no, dataset, subscriber, tac, t_type AS event_type, t_time AS local_t
      + (longitude IS NOT NULL AND t_lon IS NULL)::INT AS INTEGER) AS bad_cells
 FROM t
 """
+
+# Lines with a valid position: eight fields, and coordinates that are numbers in range.  Edges are trimmed
+# of white space and control characters.
+_CELL_EVENTS = r"""
+WITH s AS (SELECT *, string_split(value, ';') AS f FROM event_feed),
+n AS (
+  SELECT *, try_cast(regexp_replace(f[7], '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS DECIMAL(38,28)) AS y,
+         try_cast(regexp_replace(f[8], '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS DECIMAL(38,28)) AS x,
+         regexp_replace(f[6], '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS seconds
+  FROM s WHERE len(f) >= 8
+),
+e AS (
+  SELECT line_id, received_at, f[2] AS subscriber, CAST(y AS DECIMAL(9,6)) AS latitude, CAST(x AS DECIMAL(9,6)) AS longitude,
+         CASE WHEN regexp_full_match(seconds, '[0-9]+') THEN try_cast(seconds AS BIGINT) END AS event_second
+  FROM n WHERE abs(y) <= 90 AND abs(x) <= 180
+)
+"""
+
+CELL_MOVES_SQL = _CELL_EVENTS + """
+, steps AS (
+  SELECT *, lag(latitude) OVER w AS from_latitude, lag(longitude) OVER w AS from_longitude, event_second - lag(event_second) OVER w AS gap
+  FROM e WHERE subscriber NOT IN ('', 'nan') AND event_second IS NOT NULL
+  WINDOW w AS (PARTITION BY subscriber ORDER BY event_second, line_id)
+)
+SELECT from_latitude, from_longitude, latitude AS to_latitude, longitude AS to_longitude, count(*) AS moves,
+       count(DISTINCT subscriber) AS subscribers, CAST(sum(gap) AS DOUBLE) / count(*) AS mean_seconds
+FROM steps WHERE from_latitude IS NOT NULL AND (from_latitude <> latitude OR from_longitude <> longitude)
+GROUP BY 1, 2, 3, 4
+"""
+
+CELL_AUDIENCE_SQL = _CELL_EVENTS + """
+SELECT latitude, longitude, sex, age, count(DISTINCT e.subscriber) AS customers
+FROM e JOIN crm_extract c ON c.subscriber = e.subscriber GROUP BY 1, 2, 3, 4
+"""
+
+HOURLY_EVENT_HISTORY_SQL = _CELL_EVENTS + """
+SELECT to_timestamp(event_second // 3600 * 3600) AS hour_start, latitude, longitude, count(*) AS count,
+       count(*) FILTER (epoch_us(received_at) >= (event_second // 3600 + 1) * 3600000000) AS late, max(received_at) AS settled_at
+FROM e WHERE event_second < 253402300800 GROUP BY 1, 2, 3
+"""
+
+# Everything but the document, whose time stamp is that of the run.
+CHANGED_LOCATION_FEED_SQL = _ACCEPTED_EVENTS + """
+, sent AS (
+  SELECT f[7] || ';' || f[8] AS location, count(*) AS n, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day FROM ok GROUP BY 1, 3
+  UNION ALL SELECT location, sum(count), NULL FROM location_seed GROUP BY 1
+)
+SELECT location, split_part(location, ';', 1) AS lat, split_part(location, ';', 2) AS lon, CAST(sum(n) AS BIGINT) AS count,
+       count(*) AS sends, max(day) AS last_day
+FROM sent GROUP BY 1
+"""
+
+# For an endpoint that refuses the first request for every document that stands for several lines.
+JOURNALED_DEMOGRAPHIC_FEED_SQL = _KEPT_ENRICHED + """
+SELECT batch_start, record, count(*) AS count, CAST(count(*) > 1 AS BIGINT) AS refused, CAST(1 AS BIGINT) AS accepted
+FROM kept GROUP BY 1, 2
+"""

@@ -20,6 +20,7 @@ from geopulse.functions.keys import location_struct
 from geopulse.functions.time import report_time, shift_hours, timestamp_literal, utc_text
 from geopulse.operators import counts as C
 from geopulse.operators import joins as J
+from geopulse.operators import movement
 from geopulse.operators import parsing as P
 from geopulse.operators.joins import event_subscribers
 from geopulse.operators.positions import join_by_position, with_positions
@@ -260,6 +261,19 @@ def enrich_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.enrich_events(events, read_table(spark, data_dir, "crm_extract"))
 
 
+# -- subscribers and cells ---------------------------------------------------------
+
+
+def cell_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often subscribers move from one cell to another, by event time."""
+    return movement.cell_moves(_feed(spark, data_dir))
+
+
+def cell_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers seen at each cell by sex and age, matched by subscriber."""
+    return movement.cell_audience(_feed(spark, data_dir), read_table(spark, data_dir, "crm_extract"))
+
+
 # -- sketches, forecasts and hotspots -------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.functions import lines as L
+from geopulse.functions.documents import document_id
 from geopulse.functions.time import utc_day
 from geopulse.operators import counts as C
 from geopulse.operators import joins as J
@@ -22,6 +23,7 @@ from geopulse.schemas import LINE, MESSAGE
 from geopulse.session import work_dir
 from geopulse.sources.tables import read_table
 from geopulse.streaming import running as R
+from geopulse.streaming.delivery import DeliveryJournal, Endpoint, retried
 from geopulse.streaming.file_replay import delivered_lines, stream_extract_file, write_extract_file
 from geopulse.streaming.live import line_source
 from geopulse.streaming.replay import ArrivalReplay, drain, run_replayed, state_partitions
@@ -166,6 +168,50 @@ def live_location_feed(spark: SparkSession, data_dir: str, transport=None) -> Da
     return R.last_snapshot(spark, out).select("location", "lat", "lon", "count", "document")
 
 
+def changed_location_feed(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
+    """A dashboard of location documents, kept current by sending only those that a daily batch has changed."""
+    root, replay = _daily_replay(spark, data_dir, "event_feed", "changed-feed")
+    transport = transport or FileTransport(f"{root}/delivered")
+    board = R.Dashboard(spark, f"{root}/dashboard", transport, read_table(spark, data_dir, "location_seed"))
+    board.start()
+    run_replayed(
+        replay, lambda s: R.running_counts(s).writeStream.outputMode("update").foreachBatch(board.publish), f"{root}/checkpoint"
+    )
+    return board.documents()
+
+
+def hourly_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour of their event time and cell, corrected whenever late lines arrive."""
+    root, replay = _daily_replay(spark, data_dir, "event_feed", "hourly-history")
+    writer = R.hourly_history_writer(spark, f"{root}/history")
+    run_replayed(replay, lambda s: s.writeStream.foreachBatch(writer), f"{root}/checkpoint")
+    return R.hourly_history(spark, f"{root}/history")
+
+
+def journaled_demographic_feed(spark: SparkSession, data_dir: str, endpoint: Endpoint, tries: int = 5) -> DataFrame:
+    """Send demographic documents until ``endpoint`` has accepted each; returns how often it refused and accepted them.
+
+    A batch with refused documents fails and is started again from its checkpoint, up to ``tries`` times in a row.
+    """
+    root, replay = _daily_replay(spark, data_dir, "enriched_feed", "delivery-journal")
+    journal = DeliveryJournal(spark, f"{root}/journal", endpoint)
+    name = "demographic_feed"
+    for _ in replay.batches():
+        retried(
+            lambda: drain(
+                R.publish_window_records(replay.stream(), f"{root}/published", journal, name), f"{root}/checkpoint"
+            ),
+            tries,
+        )
+    requests = journal.attempts().groupBy("doc_id").agg(
+        F.count_if(~F.col("accepted")).alias("refused"), F.count_if("accepted").alias("accepted")
+    )
+    sent = R.window_records(spark, f"{root}/published")
+    return sent.withColumn("doc_id", document_id(F.lit(name), "batch_start", "record")).join(requests, "doc_id").select(
+        "batch_start", "record", "count", "refused", "accepted"
+    )
+
+
 def demographic_feed(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
     """Per 5-second arrival window, identical enriched records counted and sent as documents."""
     root, replay = _daily_replay(spark, data_dir, "enriched_feed", "demographic-feed")

@@ -89,8 +89,9 @@ def start_demographic_feed(
 ) -> StreamingQuery:
     """Identical enriched records counted per 5-second arrival window and sent as documents.
 
+    Windows are kept in a table of five-minute parts, of which a trigger writes one or two anew.
     Text lines carry no arrival time; they count at the time of their trigger.
     """
     if "received_at" not in lines.columns:
         lines = lines.withColumn("received_at", F.current_timestamp())
-    return _start(R.publish_window_records(lines, published, transport), checkpoint, trigger)
+    return _start(R.publish_window_records(lines, published, transport, part_seconds=300), checkpoint, trigger)

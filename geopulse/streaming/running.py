@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.functions import lines as L
+from geopulse.functions.cells import YEAR_10000, cell_events
 from geopulse.functions.documents import demographic_document, document_id, location_document
 from geopulse.functions.keys import location_lat, location_lon
 from geopulse.functions.time import report_time, utc_day
 from geopulse.operators import counts as C
 from geopulse.operators.counts import add_seed, seed_counts
 from geopulse.operators.parsing import located_lines
+from geopulse.streaming.parted_table import PART, PartedTable, share_of
 from geopulse.streaming.replay import drain, state_partitions
 from geopulse.streaming.sinks import read_batches, write_batch
 
@@ -102,34 +104,76 @@ def blocked_summary_writer(path: str, blocklist: DataFrame) -> BatchFn:
 
 
 def upsert_writer(spark: SparkSession, path: str) -> BatchFn:
-    """Update mode: merge changed counts into a location table kept as one version per batch.
+    """Update mode: merge changed counts into a location table, of which only the touched shares are written anew."""
+    table = PartedTable(spark, path)
 
-    Version N is version N-1 with the batch's changed locations inserted or
-    replaced, so a replayed batch rebuilds the same version N.  Each version
-    is read back from files, which also cuts the lineage.
-    """
+    def newest(both: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct("count", "last_day", "changed_in"), "changed_in").alias("last")
+        return both.groupBy(PART, "location").agg(last).select(PART, "location", "last.*")
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         fresh = counted(changed).select("location", "count", "last_day")
-        if batch_id == 0:
-            merged = fresh
-        else:
-            previous = spark.read.parquet(path).filter(F.col("version") == batch_id - 1).drop("version")
-            merged = previous.alias("p").join(fresh.alias("c"), "location", "full_outer").select(
-                "location",
-                F.coalesce(F.col("c.count"), F.col("p.count")).alias("count"),
-                F.coalesce(F.col("c.last_day"), F.col("p.last_day")).alias("last_day"),
-            )
-        merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+        table.merge(fresh.withColumns({"changed_in": F.lit(batch_id), PART: share_of("location")}), batch_id, newest)
 
     return merge
 
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table written by ``upsert_writer``."""
-    rows = spark.read.parquet(path)
-    last = rows.agg(F.max("version")).first()[0]
-    return rows.filter(F.col("version") == F.lit(last)).drop("version")
+    """The location table as the newest batch of ``upsert_writer`` left it."""
+    return PartedTable(spark, path).current("location string, count bigint, last_day date")
+
+
+DASHBOARD = "location string, count bigint, sends bigint, last_day date, document string, changed_in int"
+
+
+class Dashboard:
+    """The document of every location as it was last sent, and how often it was.
+
+    A location keeps one document id for good, so each send replaces the one before.  The seed is sent
+    once, as version 0; batch n writes version n + 1.  A batch that is replayed sends its documents again under
+    their ids and leaves the table as it is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, transport, seed: DataFrame, name: str = "changed_location_feed"):
+        self.table, self.transport, self.seed, self.name = PartedTable(spark, path), transport, seed, name
+
+    def start(self) -> None:
+        """Send the seed locations, unless an earlier run has."""
+        if self.table.current(DASHBOARD).isEmpty():
+            sums = self.seed.groupBy("location").agg(F.sum("count").alias("count"))
+            self._send(sums.withColumn("last_day", F.lit(None).cast("date")), 0)
+
+    def publish(self, changed: DataFrame, batch_id: int) -> None:
+        """Send the locations whose running count a batch has changed."""
+        self._send(add_seed(counted(changed), self.seed), batch_id + 1)
+
+    def _send(self, counts: DataFrame, version: int) -> None:
+        fresh = counts.select(
+            "location",
+            "count",
+            F.lit(1).cast("bigint").alias("sends"),
+            "last_day",
+            location_document("location", "count", report_time()).alias("document"),
+            F.lit(version).alias("changed_in"),
+            share_of("location").alias(PART),
+        )
+
+        def replace(both: DataFrame) -> DataFrame:
+            last = F.max_by(F.struct("count", "last_day", "document", "changed_in"), "changed_in").alias("last")
+            grouped = both.groupBy(PART, "location").agg(F.sum("sends").alias("sends"), last)
+            return grouped.select(PART, "location", "sends", "last.*")
+
+        written = self.table.merge(fresh, version, replace)
+        if written is not None:
+            sent = written.where(F.col("changed_in") == version)
+            self.transport.send(sent.select(document_id(F.lit(self.name), "location").alias("doc_id"), "document"), version)
+
+    def documents(self) -> DataFrame:
+        """One row for each location on the dashboard."""
+        return self.table.current(DASHBOARD).select(
+            "location", location_lat("location").alias("lat"), location_lon("location").alias("lon"),
+            "count", "sends", "last_day", "document",
+        )
 
 
 def live_feed_writer(
@@ -193,37 +237,87 @@ def resume_counts(lines: DataFrame, checkpoint: str, sink: BatchFn, changed_only
     drain(writer, checkpoint, state_partitions(lines.sparkSession))
 
 
-def publish_window_records(lines: DataFrame, out: str, transport, name: str = "demographic_feed"):
+WINDOW_RECORD = (
+    "batch_start timestamp, record string, lat string, lon string, sex string, age string, count bigint, document string"
+)
+
+
+def publish_window_records(
+    lines: DataFrame, out: str, transport, name: str = "demographic_feed", part_seconds: int = 3600
+):
     """A writer that counts identical records per 5-second arrival window and publishes documents.
 
-    The counts are running state: a window whose lines come in several
-    batches is published again under the same document ids, each time with its full
-    count.  No line is too late to be counted, so the state keeps every window.
+    The counts are kept in a table at ``out``, in parts of ``part_seconds`` of arrival time, and not as streaming
+    state.  So a window leaves memory with its batch, and still no line is too late to count: it is added to
+    its window in the table.  A window whose lines come in several batches is published again
+    under the same document ids, each time with its full count.
     """
+    table = PartedTable(lines.sparkSession, out)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts = C.batch_record_counts(batch).withColumns(
+            {
+                "document": F.lit(None).cast("string"),
+                "changed_in": F.lit(batch_id),
+                PART: F.floor(F.unix_seconds("batch_start") / part_seconds),
+            }
+        )
 
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        rows = C.with_demographics(counts).select(
-            "batch_start",
-            "record",
-            *C.DEMOGRAPHIC_KEYS,
-            "count",
-            demographic_document("lat", "lon", "sex", "age", "count", report_time()).alias("document"),
-            document_id(F.lit(name), "batch_start", "record").alias("doc_id"),
-        ).persist()
-        try:
-            transport.send(rows, batch_id)
-            write_batch(rows.drop("doc_id"), out, batch_id)
-        finally:
-            rows.unpersist()
+        def add(both: DataFrame) -> DataFrame:
+            summed = both.groupBy(PART, "batch_start", "record").agg(
+                F.sum("count").alias("count"), F.max("document").alias("document"), F.max("changed_in").alias("changed_in")
+            )
+            document = demographic_document("lat", "lon", "sex", "age", "count", report_time())
+            again = F.when(F.col("changed_in") == batch_id, document).otherwise(F.col("document"))
+            return C.with_demographics(summed).withColumn("document", again).drop(*C.DEMOGRAPHIC_KEYS)
+
+        written = table.merge(counts, batch_id, add)
+        if written is not None:
+            sent = written.where(F.col("changed_in") == batch_id)
+            transport.send(
+                sent.select(document_id(F.lit(name), "batch_start", "record").alias("doc_id"), "document"), batch_id
+            )
 
-    return publish_snapshots(C.batch_record_counts(lines), publish, changed_only=True)
+    return lines.writeStream.foreachBatch(publish)
 
 
 def window_records(spark: SparkSession, path: str) -> DataFrame:
-    """The newest count of every record and window that ``publish_window_records`` wrote."""
-    rows = read_batches(spark, path)
-    newest = F.max_by(F.struct(*C.DEMOGRAPHIC_KEYS, "count", "document"), "batch_id").alias("newest")
-    return rows.groupBy("batch_start", "record").agg(newest).select("batch_start", "record", "newest.*")
+    """The full count of every record and window that ``publish_window_records`` wrote."""
+    rows = PartedTable(spark, path).current(WINDOW_RECORD)
+    return C.with_demographics(rows).select("batch_start", "record", *C.DEMOGRAPHIC_KEYS, "count", "document")
+
+
+HOURLY = "hour_start timestamp, latitude decimal(9,6), longitude decimal(9,6), count bigint, late bigint, settled_at timestamp"
+
+
+def hourly_history_writer(spark: SparkSession, path: str) -> BatchFn:
+    """Add each batch's events to a table of hourly counts per cell by event time.
+
+    Only the hours in which the batch has events are written anew, so the table can grow for years.
+    """
+    table = PartedTable(spark, path)
+    hour, cell = "hour_start", ("latitude", "longitude")
+
+    def add(both: DataFrame) -> DataFrame:
+        return both.groupBy(PART, hour, *cell).agg(
+            F.sum("count").alias("count"), F.sum("late").alias("late"), F.max("settled_at").alias("settled_at")
+        )
+
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        events = cell_events(lines, "received_at").where(F.col("at") < YEAR_10000)
+        events = events.withColumn(PART, F.floor(F.col("at") / 3600)).withColumn(hour, F.timestamp_seconds(F.col(PART) * 3600))
+        late = F.unix_micros("received_at") >= (F.col(PART) + 1) * 3_600_000_000
+        counts = events.groupBy(PART, hour, *cell).agg(
+            F.count(F.lit(1)).alias("count"), F.count_if(late).alias("late"), F.max("received_at").alias("settled_at")
+        )
+        table.merge(counts, batch_id, add)
+
+    return merge
+
+
+def hourly_history(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``hourly_history_writer`` keeps."""
+    return PartedTable(spark, path).current(HOURLY).select(*[c.split()[0] for c in HOURLY.split(", ")])
 
 
 def shown_counts(seed: DataFrame | None = None, min_count: int | None = None, blocklist: DataFrame | None = None):

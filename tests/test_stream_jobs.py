@@ -16,6 +16,7 @@ JOBS = [
     (T.seeded_changed_counts, S.SEEDED_CHANGED_COUNTS_SQL),
     (T.blocked_count_snapshots, S.BLOCKED_COUNT_SNAPSHOTS_SQL),
     (T.location_count_upsert, S.LOCATION_COUNT_UPSERT_SQL),
+    (T.hourly_event_history, S.HOURLY_EVENT_HISTORY_SQL),
     (T.resume_counts, S.RESUME_COUNTS_SQL),
     (T.line_stream_scan, S.LINE_STREAM_SCAN_SQL),
     (T.flatten_message_stream, S.FLATTEN_MESSAGES_SQL),
@@ -38,6 +39,13 @@ def test_stream_job_matches_sql_odd(spark, odd_dir, job, sql):
     assert rows_of_spark(df) == expected
 
 
+def test_changed_location_feed_matches_sql(spark, odd_dir):
+    df = T.changed_location_feed(spark, odd_dir)
+    cols, expected = rows_of_duckdb(odd_dir, S.CHANGED_LOCATION_FEED_SQL)
+    assert df.columns == [*cols, "document"]
+    assert rows_of_spark(df.drop("document")) == expected
+
+
 MORE = [
     (T.extract_file_replay, S.EXTRACT_FILE_REPLAY_SQL),
     (Q.extract_load, S.EXTRACT_LOAD_SQL),
