@@ -435,3 +435,75 @@ JOURNALED_DEMOGRAPHIC_FEED_SQL = _KEPT_ENRICHED + """
 SELECT batch_start, record, count(*) AS count, CAST(count(*) > 1 AS BIGINT) AS refused, CAST(1 AS BIGINT) AS accepted
 FROM kept GROUP BY 1, 2
 """
+
+CELL_RESIDENTS_SQL = _CELL_EVENTS.replace("AS subscriber,", "AS subscriber, f[5] AS local_text,") + r"""
+, t AS (
+  SELECT *, regexp_replace(local_text, '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS text FROM e
+  WHERE subscriber NOT IN ('', 'nan')
+),
+l AS (
+  SELECT *, CASE WHEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_cast(text AS TIMESTAMP) END AS local_time FROM t
+),
+nights AS (
+  SELECT subscriber, latitude, longitude, count(DISTINCT CAST(local_time - INTERVAL 6 HOUR AS DATE)) AS n
+  FROM l WHERE hour(local_time) >= 22 OR hour(local_time) < 6 GROUP BY 1, 2, 3
+),
+homes AS (SELECT *, n = max(n) OVER (PARTITION BY subscriber) AS home FROM nights),
+shares AS (SELECT *, CASE WHEN home THEN 1.0 / count(*) FILTER (home) OVER (PARTITION BY subscriber) END AS share FROM homes)
+SELECT latitude, longitude, CAST(coalesce(sum(share), 0) AS DOUBLE) AS residents, count(*) FILTER (NOT home) AS visitors
+FROM shares GROUP BY 1, 2
+"""
+
+CELL_REVENUE_SQL = _CELL_EVENTS + r"""
+, own AS (
+  SELECT subscriber, CAST(sum(DISTINCT n) AS DOUBLE) / count(DISTINCT n) AS revenue FROM (
+    SELECT subscriber, try_cast(regexp_replace(arpu, '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS DECIMAL(38,10)) AS n
+    FROM crm_extract
+  ) WHERE n IS NOT NULL GROUP BY 1
+),
+used AS (SELECT subscriber, latitude, longitude, count(*) AS lines FROM e GROUP BY 1, 2, 3),
+parts AS (SELECT *, lines / sum(lines) OVER (PARTITION BY subscriber) AS part FROM used)
+SELECT latitude, longitude, sum(revenue * part) AS revenue, count(*) AS subscribers
+FROM parts JOIN own USING (subscriber) GROUP BY 1, 2
+"""
+
+FEED_RECONCILIATION_SQL = r"""
+WITH sides AS (
+  SELECT subscriber AS s, unix_time AS t, 1 AS extract_row, 0 AS feed_line FROM msc_extract
+  UNION ALL SELECT f[2], f[6], 0, 1 FROM (SELECT string_split(value, ';') AS f FROM enriched_feed) WHERE len(f) >= 16
+),
+named AS (
+  SELECT translate(regexp_replace(s, '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS subscriber,
+         regexp_replace(t, '^[\x00-\x20\x7f-\x9f]+|[\x00-\x20\x7f-\x9f]+$', '', 'g') AS digits, extract_row, feed_line
+  FROM sides
+)
+SELECT subscriber, CAST(digits AS BIGINT) AS unix_time, CAST(sum(extract_row) AS BIGINT) AS extract_rows, CAST(sum(feed_line) AS BIGINT) AS feed_lines
+FROM named WHERE subscriber NOT IN ('', 'NAN') AND regexp_full_match(digits, '[0-9]+') AND try_cast(digits AS BIGINT) IS NOT NULL GROUP BY 1, 2
+"""
+
+PUBLISHED_LOCATION_LOG_SQL = _LOCATED_DAYS + """
+, changes AS (
+  SELECT d.batch_day, p.location, p.n FROM days d JOIN per_day p ON p.day <= d.batch_day
+  UNION ALL SELECT d.batch_day, s.location, s.count FROM days d, location_seed s
+),
+running AS (
+  SELECT batch_day, location, CAST(sum(n) AS BIGINT) AS count, location IN (SELECT location FROM location_blocklist) AS blocked
+  FROM changes GROUP BY 1, 2
+),
+logged AS (SELECT *, CAST(coalesce(sum(count) FILTER (blocked) OVER (PARTITION BY batch_day), 0) AS BIGINT) AS excluded FROM running)
+SELECT batch_day, location, count, excluded FROM logged WHERE NOT blocked AND count >= 1
+"""
+
+STREAM_BATCH_AGREEMENT_SQL = _ACCEPTED_EVENTS + """
+SELECT f[7] || ';' || f[8] AS location, count(*) AS batch_count, count(*) AS stream_count, true AS agrees FROM ok GROUP BY 1
+"""
+
+RESENT_LINE_FILTER_SQL = _ACCEPTED_EVENTS + """
+, marked AS (
+  SELECT *, coalesce(epoch_us(received_at) - epoch_us(lag(received_at) OVER w) <= 10000000, false) AS copy
+  FROM ok WINDOW w AS (PARTITION BY value ORDER BY received_at, line_id)
+),
+runs AS (SELECT *, count(*) FILTER (NOT copy) OVER (PARTITION BY value ORDER BY received_at, line_id) AS run FROM marked)
+SELECT min(line_id) FILTER (NOT copy) AS line_id, min(received_at) AS received_at, value, count(*) FILTER (copy) AS copies, max(received_at) AS last_received_at
+FROM runs GROUP BY value, run
+"""

@@ -21,6 +21,7 @@ from geopulse.functions.time import report_time, shift_hours, timestamp_literal,
 from geopulse.operators import counts as C
 from geopulse.operators import joins as J
 from geopulse.operators import movement
+from geopulse.operators.reconciliation import reconcile_feed
 from geopulse.operators import parsing as P
 from geopulse.operators.joins import event_subscribers
 from geopulse.operators.positions import join_by_position, with_positions
@@ -274,6 +275,27 @@ def cell_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.cell_audience(_feed(spark, data_dir), read_table(spark, data_dir, "crm_extract"))
 
 
+def cell_residents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscribers live at each cell and how many only stay there, by where they are at night."""
+    return movement.cell_residents(_feed(spark, data_dir))
+
+
+def cell_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's revenue spread over the cells they use."""
+    return movement.cell_revenue(_feed(spark, data_dir), read_table(spark, data_dir, "crm_extract"))
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each event stands in the event extract and in the enriched feed.
+
+    Rows and lines that name no event are set aside in a table in the job's working folder.
+    """
+    lines, extract = read_table(spark, data_dir, "enriched_feed"), read_table(spark, data_dir, "msc_extract")
+    counts, nameless = reconcile_feed(lines, extract)
+    nameless.write.parquet(f"{work_dir(spark, 'feed-reconciliation')}/nameless")
+    return counts
+
+
 # -- sketches, forecasts and hotspots -------------------------------------------
 
 

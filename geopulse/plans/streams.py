@@ -144,6 +144,51 @@ def recoverable_location_log(
     return log.last_batch().select(F.col("batch_id").cast("bigint"), "location", "count")
 
 
+def published_location_log(spark: SparkSession, data_dir: str, min_count: int = 1) -> DataFrame:
+    """After every daily batch, the seeded running counts without blocked and small ones, and the blocked total."""
+    root, replay = _daily_replay(spark, data_dir, "event_feed", "published-log")
+    seed, blocklist = read_table(spark, data_dir, "location_seed"), read_table(spark, data_dir, "location_blocklist")
+    writer = R.published_log_writer(f"{root}/log", seed, blocklist, min_count)
+    run_replayed(replay, lambda s: R.running_counts(s).writeStream.outputMode("complete").foreachBatch(writer), f"{root}/checkpoint")
+    return read_batches(spark, f"{root}/log").select("batch_day", "location", "count", "excluded")
+
+
+def stream_batch_agreement(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Whether location counts of the feed, streamed in ``batches`` arbitrary pieces, equal those of one read."""
+    root, feed = work_dir(spark, "agreement"), read_table(spark, data_dir, "event_feed")
+    for i in range(batches):
+        piece = feed.where(F.pmod(F.xxhash64("line_id"), F.lit(batches)) == i)
+        piece.write.mode("append").parquet(f"{root}/feed")
+        R.resume_counts(line_source(spark, f"{root}/feed"), f"{root}/checkpoint", lambda df, n: write_batch(df, f"{root}/counts", n))
+    streamed = R.last_snapshot(spark, f"{root}/counts").select("location", F.col("count").alias("stream_count"))
+    counted = C.location_counts(feed).withColumnRenamed("count", "batch_count")
+    either = [F.coalesce(c, F.lit(0)).alias(c) for c in ("batch_count", "stream_count")]
+    both = counted.join(streamed, "location", "full_outer").select("location", *either)
+    return both.withColumn("agrees", F.col("batch_count") == F.col("stream_count"))
+
+
+def resent_line_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted event lines without the copies that were resent within ten seconds, and how many there were.
+
+    After the last day, a blank line that arrives much later ends the sessions that are still open.
+    """
+    root, replay = _daily_replay(spark, data_dir, "event_feed", "resent-lines")
+    out = f"{root}/lines"
+
+    def keep(lines: DataFrame, batch_id: int) -> None:
+        write_batch(lines.where("value IS NOT NULL"), out, batch_id)
+
+    def build(stream: DataFrame):
+        return R.first_sent_lines(stream).writeStream.outputMode("append").foreachBatch(keep)
+
+    run_replayed(replay, build, f"{root}/checkpoint")
+    last = replay.rows.agg(F.max("received_at").alias("last"))
+    end = last.select(F.lit(-1).cast("bigint").alias("line_id"), (F.col("last") + F.expr("INTERVAL 1 DAY")).alias("received_at"), F.lit("").alias("value"))
+    end.write.mode("append").parquet(replay.watch)
+    drain(build(replay.stream()), f"{root}/checkpoint")
+    return read_batches(spark, out).drop("batch_id")
+
+
 # -- documents ---------------------------------------------------------------------
 
 

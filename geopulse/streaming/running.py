@@ -320,6 +320,45 @@ def hourly_history(spark: SparkSession, path: str) -> DataFrame:
     return PartedTable(spark, path).current(HOURLY).select(*[c.split()[0] for c in HOURLY.split(", ")])
 
 
+def published_log_writer(path: str, seed: DataFrame, blocklist: DataFrame, min_count: int = 1) -> BatchFn:
+    """Complete mode: log every batch's seeded counts, without small and blocked ones, and the total that is blocked."""
+
+    def publish(snapshot: DataFrame, batch_id: int) -> None:
+        snapshot = snapshot.persist()
+        try:
+            counts = C.seed_counts(counted(snapshot), seed)
+            day = snapshot.agg(F.max("last_day")).first()[0]
+            excluded = C.excluded_total(counts, blocklist).first()[0]
+            shown = C.exclude_keys(C.filter_counts(counts, min_count=min_count), blocklist)
+            stamped = shown.select(F.lit(day).cast("date").alias("batch_day"), "location", "count", F.lit(excluded).cast("bigint").alias("excluded"))
+            write_batch(stamped, path, batch_id)
+        finally:
+            snapshot.unpersist()
+
+    return publish
+
+
+#: Lines with the same value that arrive this soon after each other are copies of the first.
+RESENT_WITHIN = "10 seconds"
+
+
+def first_sent_lines(lines: DataFrame, within: str = RESENT_WITHIN) -> DataFrame:
+    """Accepted lines of a stream without resent copies: one row when no more copies of a line can come.
+
+    A line and its copies are a session: each arrives at most ``within`` after the one before.  The state
+    of a session ends once lines arrive that are later than that.  Lines that aren't accepted
+    only move the clock; they share a group with a null ``value``, which the sink drops.
+    """
+    ok = L.line_status("value", L.EVENT_MIN_FIELDS) == L.OK
+    kept = lines.withWatermark("received_at", "0 seconds").select("line_id", "received_at", F.when(ok, F.col("value")).alias("value"))
+    session = F.session_window("received_at", f"{within} 1 microsecond")
+    first = F.min(F.struct("received_at", "line_id")).alias("first")
+    return (
+        kept.groupBy(session, "value").agg(first, F.count(F.lit(1)).alias("lines"), F.max("received_at").alias("last_received_at"))
+        .select("first.line_id", "first.received_at", "value", (F.col("lines") - 1).alias("copies"), "last_received_at")
+    )
+
+
 def shown_counts(seed: DataFrame | None = None, min_count: int | None = None, blocklist: DataFrame | None = None):
     """What a log shows of a snapshot: seed counts added, small counts and blocked keys left out."""
 

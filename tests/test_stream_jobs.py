@@ -17,6 +17,9 @@ JOBS = [
     (T.blocked_count_snapshots, S.BLOCKED_COUNT_SNAPSHOTS_SQL),
     (T.location_count_upsert, S.LOCATION_COUNT_UPSERT_SQL),
     (T.hourly_event_history, S.HOURLY_EVENT_HISTORY_SQL),
+    (T.published_location_log, S.PUBLISHED_LOCATION_LOG_SQL),
+    (T.stream_batch_agreement, S.STREAM_BATCH_AGREEMENT_SQL),
+    (T.resent_line_filter, S.RESENT_LINE_FILTER_SQL),
     (T.resume_counts, S.RESUME_COUNTS_SQL),
     (T.line_stream_scan, S.LINE_STREAM_SCAN_SQL),
     (T.flatten_message_stream, S.FLATTEN_MESSAGES_SQL),
