@@ -24,11 +24,6 @@ from geopulse.session import stored
 SYMBOLS = r"[#*$%&|<>]"
 #: Start values: few rules speak against a good document, and each kind of flaw shows in one or two rules only.
 START_PRIOR, START_ON_GOOD, START_ON_BAD = 0.8, 0.995, 0.7
-#: A rule speaks against at most this share of good documents, which says which group is the good one.
-MAX_FALSE_ALARMS = 0.01
-#: Any one rule finds nothing wrong with at least this share of bad documents, since flaws differ.
-#: Without the bound, the commonest flaw alone would come to stand for all bad documents.
-MIN_UNSEEN = 0.5
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -50,7 +45,7 @@ RULES = (
     Rule("word_length", "word_chars < 2.5 * n_words OR word_chars > 12 * n_words",
          "word_chars BETWEEN 3 * n_words AND 10 * n_words"),
     Rule("capitals", "n_capitals > 0.4 * word_chars", "n_capitals <= 0.15 * word_chars"),
-    Rule("letters", "n_letters < 0.85 * word_chars", "n_letters >= 0.92 * word_chars"),
+    Rule("letters", "n_letters < 0.9 * word_chars", "n_letters >= 0.9 * word_chars"),
     Rule("sentences", "n_stops = 0 OR n_stops > 0.5 * n_words", "n_stops BETWEEN 0.01 * n_words AND 0.3 * n_words"),
 )
 
@@ -180,8 +175,8 @@ def estimate_trust(
         got = {k: v or 0.0 for k, v in row.asDict().items()}
         new = Trust(
             (got["good"] + START_PRIOR) / (got["all"] + 1),
-            {n: max(1 - MAX_FALSE_ALARMS, (got[f"gy_{n}"] + START_ON_GOOD) / (got[f"g_{n}"] + 1)) for n in names},
-            {n: max(MIN_UNSEEN, (got[f"by_{n}"] + START_ON_BAD) / (got[f"b_{n}"] + 1)) for n in names},
+            {n: (got[f"gy_{n}"] + START_ON_GOOD) / (got[f"g_{n}"] + 1) for n in names},
+            {n: (got[f"by_{n}"] + START_ON_BAD) / (got[f"b_{n}"] + 1) for n in names},
         )
         moved = max(
             abs(new.prior - trust.prior),
@@ -191,6 +186,8 @@ def estimate_trust(
         trust = new
         if moved < tolerance:
             break
+    if sum(trust.on_good.values()) < sum(trust.on_bad.values()):  # the good group is the one with more good votes
+        trust = Trust(1 - trust.prior, trust.on_bad, trust.on_good)
     return trust
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from geopulse.llm.language_id import build_automata, classify, identify_languages, language_samples, phrase_counts
 from geopulse.llm.line_frequency import drop_frequent_lines
 from geopulse.llm.toxicity import FuzzyTrie, ToxicModel, learn_toxicity, score_toxicity
-from geopulse.llm.weak_quality import quality_verdicts, text_measures
+from geopulse.llm.weak_quality import START_ON_BAD, START_ON_GOOD, START_PRIOR, Rule, estimate_trust, posterior, quality_verdicts, text_measures
 
 DOCS = "doc_id long, text string, source string, kept string"
 
@@ -181,3 +181,43 @@ def test_samples_leave_out_unusable_rows_and_share_their_length(spark):
     )
     samples = language_samples(docs, F.col("doc_id") != 50, documents=10, characters=1000)
     assert set(samples) == {"x", "y"} and set(samples["x"]) == {"x", "\n"} and samples["x"].count("x") == 1000
+
+
+def plain_estimates(votes, rounds):
+    """The same estimation, document by document."""
+    rules = range(len(votes[0]))
+    prior, good, bad = START_PRIOR, [START_ON_GOOD] * len(rules), [START_ON_BAD] * len(rules)
+    for _ in range(rounds):
+        chance = []
+        for vote in votes:
+            a, b = prior, 1 - prior
+            for r in rules:
+                a *= {1: good[r], -1: 1 - good[r], 0: 1}[vote[r]]
+                b *= {1: bad[r], -1: 1 - bad[r], 0: 1}[vote[r]]
+            chance.append(a / (a + b))
+
+        def share(weight, r, start):
+            told = [(w, v[r]) for w, v in zip(weight, votes, strict=True) if v[r]]
+            return (sum(w for w, x in told if x == 1) + start) / (sum(w for w, _ in told) + 1)
+
+        rest = [1 - p for p in chance]
+        prior = (sum(chance) + START_PRIOR) / (len(votes) + 1)
+        good, bad = [share(chance, r, START_ON_GOOD) for r in rules], [share(rest, r, START_ON_BAD) for r in rules]
+    return prior, good, bad
+
+
+def test_a_poor_rule_alone_rejects_nothing(spark):
+    # Made-up votes: rules 0 to 2 agree on 60 bad documents, while rule 3 speaks against one document in five, good or bad.
+    rnd = random.Random(6)
+    votes = []
+    for i in range(400):
+        bad = i < 60
+        votes.append([-1 if bad and rnd.random() < 0.9 else 0 if rnd.random() < 0.1 else 1 for _ in range(3)] + [-1 if i % 5 == 0 else 1])
+    names = ["a", "b", "c", "d"]
+    table = spark.createDataFrame(votes, ", ".join(f"vote_{n} int" for n in names))
+    trust = estimate_trust(table, tuple(Rule(n, "", "") for n in names), rounds=8, tolerance=0)
+    prior, good, bad = plain_estimates(votes, 8)
+    assert trust.prior == pytest.approx(prior)
+    assert [trust.on_good[n] for n in names] == pytest.approx(good) and [trust.on_bad[n] for n in names] == pytest.approx(bad)
+    kept = {tuple(r)[:4]: r.p >= 0.5 for r in table.withColumn("p", posterior(trust)).distinct().collect()}
+    assert kept[1, 1, 1, -1] and not kept[-1, -1, -1, 1] and not kept[-1, -1, -1, -1]
