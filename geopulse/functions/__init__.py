@@ -1,56 +1 @@
 """Column expressions shared by batch and streaming jobs."""
-
-from geopulse.functions.documents import demographic_document, document_id, location_document
-from geopulse.functions.encode import NULL_TOKEN, encode_line
-from geopulse.functions.keys import location_key, location_lat, location_lon, location_struct, subscriber_key
-from geopulse.functions.lines import (
-    ENRICHED_FIELDS,
-    EVENT_FIELDS,
-    PROFILE_FIELDS,
-    field,
-    is_blank,
-    field_count,
-    field_span,
-    field_text,
-    leading_fields,
-    location_text,
-    line_status,
-    split_fields,
-)
-from geopulse.functions.time import arrival_window, report_time, timestamp_literal, utc_day
-from geopulse.functions.typed import clean, day_label, to_bigint, to_decimal, to_int, to_local_time
-
-__all__ = [
-    "ENRICHED_FIELDS",
-    "EVENT_FIELDS",
-    "NULL_TOKEN",
-    "PROFILE_FIELDS",
-    "arrival_window",
-    "clean",
-    "day_label",
-    "demographic_document",
-    "document_id",
-    "encode_line",
-    "field",
-    "is_blank",
-    "field_count",
-    "field_span",
-    "field_text",
-    "leading_fields",
-    "location_text",
-    "line_status",
-    "location_document",
-    "location_key",
-    "location_lat",
-    "location_lon",
-    "location_struct",
-    "report_time",
-    "split_fields",
-    "subscriber_key",
-    "timestamp_literal",
-    "to_bigint",
-    "to_decimal",
-    "to_int",
-    "to_local_time",
-    "utc_day",
-]

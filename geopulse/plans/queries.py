@@ -256,12 +256,6 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.enrichment_coverage(events, read_table(spark, data_dir, "crm_extract"))
 
 
-def enrich_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted event lines joined to profiles by exact subscriber (batch form)."""
-    events = event_subscribers(_feed(spark, data_dir))
-    return J.enrich_events(events, read_table(spark, data_dir, "crm_extract"))
-
-
 # -- subscribers and cells ---------------------------------------------------------
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from geopulse.functions.lines import ENRICHED_FIELDS, EVENT_FIELDS, PROFILE_FIELDS
+from geopulse.functions.lines import EVENT_FIELDS, PROFILE_FIELDS
 
 
 def _strings(names) -> list[T.StructField]:
@@ -54,10 +54,6 @@ TYPED_EVENT = T.StructType(
 # Typed event extract with the number of cells that failed to convert.
 TYPED_EXTRACT = T.StructType([*TYPED_EVENT.fields, T.StructField("bad_cells", T.IntegerType(), True)])
 
-# Parsed event and enriched records, all text.
-EVENT_RECORD = T.StructType(_strings(EVENT_FIELDS))
-ENRICHED_RECORD = T.StructType(_strings(ENRICHED_FIELDS))
-
 # Messages carrying either one string or a collection of strings.
 MESSAGE = T.StructType(
     [

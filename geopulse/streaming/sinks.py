@@ -179,9 +179,3 @@ class HttpTransport:
         docs.select("doc_id", "document").foreachPartition(
             lambda rows: _post_partition(url, method, timeout, rows)
         )
-
-
-def post_documents(docs: DataFrame, transport, batch_id: int) -> None:
-    """Send one batch's documents (``doc_id``, ``document``) through a transport."""
-    transport.send(docs, batch_id)
-
