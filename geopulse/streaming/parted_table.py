@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 PART, VERSION = "part", "version"
 
 
-def share_of(key: str | Column, shares: int = 64) -> Column:
+def share_of(key: str | Column, shares: int = 16) -> Column:
     """The part of a key in a table that is split by keys."""
     return F.pmod(F.xxhash64(key), F.lit(shares))
 
