@@ -110,14 +110,13 @@ def exact_duplicates(
     full = F.coalesce(F.col(text), F.lit(""))
     rows = spark.read.parquet(path).select(F.col(key).alias("key"), full.alias("text"), digest(full).alias("digest"))
 
-    # Every hit is compared in full: copies collapse in the tasks that read them, and what
-    # remains is one row for each digest, unless different texts share one.
+    # Every hit is compared in full. Texts are grouped before they are matched with anything, so
+    # the copies of a text collapse in the tasks that read them, however many there are.
     def by_text(some: DataFrame) -> DataFrame:
         return some.groupBy("digest", "text").agg(F.max("key").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
 
-    hits = rows.join(entries.where("copies > 1").select("digest"), "digest", "left_semi")
     shared = stored(
-        by_text(hits).groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest"),
+        by_text(rows).groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest"),
         "shared-digests",
     )
     plain = rows.select("key", "digest").join(shared, "digest", "left_anti").join(
