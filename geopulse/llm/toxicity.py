@@ -173,9 +173,7 @@ class Scanner:
         return 1 / (1 + np.exp(-(np.log1p(found) @ np.array(self.model.weights) + self.model.bias)))
 
 
-def _lexicon(
-    sample: DataFrame, toxic: int, clean: int, min_odds: float, min_rows: int, max_terms: int
-) -> ToxicModel:
+def _lexicon(sample: DataFrame, toxic: int, clean: int, min_odds: float, min_rows: int) -> ToxicModel:
     """Words and beginnings of words that mark toxic documents; ``sample`` has (text, toxic).
 
     Copies of a text count once: their words would all seem to mark its label.
@@ -193,7 +191,7 @@ def _lexicon(
         by_word.select("bad", "good", F.explode(parts).alias("p")).groupBy("p.term", "p.stem")
         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count(F.lit(1)).alias("words"))
         .where((F.col("bad") >= min_rows) & (odds >= min_odds) & (~F.col("stem") | (F.col("words") > 1)))
-        .orderBy(F.desc("bad"), "term", "stem").limit(max_terms).collect()
+        .collect()
     )
     stems = {r["term"] for r in rows if r["stem"]}
     shortest = sorted(s for s in stems if not any(s[:n] in stems for n in range(1, len(s))))
@@ -218,14 +216,15 @@ def _fit(found: np.ndarray, toxic: np.ndarray) -> tuple[list[float], float]:
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, usable: Column, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    rows: int = 20_000, min_odds: float = 30.0, min_share: float = 0.005, max_terms: int = 20_000,
+    rows: int = 20_000, min_odds: float = 30.0, min_share: float = 0.005,
 ) -> ToxicModel:
     """Learn lexicon and weights from up to ``rows`` labelled documents for which ``usable`` holds.
 
     ``usable`` is a condition on ``key``.  The rows are drawn by a hash of the
     key from all labelled ones; their keys are few enough to be sent to every
     task, so documents aren't shuffled.  A term is in at least ``min_share`` of the
-    toxic rows, and ``min_odds`` times as common there as in others.  Without toxic rows the model finds nothing.
+    toxic rows, and ``min_odds`` times as common there as in others; all such terms count, and the drawn rows bound their number.
+    Without toxic rows the model finds nothing.
     """
     drawn = (
         labels.where(usable & F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
@@ -237,7 +236,7 @@ def learn_toxicity(
     toxic, clean = size[0] or 0, size[1] or 0
     if not toxic:
         return ToxicModel([], [], bias=-9.0)
-    model = _lexicon(sample, toxic, clean, min_odds, max(3, round(min_share * toxic)), max_terms)
+    model = _lexicon(sample, toxic, clean, min_odds, max(3, round(min_share * toxic)))
     found = _scan(sample.select("text", "toxic"), model, "toxic", "int").toPandas()
     model.weights, model.bias = _fit(found[FEATURES].to_numpy(), found["toxic"].to_numpy())
     return model
