@@ -14,7 +14,7 @@ their overlaps, not on the number of documents.
 from __future__ import annotations
 
 from collections import defaultdict, deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from geopulse.session import stored
 MAX_PATTERNS = 200_000
 #: The seeded order of a pattern has 2^16 buckets, by the upper bits of the rank; only the bucket at a cut is sorted.
 BUCKET_SHIFT = 48
+#: Fewer words than this are none.
+LEAST = 1e-6
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
@@ -57,50 +59,82 @@ def route_words(
 ) -> dict[tuple, float]:
     """Words to take of each pattern so that the sources' quotas are met at the least cost of repetition.
 
-    The k-th reading of a pattern costs k - 1 a word.  Shortest augmenting
-    paths fill the cheapest readings first and may re-route words that an
-    earlier path gave to another source.  Quotas that the patterns cannot meet
-    are met as far as they can be.
+    The k-th reading of a pattern costs k - 1 a word, so the readings are filled
+    one after the other, each as far as the quotas allow.  Words that a source
+    got earlier may go to another one if it finds others.  Quotas that the
+    patterns cannot meet are met as far as they can be.
     """
-    taken = dict.fromkeys(sizes, 0.0)
-    held: dict = defaultdict(dict)  # source -> pattern -> words that it gets from there
-    members: dict = defaultdict(list)
-    for p in sizes:
+    members: dict = {s: [] for s in quotas}
+    for p in sorted(sizes, key=len):  # words that only one source can use go first
         for s in p:
             members[s].append(p)
+    held: dict = {p: {} for p in sizes}  # pattern -> source -> words that it gets from there
+    room = dict.fromkeys(sizes, 0.0)
     need = {s: float(q) for s, q in quotas.items()}
-    for level in range(1, max_copies + 1):
-        # All words of this level cost the same, so any path to a pattern with room left is a shortest one.
-        for source in quotas:
-            while need[source] > 1e-6:
-                came: dict = {source: None}
-                queue, end = deque([source]), None
-                while queue and end is None:
-                    s = queue.popleft()
-                    for p in members[s]:
-                        if level * sizes[p] - taken[p] > 1e-6:
-                            end = (s, p)
-                            break
-                        for other in p:
-                            if other not in came and held[other].get(p, 0) > 1e-6:
-                                came[other] = (s, p)
-                                queue.append(other)
-                if end is None:
+    for _ in range(max_copies):
+        for p, size in sizes.items():
+            room[p] += size
+        while _route_more(members, held, room, need):
+            pass
+    return {p: sum(words.values()) for p, words in held.items()}
+
+
+def _route_more(members: dict, held: dict, room: dict, need: dict) -> bool:
+    """Route words until no source can get more over the present distances; whether any were routed.
+
+    A source's distance is the number of sources that have to give words to
+    each other before it is asked to.  Each call raises the distance to the
+    next free words, so few calls are needed.
+    """
+    away = {s: 0 for s, words in need.items() if words > LEAST}
+    queue, seen = deque(away), set()
+    while queue:
+        s = queue.popleft()
+        for p in members[s]:
+            if p not in seen:
+                seen.add(p)
+                for other, words in held[p].items():
+                    if words > LEAST and other not in away:
+                        away[other] = away[s] + 1
+                        queue.append(other)
+
+    spent = set()  # sources that find no more words
+
+    def offers(s: object) -> Iterator[tuple]:
+        """Where ``s`` can get words: (pattern, source that gives them or None); the same place until it is used up."""
+        for p in members[s]:
+            while room[p] > LEAST:
+                yield p, None
+            for other in [o for o in held[p] if away.get(o) == away[s] + 1]:
+                while held[p][other] > LEAST and other not in spent:
+                    yield p, other
+        spent.add(s)
+
+    open_offers = {s: offers(s) for s in away}
+    routed = False
+    for start in [s for s, steps in away.items() if not steps]:
+        s, path = start, []
+        while need[start] > LEAST:
+            offer = next(open_offers[s], None)
+            if offer is None:
+                if not path:
                     break
-                s, p = end
-                path, amount = [], min(need[source], level * sizes[p] - taken[p])
-                while came[s] is not None:
-                    before, over = came[s]
-                    path.append((before, over, s))
-                    amount = min(amount, held[s][over])
-                    s = before
-                taken[p] += amount
-                held[end[0]][p] = held[end[0]].get(p, 0.0) + amount
-                for gets, over, gives in path:
-                    held[gives][over] -= amount
-                    held[gets][over] = held[gets].get(over, 0.0) + amount
-                need[source] -= amount
-    return taken
+                s = path.pop()[0]
+                continue
+            path.append((s, *offer))
+            if offer[1] is not None:
+                s = offer[1]
+                continue
+            free = offer[0]
+            amount = min(need[start], room[free], *(held[p][gives] for _, p, gives in path[:-1]))
+            for gets, p, gives in path:
+                held[p][gets] = held[p].get(gets, 0.0) + amount
+                if gives is not None:
+                    held[p][gives] -= amount
+            room[free] -= amount
+            need[start] -= amount
+            s, path, routed = start, [], True
+    return routed
 
 
 def _read_once_more(sized: DataFrame, extra: dict[int, float]) -> dict[int, list[tuple[int, int, float]]]:

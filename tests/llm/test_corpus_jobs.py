@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from itertools import combinations, product
 from pathlib import Path
 
 import pytest
@@ -126,6 +127,38 @@ def test_overlaps_go_where_they_save_repetition():
     assert taken == {("a",): 10, ("a", "b"): 10, ("b",): 0}  # nothing is read twice
 
 
+def least_repetition(sizes, quotas):
+    """The most words that can be routed and, of these, the fewest that are read again, by trying all amounts."""
+    patterns = list(sizes)
+    groups = [g for n in range(1, len(patterns) + 1) for g in combinations(range(len(patterns)), n)]
+    wanted = [sum(quotas[s] for s in set().union(*(patterns[i] for i in g))) for g in groups]
+    best = (0, 0)
+    for words in product(*(range(2 * sizes[p] + 1) for p in patterns)):
+        if all(sum(words[i] for i in g) <= most for g, most in zip(groups, wanted, strict=True)):
+            again = sum(max(0, w - sizes[p]) for w, p in zip(words, patterns, strict=True))
+            best = max(best, (sum(words), -again))
+    return best[0], -best[1]
+
+
+def test_routes_repeat_as_little_as_possible():
+    rnd = random.Random(3)
+    sets = [p for n in (1, 2, 3) for p in combinations("abc", n)]
+    for _ in range(60):
+        sizes = {p: rnd.randrange(4) for p in rnd.sample(sets, 4)}
+        quotas = {s: rnd.randrange(9) for s in sorted(set().union(*sizes))}
+        taken = route_words(sizes, quotas)
+        again = sum(max(0, words - sizes[p]) for p, words in taken.items())
+        assert (sum(taken.values()), again) == pytest.approx(least_repetition(sizes, quotas))
+
+
+def test_long_chains_of_overlaps_are_routed():
+    # Only the last set has words to spare, so every source has to pass some on.
+    n = 3000
+    sizes = {(i, i + 1): 10 for i in range(n)} | {(n,): 5}
+    taken = route_words(sizes, {0: 10} | dict.fromkeys(range(1, n), 10) | {n: 5})
+    assert taken == {p: pytest.approx(size) for p, size in sizes.items()}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rnd = random.Random(9)
     rows = [(i, " ".join("w" * rnd.randrange(1, 60)), rnd.choice(["a", "b", "c", None]), "?") for i in range(400)]
