@@ -27,9 +27,9 @@ SPACE = "▁"  # stands for a space in pieces
 UNIT = re.compile(" *[^ ]+| +")
 #: Longer units relax one at a time with a queue, since each may take as many rounds as it has characters.
 LONG_UNIT = 48
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 400_000
 #: Units that a task remembers between batches; beyond that, it keeps those of the last batch.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 NONE = np.iinfo(np.int32).max
 
 

@@ -8,7 +8,7 @@ import numpy as np
 
 SIZE = 5
 #: Bytes of text that are hashed together; bounds the memory of a task.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 500_000
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
